@@ -18,9 +18,13 @@ from kennel.sources.landing import read_feed_text, read_feed_typed
 _REFRESHES: dict[tuple[str, str, str], Refresh] = {}
 
 
+def _refresh_key(spark: SparkSession, source_dir: str) -> tuple[str, str, str]:
+    return (spark.sparkContext.applicationId, source_dir.rstrip("/"), spark.conf.get("spark.kennel.outputRoot", ""))
+
+
 def refresh_for(spark: SparkSession, source_dir: str) -> Refresh:
     """The session's refresh of source_dir, created on first use."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), spark.conf.get("spark.kennel.outputRoot", ""))
+    key = _refresh_key(spark, source_dir)
     if key not in _REFRESHES:
         _REFRESHES[key] = Refresh(spark, source_dir)
     return _REFRESHES[key]
@@ -240,5 +244,12 @@ def publish_report_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole batch from landing to audit, run in a fresh refresh; returns the audit."""
-    return Refresh(spark, source_dir).run()
+    """The whole batch from landing to audit, always run afresh; returns the audit.
+
+    The new refresh replaces the session's earlier one, so later report jobs
+    read the tables this run wrote.
+    """
+    refresh = Refresh(spark, source_dir)
+    audit = refresh.run()
+    _REFRESHES[_refresh_key(spark, source_dir)] = refresh
+    return audit

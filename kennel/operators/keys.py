@@ -6,8 +6,9 @@ same numbers with the work spread out:
 
 1. range-partition on the order columns and sort inside each partition;
 2. record each row's partition and its position inside it, and write that
-   result once to the checkpoint folder, so both later passes see the same
-   partition boundaries (range bounds are sampled and need not repeat);
+   result once as Parquet under the checkpoint folder (shared storage on a
+   cluster), so both later passes see the same partition boundaries: range
+   bounds are sampled and need not repeat if the input were recomputed;
 3. count rows per partition (one row per partition, a bound fixed by the
    partition count, so it is safe to broadcast) and turn the counts into
    starting offsets;
@@ -21,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kennel.session import ensure_checkpoint_dir
+from kennel.session import scratch_path
 
 _PART = "_key_part"
 _POS = "_key_pos"
@@ -50,7 +51,6 @@ def dense_key(
     large groups of ties.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     ordering = _ordering(order_cols)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = (
@@ -59,8 +59,10 @@ def dense_key(
         .withColumn(_PART, F.spark_partition_id())
         # monotonically_increasing_id = (partition << 33) + position in partition.
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
-        .checkpoint(eager=True)
     )
+    folder = scratch_path(spark, "keys")
+    placed.write.parquet(folder)
+    placed = spark.read.parquet(folder)
     offsets = (
         placed.groupBy(_PART)
         .agg(F.count(F.lit(1)).alias("_n"))

@@ -13,15 +13,13 @@ generation with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kennel.functions.dates import parse_mdy_date
-from kennel.functions.numbers import parse_decimal
-from kennel.functions.text import blank_to_null
 from kennel.schemas import (
     AMOUNT_COLUMNS,
+    CONVERTED_COLUMNS,
     DATE_COLUMNS,
     FEED_NAMES,
     LANDING_NAMES,
@@ -45,12 +43,13 @@ def required_column_null_counts(typed: DataFrame) -> DataFrame:
     Columns: column_name, null_count, required (false only for the three
     optional text columns).
     """
-    counts = typed.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in FEED_NAMES])
+    counts = typed.selectExpr(*[f"count_if(`{c}` IS NULL) AS `{c}`" for c in FEED_NAMES])
     stacked = counts.unpivot([], FEED_NAMES, "column_name", "null_count")
-    return stacked.select(
+    optional = ", ".join(f"'{c}'" for c in NULLABLE_COLUMNS)
+    return stacked.selectExpr(
         "column_name",
-        F.col("null_count").cast(T.LongType()).alias("null_count"),
-        (~F.col("column_name").isin(*NULLABLE_COLUMNS)).alias("required"),
+        "CAST(null_count AS BIGINT) AS null_count",
+        f"column_name NOT IN ({optional}) AS required",
     )
 
 
@@ -68,35 +67,52 @@ def validate_typed(typed: DataFrame) -> None:
 
 def typed_to_staging(typed: DataFrame) -> DataFrame:
     """Widen typed feed rows to the staging types; values are unchanged."""
-    return typed.select(*[F.col(n).cast(t).alias(n) for n, t in STAGING_FIELDS])
+    return typed.selectExpr(*[f"CAST(`{n}` AS {t.simpleString()}) AS `{n}`" for n, t in STAGING_FIELDS])
 
 
-def _converted(raw: Column, name: str) -> tuple[Column, Column | None]:
-    """(converted value, ok flag or None when the column cannot fail)."""
+# Leading and trailing white space of any kind; a plain decimal number; month/day/year.
+_EDGE_SPACE_SQL = r"'^\\s+|\\s+$'"
+_NUMBER_SQL = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$'"
+_MDY_SQL = "'^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$'"
+
+
+def _parse_sql(name: str) -> str:
+    s = f"`_s_{name}`"
     if name in WHOLE_NUMBER_COLUMNS:
-        return parse_decimal(raw, 0)
+        return f"try_cast({s} AS DECIMAL(38,0))"
     if name in AMOUNT_COLUMNS:
-        return parse_decimal(raw, 2)
-    if name in DATE_COLUMNS:
-        return parse_mdy_date(raw)
-    if name in NULLABLE_COLUMNS:
-        return blank_to_null(raw), None
-    return raw, None
+        return f"try_cast({s} AS DECIMAL(38,2))"
+    return f"try_to_date({s}, 'M/d/yyyy')"
+
+
+def _ok_sql(name: str) -> str:
+    pattern = _MDY_SQL if name in DATE_COLUMNS else _NUMBER_SQL
+    return f"coalesce(`_s_{name}` RLIKE {pattern} AND `_v_{name}` IS NOT NULL, false)"
+
+
+def _parsed(text: DataFrame) -> DataFrame:
+    """Raw columns plus, per converted column, its stripped text and parsed value."""
+    stripped = text.selectExpr(
+        "*", *[f"regexp_replace(`{c}`, {_EDGE_SPACE_SQL}, '') AS `_s_{c}`" for c in CONVERTED_COLUMNS]
+    )
+    return stripped.selectExpr("*", *[f"{_parse_sql(c)} AS `_v_{c}`" for c in CONVERTED_COLUMNS])
 
 
-def _failed_cells() -> Column:
-    """Array of (column_name, raw_value) for the cells of a text row that fail."""
-    failures = []
-    for name in FEED_NAMES:
-        _, ok = _converted(F.col(name), name)
-        if ok is not None:
-            failures.append(
-                F.when(
-                    ~ok,
-                    F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value")),
-                )
-            )
-    return F.filter(F.array(*failures), lambda x: x.isNotNull())
+def _rejected_sql() -> str:
+    cells = ", ".join(
+        f"CASE WHEN NOT {_ok_sql(c)} THEN named_struct('column_name', '{c}', 'raw_value', `{c}`) END"
+        for c in FEED_NAMES
+        if c in CONVERTED_COLUMNS
+    )
+    return f"filter(array({cells}), x -> x IS NOT NULL) AS {REJECTED}"
+
+
+def _value_sql(name: str) -> str:
+    if name in CONVERTED_COLUMNS:
+        return f"CASE WHEN {_ok_sql(name)} THEN `_v_{name}` END AS `{name}`"
+    if name in NULLABLE_COLUMNS:
+        return f"nullif(regexp_replace(`{name}`, {_EDGE_SPACE_SQL}, ''), '') AS `{name}`"
+    return f"`{name}`"
 
 
 def convert_text(text: DataFrame) -> DataFrame:
@@ -104,25 +120,30 @@ def convert_text(text: DataFrame) -> DataFrame:
 
     Output: the staging columns (converted values, NULL where a cell failed),
     plus rejected_columns, an array of (column_name, raw_value) structs that is
-    empty for a row that converted completely.
+    empty for a row that converted completely. Built from SQL expression text,
+    so the 50-column projection is planned in one call.
     """
-    values = [_converted(F.col(name), name)[0].alias(name) for name in FEED_NAMES]
-    return text.select(*values, *[F.col(n) for n in LANDING_NAMES], _failed_cells().alias(REJECTED))
+    return _parsed(text).selectExpr(
+        *[_value_sql(n) for n in FEED_NAMES], *[f"`{n}`" for n in LANDING_NAMES], _rejected_sql()
+    )
 
 
 def conform_text_feed(text: DataFrame) -> DataFrame:
     """Text rows whose conversions all succeed, in staging form."""
-    converted = convert_text(text)
-    return converted.where(F.size(REJECTED) == 0).select(
-        *[F.col(n).cast(t).alias(n) for n, t in STAGING_FIELDS]
+    return (
+        convert_text(text)
+        .where(F.size(REJECTED) == 0)
+        .selectExpr(*[f"CAST(`{n}` AS {t.simpleString()}) AS `{n}`" for n, t in STAGING_FIELDS])
     )
 
 
 def quarantine_text_feed(text: DataFrame) -> DataFrame:
     """Raw text rows that failed conversion, with the failing columns and raw values."""
-    return text.select(
-        *[F.col(f.name) for f in TEXT_LANDING_SCHEMA.fields], _failed_cells().alias(REJECTED)
-    ).where(F.size(REJECTED) > 0)
+    return (
+        _parsed(text)
+        .selectExpr(*[f"`{f.name}`" for f in TEXT_LANDING_SCHEMA.fields], _rejected_sql())
+        .where(F.size(REJECTED) > 0)
+    )
 
 
 def text_conversion_errors(text: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -81,3 +82,8 @@ def output_root(spark: SparkSession, source_dir: str) -> str:
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{base}/kennel/{digest}"
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new folder name under the checkpoint folder for an intermediate table."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/kennel-{purpose}-{uuid.uuid4().hex}"

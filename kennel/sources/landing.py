@@ -29,7 +29,7 @@ def _table_path(source_dir: str, name: str) -> str:
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns in declared order with declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields])
 
 
 def read_feed_typed(spark: SparkSession, source_dir: str) -> DataFrame:
