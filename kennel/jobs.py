@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kennel.plans import analytics as A
 from kennel.plans import conform as C
+from kennel.plans import incremental as I
+from kennel.plans import quality as Q
 from kennel.plans import reports as R
 from kennel.plans.refresh import Refresh
 from kennel.sources.landing import read_feed_text, read_feed_typed
@@ -253,3 +256,153 @@ def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     audit = refresh.run()
     _REFRESHES[_refresh_key(spark, source_dir)] = refresh
     return audit
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def natural_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Natural keys whose staging rows disagree on an attribute the dimension keeps once."""
+    return Q.natural_key_conflicts(refresh_for(spark, source_dir).staging())
+
+
+def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of identical landed rows within each landing table."""
+    return Q.exact_duplicate_rows(read_feed_typed(spark, source_dir), read_feed_text(spark, source_dir))
+
+
+def resent_file_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files delivered again under another name with exactly the same rows."""
+    return Q.resent_file_detection(read_feed_typed(spark, source_dir), read_feed_text(spark, source_dir))
+
+
+def late_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per sale month, rows and revenue that arrived more than 30 days late."""
+    return Q.late_sales_by_month(refresh_for(spark, source_dir).staging())
+
+
+def feed_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing, distinct and longest values of every feed column in both feeds."""
+    return Q.feed_column_profile(read_feed_typed(spark, source_dir), read_feed_text(spark, source_dir))
+
+
+def email_case_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer e-mails equal up to case and surrounding white space."""
+    return Q.email_case_collisions(refresh_for(spark, source_dir).staging())
+
+
+def referential_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan foreign keys and non-dense surrogate keys of the warehouse."""
+    return Q.referential_integrity_check(_wh(spark, source_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total revenue of staging, fact and revenue-splitting sections, against the fact."""
+    t = _wh(spark, source_dir)
+    fact = t["fact_sales"]
+    sections = {
+        "product_category_revenue": (R.product_category_revenue(fact, t["dim_products"]), "revenue"),
+        "customer_avg_check": (R.customer_avg_check(fact, t["dim_customers"]), "total_revenue"),
+        "time_monthly_trend": (R.time_monthly_trend(fact), "revenue"),
+        "time_yearly_trend": (R.time_yearly_trend(fact), "revenue"),
+        "store_geo_sales": (R.store_geo_sales(fact, t["dim_stores"]), "revenue"),
+        "store_avg_check": (R.store_avg_check(fact, t["dim_stores"]), "revenue"),
+        "supplier_country_mix": (R.supplier_country_mix(fact, t["dim_products"], t["dim_suppliers"]), "revenue"),
+    }
+    return Q.revenue_reconciliation(t["staging"], fact, sections)
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _wh(spark, source_dir)
+    return A.customer_rfm(t["fact_sales"], t["dim_customers"])
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.customer_cohort_retention(_wh(spark, source_dir)["fact_sales"])
+
+
+def store_monthly_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _wh(spark, source_dir)
+    return A.store_monthly_revenue_rank(t["fact_sales"], t["dim_stores"])
+
+
+def store_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _wh(spark, source_dir)
+    return A.store_yoy_growth(t["fact_sales"], t["dim_stores"])
+
+
+def category_country_year_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _wh(spark, source_dir)
+    return A.category_country_year_rollup(t["fact_sales"], t["dim_products"], t["dim_customers"])
+
+
+def pet_type_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.pet_type_category_mix(refresh_for(spark, source_dir).staging())
+
+
+def seller_top3_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _wh(spark, source_dir)
+    return A.seller_top3_per_store(t["fact_sales"], t["dim_sellers"], t["dim_stores"])
+
+
+def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.product_price_history(refresh_for(spark, source_dir).staging())
+
+
+def customer_repeat_rate_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _wh(spark, source_dir)
+    return A.customer_repeat_rate_by_country(t["fact_sales"], t["dim_customers"])
+
+
+def rolling_28_day_store_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _wh(spark, source_dir)
+    return A.rolling_28_day_store_revenue(t["fact_sales"], t["dim_stores"])
+
+
+def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _wh(spark, source_dir)
+    return A.basket_pairs(t["fact_sales"], t["dim_products"])
+
+
+def supplier_category_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _wh(spark, source_dir)
+    return A.supplier_category_share(t["fact_sales"], t["dim_products"], t["dim_suppliers"])
+
+
+def product_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.product_return_rate(refresh_for(spark, source_dir).staging())
+
+
+def monthly_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.monthly_revenue_restatement(refresh_for(spark, source_dir).staging())
+
+
+# ---------------------------------------------------------------- incremental loads
+
+
+def incremental_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the landed files in waves by load time, then the rest; one row per loaded file.
+
+    The loader keeps its commit log under the output root, so running the job
+    again, or after a stop, loads only files not yet committed.
+    """
+    refresh = refresh_for(spark, source_dir)
+    typed, text = refresh.feed_typed(), refresh.feed_text()
+    loader = I.IncrementalLoader(spark, f"{refresh.store.root}/incremental")
+    for cutoff in I.load_cutoffs(typed, text, 3):
+        loader.run(typed, text, loaded_before=cutoff)
+    loader.run(typed, text)
+    return loader.file_report()
+
+
+def customer_key_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stable customer keys as assigned by daily load batches."""
+    return I.customer_key_upsert(refresh_for(spark, source_dir).staging())
+
+
+def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versioned history of customer attributes by load day."""
+    return I.customer_history_scd2(refresh_for(spark, source_dir).staging())
