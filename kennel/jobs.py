@@ -11,12 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kennel.plans import analytics as A
+from kennel.plans import approx as AP
+from kennel.plans import graph as G
+from kennel.plans import ml as ML
 from kennel.plans import conform as C
 from kennel.plans import incremental as I
 from kennel.plans import quality as Q
 from kennel.plans import reports as R
 from kennel.plans.refresh import Refresh
 from kennel.sources.landing import read_feed_text, read_feed_typed
+from kennel.streaming import feeds as ST
+from kennel.streaming.feeds import StreamPaths
 
 _REFRESHES: dict[tuple[str, str, str], Refresh] = {}
 
@@ -406,3 +411,85 @@ def customer_key_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versioned history of customer attributes by load day."""
     return I.customer_history_scd2(refresh_for(spark, source_dir).staging())
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _streams(spark: SparkSession, source_dir: str) -> StreamPaths:
+    """Stream sources are this refresh's landing tables; outputs live beside them."""
+    refresh = refresh_for(spark, source_dir)
+    refresh.feed_typed()
+    refresh.feed_text()
+    store = refresh.store
+    return StreamPaths(
+        typed_dir=store.path("landing", "feed_typed"),
+        text_dir=store.path("landing", "feed_text"),
+        out_root=f"{store.root}/streams/{refresh.run_id}",
+    )
+
+
+def stream_ingest_to_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both landing tables streamed into staging, exactly once across restarts."""
+    return ST.ingest_to_staging(spark, _streams(spark, source_dir))
+
+
+def stream_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly trend maintained by a streaming aggregation."""
+    return ST.monthly_trend(spark, _streams(spark, source_dir))
+
+
+def stream_store_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily store revenue from rows loaded within seven days after the sale day."""
+    return ST.store_daily_revenue(spark, _streams(spark, source_dir))
+
+
+def stream_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows too late for the daily store stream."""
+    return ST.late_rows(spark, _streams(spark, source_dir))
+
+
+def stream_dedup_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct converted rows from the streams, earliest copy kept."""
+    return ST.dedup_rows(spark, _streams(spark, source_dir))
+
+
+# ---------------------------------------------------------------- estimates, graphs, learning
+
+
+def approx_distinct_customers_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AP.approx_distinct_customers_by_store(refresh_for(spark, source_dir).staging())
+
+
+def approx_sale_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AP.approx_sale_value_quantiles(refresh_for(spark, source_dir).staging())
+
+
+def approx_heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AP.approx_heavy_hitter_products(refresh_for(spark, source_dir).staging())
+
+
+def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return G.customer_identity_resolution(refresh_for(spark, source_dir).staging())
+
+
+def product_copurchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _wh(spark, source_dir)
+    return G.copurchase_rank(A.product_pairs(t["fact_sales"]), t["dim_products"])
+
+
+def rating_regression_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rating model trained on sales before 2024 and judged on later sales."""
+    refresh = refresh_for(spark, source_dir)
+    root = f"{refresh.store.root}/models/{refresh.run_id}"
+    return ML.rating_regression_model(refresh.staging(), f"{root}/rating_model", f"{root}/rating_predictions")
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _wh(spark, source_dir)
+    return ML.customer_segments(t["fact_sales"], t["dim_customers"], t["dim_products"])
+
+
+def weekly_category_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _wh(spark, source_dir)
+    return ML.weekly_category_forecast(t["fact_sales"], t["dim_products"])

@@ -12,6 +12,8 @@ the text feed is evaluated once per refresh instead of once per consumer.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +44,8 @@ class Refresh:
         self.source_dir = source_dir
         self.store = TableStore(spark, root or output_root(spark, source_dir))
         self._memo: dict[str, object] = {}
+        # Names this refresh's outputs that must not mix with another run's.
+        self.run_id = uuid.uuid4().hex[:12]
 
     def _once(self, key: str, build):
         if key not in self._memo:
