@@ -50,12 +50,15 @@ def read_feed_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _relative(path_col, base_dir: str | None):
+    """A file path relative to base_dir, ignoring a local-file scheme on either side."""
     if not base_dir:
         return path_col
+    bare = F.regexp_replace(path_col, r"^file:(//)?", "")
     prefix = base_dir.rstrip("/") + "/"
-    return F.when(path_col.startswith(prefix), F.substring(path_col, len(prefix) + 1, 1 << 30)).otherwise(
-        path_col
-    )
+    if prefix.startswith("file:"):
+        prefix = prefix[len("file:") :].lstrip("/")
+        prefix = "/" + prefix
+    return F.when(bare.startswith(prefix), F.substring(bare, len(prefix) + 1, 1 << 30)).otherwise(path_col)
 
 
 _CSV_OPTIONS = {"multiLine": "true", "escape": '"', "quote": '"', "sep": ","}
