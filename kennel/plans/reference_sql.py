@@ -320,3 +320,224 @@ SELECT product_name, CAST(NULL AS VARCHAR) AS product_category, avg_rating, tota
             WHEN total_units_sold * n >= u_sum THEN 'low_rating_high_volume'
             ELSE 'low_rating_low_volume' END AS rating_popularity_bucket
 FROM scaled, totals"""
+
+# ---------------------------------------------------------------- landing checks
+
+_TYPED_CHECK_COLUMNS = ", ".join(f"count(*) - count({c}) AS {c}" for c in FEED_NAMES)
+REQUIRED_COLUMN_NULLS = f"""
+WITH c AS (SELECT {_TYPED_CHECK_COLUMNS} FROM feed_typed)
+SELECT column_name, CAST(null_count AS BIGINT) AS null_count,
+       column_name NOT IN ({", ".join(f"'{c}'" for c in NULLABLE_COLUMNS)}) AS required
+FROM (UNPIVOT c ON {", ".join(FEED_NAMES)} INTO NAME column_name VALUE null_count)"""
+
+TEXT_CONVERSION_ERRORS = (
+    "WITH cells AS ("
+    + " UNION ALL ".join(
+        f"SELECT source_file, '{c}' AS column_name, {c} AS raw_value FROM feed_text WHERE ({_convert(c)}) IS NULL"
+        for c in FEED_NAMES
+        if c in _CONVERTED
+    )
+    + ")\nSELECT source_file, column_name, raw_value, count(*) AS bad_rows FROM cells GROUP BY ALL"
+)
+
+MANIFEST_RECONCILIATION = """
+WITH landed AS (
+  SELECT source_file, 'typed' AS system, count(*) AS n FROM feed_typed GROUP BY ALL
+  UNION ALL SELECT source_file, 'text', count(*) FROM feed_text GROUP BY ALL)
+SELECT f.file_name, f.source_system, f.declared_rows, CAST(coalesce(l.n, 0) AS BIGINT) AS actual_rows,
+       CASE WHEN f.declared_rows = coalesce(l.n, 0) THEN 'ok' ELSE 'mismatch' END AS status
+FROM feed_files f LEFT JOIN landed l ON l.source_file = f.file_name AND l.system = f.source_system
+UNION ALL
+SELECT l.source_file, l.system, CAST(NULL AS BIGINT), CAST(l.n AS BIGINT), 'unlisted'
+FROM landed l WHERE l.source_file NOT IN (SELECT file_name FROM feed_files)"""
+
+_ALL_LANDING = ", ".join(FEED_NAMES + ["source_file", "loaded_at"])
+EXACT_DUPLICATE_ROWS = f"""
+SELECT 'typed' AS source_system, source_file, CAST(id AS VARCHAR) AS id, count(*) AS copies
+FROM feed_typed GROUP BY {_ALL_LANDING} HAVING count(*) >= 2
+UNION ALL
+SELECT 'text', source_file, id, count(*) FROM feed_text GROUP BY {_ALL_LANDING} HAVING count(*) >= 2"""
+
+# ---------------------------------------------------------------- staging checks
+
+LATE_SALES_BY_MONTH = _with(*_BASE) + """
+SELECT CAST(year(sale_date) AS INTEGER) AS cal_year, CAST(month(sale_date) AS INTEGER) AS cal_month,
+       count(*) AS staged_rows,
+       count(*) FILTER (WHERE CAST(timezone('UTC', loaded_at) AS DATE) - sale_date > 30) AS late_rows,
+       CAST(coalesce(sum(sale_total_price) FILTER (WHERE CAST(timezone('UTC', loaded_at) AS DATE) - sale_date > 30), 0)
+            AS DECIMAL(18,2)) AS late_revenue,
+       CAST(count(*) FILTER (WHERE CAST(timezone('UTC', loaded_at) AS DATE) - sale_date > 30) AS DOUBLE)
+         / CAST(count(*) AS DOUBLE) AS late_share
+FROM staging GROUP BY 1, 2"""
+
+EMAIL_CASE_COLLISIONS = _with(*_BASE) + r"""
+SELECT lower(regexp_replace(customer_email, '^\s+|\s+$', '', 'g')) AS folded_email,
+       count(DISTINCT customer_email) AS variants, count(*) AS rows
+FROM staging GROUP BY 1 HAVING count(DISTINCT customer_email) >= 2"""
+
+PRODUCT_PRICE_HISTORY = _with(*_BASE) + """
+SELECT product_name, CAST(product_price AS DECIMAL(18,2)) AS product_price, min(sale_date) AS first_sale_date,
+       max(sale_date) AS last_sale_date, count(*) AS sale_rows
+FROM staging GROUP BY 1, 2"""
+
+PRODUCT_RETURN_RATE = _with(*_BASE) + """
+SELECT product_name, count(*) AS sale_rows, count(*) FILTER (WHERE sale_quantity < 0) AS return_rows,
+       CAST(coalesce(sum(-sale_quantity) FILTER (WHERE sale_quantity < 0), 0) AS BIGINT) AS returned_units,
+       CAST(count(*) FILTER (WHERE sale_quantity < 0) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS return_rate
+FROM staging GROUP BY 1"""
+
+PET_TYPE_CATEGORY_MIX = _with(*_BASE) + """
+SELECT customer_pet_type, product_category, CAST(sum(sale_quantity) AS BIGINT) AS units,
+       CAST(sum(sale_total_price) AS DECIMAL(18,2)) AS revenue,
+       CASE WHEN sum(sum(sale_total_price)) OVER (PARTITION BY customer_pet_type) <> 0
+            THEN CAST(CAST(sum(sale_total_price) AS DECIMAL(18,2)) AS DOUBLE)
+                 / CAST(sum(CAST(sum(sale_total_price) AS DECIMAL(18,2))) OVER (PARTITION BY customer_pet_type) AS DOUBLE)
+       END AS revenue_share
+FROM staging GROUP BY 1, 2"""
+
+MONTHLY_REVENUE_RESTATEMENT = _with(*_BASE) + """
+SELECT sale_month, load_month,
+       CAST(sum(rev) OVER (PARTITION BY sale_month ORDER BY load_month) AS DECIMAL(18,2)) AS revenue_as_of,
+       CAST(sum(n) OVER (PARTITION BY sale_month ORDER BY load_month) AS BIGINT) AS rows_as_of
+FROM (SELECT CAST(date_trunc('month', sale_date) AS DATE) AS sale_month,
+             CAST(date_trunc('month', CAST(timezone('UTC', loaded_at) AS DATE)) AS DATE) AS load_month,
+             sum(sale_total_price) AS rev, count(*) AS n
+      FROM staging GROUP BY 1, 2)"""
+
+# ---------------------------------------------------------------- warehouse analytics
+
+CUSTOMER_RFM = _with(*_WAREHOUSE) + """
+SELECT c.customer_email, max(f.sale_date) AS last_sale_date,
+       CAST((SELECT max(sale_date) FROM fact_sales) - max(f.sale_date) AS INTEGER) AS recency_days,
+       count(DISTINCT f.sale_date) AS purchase_days, count(*) AS sale_lines,
+       CAST(sum(f.total_price) AS DECIMAL(18,2)) AS monetary
+FROM fact_sales f JOIN dim_customers c ON f.customer_id = c.customer_id GROUP BY c.customer_email"""
+
+STORE_MONTHLY_REVENUE_RANK = _with(*_WAREHOUSE) + """
+SELECT cal_year, cal_month, store_name, revenue,
+       CAST(rank() OVER (PARTITION BY cal_year, cal_month ORDER BY revenue DESC) AS INTEGER) AS store_rank
+FROM (SELECT CAST(year(f.sale_date) AS INTEGER) AS cal_year, CAST(month(f.sale_date) AS INTEGER) AS cal_month,
+             s.store_name, CAST(sum(f.total_price) AS DECIMAL(18,2)) AS revenue
+      FROM fact_sales f JOIN dim_stores s ON f.store_id = s.store_id GROUP BY 1, 2, 3)"""
+
+STORE_YOY_GROWTH = _with(*_WAREHOUSE) + """,
+yearly AS (SELECT s.store_name, CAST(year(f.sale_date) AS INTEGER) AS cal_year,
+                  CAST(sum(f.total_price) AS DECIMAL(18,2)) AS revenue
+           FROM fact_sales f JOIN dim_stores s ON f.store_id = s.store_id GROUP BY 1, 2)
+SELECT y.store_name, y.cal_year, y.revenue, p.revenue AS prev_year_revenue,
+       CASE WHEN p.revenue <> 0 THEN CAST(y.revenue - p.revenue AS DOUBLE) / CAST(p.revenue AS DOUBLE) * 100 END
+         AS yoy_change_pct
+FROM yearly y LEFT JOIN yearly p ON p.store_name = y.store_name AND p.cal_year = y.cal_year - 1"""
+
+SELLER_TOP3_PER_STORE = _with(*_WAREHOUSE) + """
+SELECT store_name, seller_rank, seller_email, revenue, order_count FROM (
+  SELECT s.store_name, se.seller_email, CAST(sum(f.total_price) AS DECIMAL(18,2)) AS revenue, count(*) AS order_count,
+         CAST(row_number() OVER (PARTITION BY s.store_name ORDER BY sum(f.total_price) DESC, se.seller_email)
+              AS INTEGER) AS seller_rank
+  FROM fact_sales f JOIN dim_stores s ON f.store_id = s.store_id JOIN dim_sellers se ON f.seller_id = se.seller_id
+  GROUP BY s.store_name, se.seller_email)
+WHERE seller_rank <= 3"""
+
+CUSTOMER_REPEAT_RATE_BY_COUNTRY = _with(*_WAREHOUSE) + """
+SELECT customer_country, count(*) AS customers, count(*) FILTER (WHERE days >= 2) AS repeat_customers,
+       CAST(count(*) FILTER (WHERE days >= 2) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS repeat_rate
+FROM (SELECT c.customer_country, f.customer_id, count(DISTINCT f.sale_date) AS days
+      FROM fact_sales f JOIN dim_customers c ON f.customer_id = c.customer_id GROUP BY 1, 2)
+GROUP BY 1"""
+
+ROLLING_28_DAY_STORE_REVENUE = _with(*_WAREHOUSE) + """
+SELECT store_name, sale_date, CAST(day_revenue AS DECIMAL(18,2)) AS day_revenue,
+       CAST(sum(day_revenue) OVER (PARTITION BY store_name ORDER BY sale_date
+                                   RANGE BETWEEN INTERVAL 27 DAYS PRECEDING AND CURRENT ROW) AS DECIMAL(18,2))
+         AS revenue_28d
+FROM (SELECT s.store_name, f.sale_date, sum(f.total_price) AS day_revenue
+      FROM fact_sales f JOIN dim_stores s ON f.store_id = s.store_id GROUP BY 1, 2)"""
+
+SUPPLIER_CATEGORY_SHARE = _with(*_WAREHOUSE) + """
+SELECT supplier_name, product_category, revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY supplier_name) <> 0
+            THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY supplier_name) AS DOUBLE) END AS share
+FROM (SELECT su.supplier_name, p.product_category, CAST(sum(f.total_price) AS DECIMAL(18,2)) AS revenue
+      FROM fact_sales f JOIN dim_products p ON f.product_id = p.product_id
+      JOIN dim_suppliers su ON p.supplier_id = su.supplier_id GROUP BY 1, 2)"""
+
+BASKET_PAIRS = _with(*_WAREHOUSE) + """,
+items AS (SELECT DISTINCT f.customer_id, f.sale_date, p.product_name
+          FROM fact_sales f JOIN dim_products p ON f.product_id = p.product_id),
+multi AS (SELECT count(*) AS n FROM (SELECT customer_id, sale_date FROM items GROUP BY 1, 2 HAVING count(*) >= 2))
+SELECT a.product_name AS product_a, b.product_name AS product_b, count(*) AS baskets,
+       CAST(count(*) AS DOUBLE) / CAST((SELECT n FROM multi) AS DOUBLE) AS support
+FROM items a JOIN items b ON a.customer_id = b.customer_id AND a.sale_date = b.sale_date
+     AND a.product_name < b.product_name
+GROUP BY 1, 2 HAVING count(*) >= 3"""
+
+CUSTOMER_COHORT_RETENTION = _with(*_WAREHOUSE) + """,
+active AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', sale_date) AS DATE) AS month FROM fact_sales),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM cohorts GROUP BY 1)
+SELECT c.cohort_month,
+       CAST((year(a.month) - year(c.cohort_month)) * 12 + month(a.month) - month(c.cohort_month) AS INTEGER)
+         AS month_offset,
+       s.cohort_customers, count(*) AS active_customers,
+       CAST(count(*) AS DOUBLE) / CAST(s.cohort_customers AS DOUBLE) AS retention
+FROM active a JOIN cohorts c ON a.customer_id = c.customer_id JOIN sizes s ON s.cohort_month = c.cohort_month
+GROUP BY 1, 2, 3"""
+
+CATEGORY_COUNTRY_YEAR_ROLLUP = _with(*_WAREHOUSE) + """,
+base AS (SELECT p.product_category, c.customer_country, CAST(year(f.sale_date) AS INTEGER) AS cal_year, f.total_price
+         FROM fact_sales f JOIN dim_products p ON f.product_id = p.product_id
+         JOIN dim_customers c ON f.customer_id = c.customer_id)
+SELECT product_category, customer_country, cal_year, CAST(sum(total_price) AS DECIMAL(18,2)) AS revenue,
+       count(*) AS order_count
+FROM base GROUP BY GROUPING SETS ((product_category, customer_country, cal_year),
+                                   (product_category, customer_country), (product_category))
+UNION ALL
+SELECT NULL, NULL, NULL, CAST(sum(total_price) AS DECIMAL(18,2)), count(*) FROM base"""
+
+CUSTOMER_KEY_UPSERT = _with(*_BASE) + """
+SELECT customer_email,
+       row_number() OVER (ORDER BY first_load_date, customer_email) AS customer_id, first_load_date
+FROM (SELECT customer_email, min(CAST(timezone('UTC', loaded_at) AS DATE)) AS first_load_date
+      FROM staging GROUP BY 1)"""
+
+NATURAL_KEY_CONFLICTS = _with(*_BASE) + ",\ncells AS (" + " UNION ALL ".join(
+    f"SELECT '{entity}' AS entity, CAST({key} AS VARCHAR) AS natural_key, '{a}' AS attribute, CAST({a} AS VARCHAR) AS value FROM staging"
+    for entity, key, attrs in [
+        ("supplier", "supplier_name", ["supplier_contact", "supplier_email", "supplier_phone", "supplier_address", "supplier_city", "supplier_country"]),
+        ("store", "store_name", ["store_location", "store_city", "store_state", "store_country", "store_phone", "store_email"]),
+        ("customer", "customer_email", ["customer_first_name", "customer_last_name", "customer_age", "customer_country", "customer_postal_code"]),
+        ("seller", "seller_email", ["seller_first_name", "seller_last_name", "store_name"]),
+        ("product", "product_name", ["product_category", "product_brand", "product_price", "supplier_name"]),
+    ]
+    for a in attrs
+) + """),
+keys AS (SELECT entity, natural_key, count(*) AS key_rows FROM cells GROUP BY 1, 2, attribute)
+SELECT c.entity, c.natural_key, c.attribute, count(DISTINCT c.value) AS distinct_values, max(k.key_rows) AS key_rows
+FROM cells c JOIN (SELECT DISTINCT entity, natural_key, key_rows FROM keys) k USING (entity, natural_key)
+GROUP BY 1, 2, 3 HAVING count(DISTINCT c.value) >= 2"""
+
+# Jobs beyond the warehouse and marts whose result SQL states exactly.
+MORE_REFERENCE_SQL = {
+    "required_column_null_counts": REQUIRED_COLUMN_NULLS,
+    "text_conversion_errors": TEXT_CONVERSION_ERRORS,
+    "manifest_reconciliation": MANIFEST_RECONCILIATION,
+    "exact_duplicate_rows": EXACT_DUPLICATE_ROWS,
+    "late_sales_by_month": LATE_SALES_BY_MONTH,
+    "email_case_collisions": EMAIL_CASE_COLLISIONS,
+    "product_price_history": PRODUCT_PRICE_HISTORY,
+    "product_return_rate": PRODUCT_RETURN_RATE,
+    "pet_type_category_mix": PET_TYPE_CATEGORY_MIX,
+    "monthly_revenue_restatement": MONTHLY_REVENUE_RESTATEMENT,
+    "customer_rfm": CUSTOMER_RFM,
+    "store_monthly_revenue_rank": STORE_MONTHLY_REVENUE_RANK,
+    "store_yoy_growth": STORE_YOY_GROWTH,
+    "seller_top3_per_store": SELLER_TOP3_PER_STORE,
+    "customer_repeat_rate_by_country": CUSTOMER_REPEAT_RATE_BY_COUNTRY,
+    "rolling_28_day_store_revenue": ROLLING_28_DAY_STORE_REVENUE,
+    "supplier_category_share": SUPPLIER_CATEGORY_SHARE,
+    "basket_pairs": BASKET_PAIRS,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION,
+    "category_country_year_rollup": CATEGORY_COUNTRY_YEAR_ROLLUP,
+    "customer_key_upsert": CUSTOMER_KEY_UPSERT,
+    "natural_key_conflicts": NATURAL_KEY_CONFLICTS,
+}
