@@ -1,0 +1,19 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    A landed table of a few small files arrives as one or two partitions,
+    which would leave every core but one idle during the per-row conversion.
+    Large inputs already have many partitions and pass through unchanged, so
+    this adds a shuffle only where the data is small.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

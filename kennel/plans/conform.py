@@ -70,8 +70,9 @@ def typed_to_staging(typed: DataFrame) -> DataFrame:
     return typed.selectExpr(*[f"CAST(`{n}` AS {t.simpleString()}) AS `{n}`" for n, t in STAGING_FIELDS])
 
 
-# Leading and trailing white space of any kind; a plain decimal number; month/day/year.
-_EDGE_SPACE_SQL = r"'^\\s+|\\s+$'"
+# White space stripped from both ends (space, tab, line breaks, form feed, vertical tab);
+# a plain decimal number; month/day/four-digit year.
+_WHITE_SPACE_SQL = r"' \u0009\u000A\u000B\u000C\u000D'"
 _NUMBER_SQL = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$'"
 _MDY_SQL = "'^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$'"
 
@@ -93,7 +94,7 @@ def _ok_sql(name: str) -> str:
 def _parsed(text: DataFrame) -> DataFrame:
     """Raw columns plus, per converted column, its stripped text and parsed value."""
     stripped = text.selectExpr(
-        "*", *[f"regexp_replace(`{c}`, {_EDGE_SPACE_SQL}, '') AS `_s_{c}`" for c in CONVERTED_COLUMNS]
+        "*", *[f"btrim(`{c}`, {_WHITE_SPACE_SQL}) AS `_s_{c}`" for c in CONVERTED_COLUMNS]
     )
     return stripped.selectExpr("*", *[f"{_parse_sql(c)} AS `_v_{c}`" for c in CONVERTED_COLUMNS])
 
@@ -111,7 +112,7 @@ def _value_sql(name: str) -> str:
     if name in CONVERTED_COLUMNS:
         return f"CASE WHEN {_ok_sql(name)} THEN `_v_{name}` END AS `{name}`"
     if name in NULLABLE_COLUMNS:
-        return f"nullif(regexp_replace(`{name}`, {_EDGE_SPACE_SQL}, ''), '') AS `{name}`"
+        return f"nullif(btrim(`{name}`, {_WHITE_SPACE_SQL}), '') AS `{name}`"
     return f"`{name}`"
 
 

@@ -541,3 +541,307 @@ MORE_REFERENCE_SQL = {
     "customer_key_upsert": CUSTOMER_KEY_UPSERT,
     "natural_key_conflicts": NATURAL_KEY_CONFLICTS,
 }
+
+# ---------------------------------------------------------------- marts and landing copies
+
+_DUCK_TYPES = {"string": "VARCHAR", "int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE", "decimal(18,2)": "DECIMAL(18,2)"}
+
+# mart -> [(report_section, section SQL)], in the order the mart lists its sections.
+_MART_SECTION_SQL = {
+    "rpt_sales_by_product": [
+        ("top10_by_units", TOP10_PRODUCTS_BY_UNITS),
+        ("revenue_by_category", REVENUE_BY_PRODUCT_CATEGORY),
+        ("product_avg_rating_and_reviews", PRODUCT_RATING_AND_REVIEWS),
+    ],
+    "rpt_sales_by_customer": [
+        ("top10_by_spend", TOP10_CUSTOMERS_BY_SPEND),
+        ("customer_distribution_by_country", CUSTOMERS_BY_COUNTRY),
+        ("avg_check_per_customer", CUSTOMER_AVERAGE_CHECK),
+    ],
+    "rpt_sales_by_time": [
+        ("monthly_trend", MONTHLY_SALES_TREND),
+        ("yearly_trend", YEARLY_SALES_TREND),
+        ("compare_min_vs_max_year_revenue", FIRST_VERSUS_LAST_YEAR),
+    ],
+    "rpt_sales_by_store": [
+        ("top5_by_revenue", TOP5_STORES_BY_REVENUE),
+        ("sales_geo_by_city", SALES_BY_STORE_CITY),
+        ("avg_check_per_store", STORE_AVERAGE_CHECK),
+    ],
+    "rpt_sales_by_supplier": [
+        ("top5_by_revenue", TOP5_SUPPLIERS_BY_REVENUE),
+        ("avg_catalog_price", SUPPLIER_CATALOG_PRICE),
+        ("revenue_mix_by_supplier_country", REVENUE_BY_SUPPLIER_COUNTRY),
+    ],
+    "rpt_product_quality": [
+        ("extreme_avg_rating", PRODUCT_RATING_EXTREMES),
+        ("rating_vs_volume_correlation", RATING_VOLUME_CORRELATION),
+        ("top_by_review_count", TOP10_PRODUCTS_BY_REVIEWS),
+        ("rating_popularity_quadrants", RATING_POPULARITY_QUADRANTS),
+    ],
+}
+
+# Columns each section fills (the rest of the mart is NULL in its rows).
+_SECTION_COLUMNS = {
+    "top10_by_units": ["rank_in_section", "product_name", "product_category", "total_quantity", "revenue"],
+    "revenue_by_category": ["product_category", "total_quantity", "revenue"],
+    "product_avg_rating_and_reviews": ["product_name", "product_category", "avg_product_rating", "total_reviews"],
+    "top10_by_spend": ["rank_in_section", "customer_email", "customer_first_name", "customer_last_name",
+                       "customer_country", "total_revenue", "order_count", "avg_check"],
+    "customer_distribution_by_country": ["customer_country", "country_customer_count", "country_share_pct"],
+    "avg_check_per_customer": ["customer_email", "customer_first_name", "customer_last_name", "customer_country",
+                               "total_revenue", "order_count", "avg_check"],
+    "monthly_trend": ["cal_year", "cal_month", "revenue", "order_count", "avg_order_value"],
+    "yearly_trend": ["cal_year", "revenue", "order_count", "avg_order_value"],
+    "compare_min_vs_max_year_revenue": ["compare_year_low", "compare_year_high", "revenue_year_low",
+                                        "revenue_year_high", "revenue_change_pct"],
+    "sales_geo_by_city": ["geo_city", "geo_country", "revenue", "order_count", "avg_check"],
+    "avg_check_per_store": ["store_name", "store_city", "store_country", "revenue", "order_count", "avg_check"],
+    "avg_catalog_price": ["supplier_name", "supplier_country", "avg_product_price"],
+    "revenue_mix_by_supplier_country": ["supplier_country", "revenue", "revenue_share_in_country_pct"],
+    "extreme_avg_rating": ["product_name", "product_category", "avg_rating", "extreme_kind"],
+    "rating_vs_volume_correlation": ["corr_rating_vs_units"],
+    "top_by_review_count": ["rank_in_section", "product_name", "product_category", "total_reviews"],
+    "rating_popularity_quadrants": ["product_name", "product_category", "avg_rating", "total_units_sold",
+                                    "rating_popularity_bucket"],
+}
+_SECTION_COLUMNS_BY_MART = {
+    ("rpt_sales_by_store", "top5_by_revenue"): ["rank_in_section", "store_name", "store_city", "store_country",
+                                                "revenue", "order_count", "avg_check"],
+    ("rpt_sales_by_supplier", "top5_by_revenue"): ["rank_in_section", "supplier_name", "supplier_country",
+                                                   "revenue", "avg_product_price"],
+}
+
+
+def _mart_sql(mart: str) -> str:
+    from kennel.schemas import MART_SCHEMAS
+
+    parts = []
+    for section, sql in _MART_SECTION_SQL[mart]:
+        filled = _SECTION_COLUMNS_BY_MART.get((mart, section)) or _SECTION_COLUMNS[section]
+        cols = []
+        for name, dtype in MART_SCHEMAS[mart]:
+            if name == "report_section":
+                cols.append(f"'{section}' AS report_section")
+            elif name in filled:
+                cols.append(f"CAST(s.{name} AS {_DUCK_TYPES[dtype.simpleString()]}) AS {name}")
+            else:
+                cols.append(f"CAST(NULL AS {_DUCK_TYPES[dtype.simpleString()]}) AS {name}")
+        parts.append(f"SELECT {', '.join(cols)} FROM ({sql}) s")
+    return "\nUNION ALL\n".join(parts)
+
+
+PRODUCT_MART = _mart_sql("rpt_sales_by_product")
+CUSTOMER_MART = _mart_sql("rpt_sales_by_customer")
+TIME_MART = _mart_sql("rpt_sales_by_time")
+STORE_MART = _mart_sql("rpt_sales_by_store")
+SUPPLIER_MART = _mart_sql("rpt_sales_by_supplier")
+PRODUCT_QUALITY_MART = _mart_sql("rpt_product_quality")
+
+TYPED_LANDING_COPY = "SELECT * REPLACE (timezone('UTC', loaded_at) AS loaded_at) FROM feed_typed"
+TEXT_LANDING_COPY = "SELECT * REPLACE (timezone('UTC', loaded_at) AS loaded_at) FROM feed_text"
+
+MORE_REFERENCE_SQL.update(
+    {
+        "rpt_sales_by_product": PRODUCT_MART,
+        "rpt_sales_by_customer": CUSTOMER_MART,
+        "rpt_sales_by_time": TIME_MART,
+        "rpt_sales_by_store": STORE_MART,
+        "rpt_sales_by_supplier": SUPPLIER_MART,
+        "rpt_product_quality": PRODUCT_QUALITY_MART,
+        "ingest_typed_feed": TYPED_LANDING_COPY,
+        "ingest_text_feed": TEXT_LANDING_COPY,
+    }
+)
+
+# ---------------------------------------------------------------- refresh bookkeeping
+
+_REJECTED_TEXT_CTE = "text_rejected AS (SELECT * FROM text_converted WHERE NOT _ok)"
+_WAREHOUSE_TABLES = ["dim_suppliers", "dim_stores", "dim_customers", "dim_sellers", "dim_products", "dim_pets", "fact_sales"]
+
+WAREHOUSE_TABLE_COUNTS = _with(*_WAREHOUSE) + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in _WAREHOUSE_TABLES
+)
+
+LOAD_AUDIT_COUNTS = _with(*_WAREHOUSE, _REJECTED_TEXT_CTE) + """,
+c AS (SELECT (SELECT count(*) FROM feed_typed) AS typed, (SELECT count(*) FROM feed_text) AS text,
+             (SELECT count(*) FROM text_rejected) AS rejected, (SELECT count(*) FROM staging) AS staged,
+             (SELECT count(*) FROM fact_sales) AS fact)
+SELECT 'feed_typed' AS table_name, typed AS row_count, CAST(NULL AS BIGINT) AS expected_count, true AS consistent FROM c
+UNION ALL SELECT 'feed_text', text, NULL, true FROM c
+UNION ALL SELECT 'text_rejected', rejected, NULL, true FROM c
+UNION ALL SELECT 'staging', staged, typed + text - rejected, staged = typed + text - rejected FROM c
+UNION ALL SELECT 'fact_sales', fact, staged, fact = staged FROM c"""
+
+PUBLISHED_SECTION_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{mart}' AS mart_name, '{section}' AS report_section, count(*) AS row_count FROM ({sql}) s"
+    for mart, sections in _MART_SECTION_SQL.items()
+    for section, sql in sections
+)
+
+
+def _catalog_sql() -> str:
+    from kennel.schemas import MART_TABLES, column_count
+
+    marts = {m: _mart_sql(m) for m in MART_TABLES}
+    parts = [f"SELECT 'staging' AS table_name, {column_count('staging')} AS column_count, count(*) AS row_count FROM staging"]
+    parts += [f"SELECT '{t}', {column_count(t)}, count(*) FROM {t}" for t in _WAREHOUSE_TABLES]
+    parts += [f"SELECT '{m}', {column_count(m)}, count(*) FROM ({sql}) m" for m, sql in marts.items()]
+    return _with(*_WAREHOUSE) + "SELECT table_name, CAST(column_count AS INTEGER) AS column_count, row_count FROM (" + "\nUNION ALL\n".join(parts) + ")"
+
+
+WAREHOUSE_CATALOG = _catalog_sql()
+
+_FOREIGN_KEYS = [
+    ("fact_sales", "customer_id", "dim_customers"),
+    ("fact_sales", "seller_id", "dim_sellers"),
+    ("fact_sales", "product_id", "dim_products"),
+    ("fact_sales", "store_id", "dim_stores"),
+    ("dim_sellers", "store_id", "dim_stores"),
+    ("dim_products", "supplier_id", "dim_suppliers"),
+    ("dim_pets", "customer_id", "dim_customers"),
+]
+_SURROGATE_KEYS = [
+    ("dim_suppliers", "supplier_id"), ("dim_stores", "store_id"), ("dim_customers", "customer_id"),
+    ("dim_sellers", "seller_id"), ("dim_products", "product_id"), ("dim_pets", "pet_id"), ("fact_sales", "sale_id"),
+]
+REFERENTIAL_INTEGRITY = _with(*_WAREHOUSE) + "\nUNION ALL\n".join(
+    [
+        f"SELECT 'orphan:{c}.{k}' AS check_name, count(*) AS violations FROM {c} "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {p} WHERE {p}.{k} = {c}.{k})"
+        for c, k, p in _FOREIGN_KEYS
+    ]
+    + [
+        f"SELECT 'key:{t}.{k}', CAST((SELECT count(*) FROM {t}) - (SELECT count(DISTINCT {k}) FROM {t} "
+        f"WHERE {k} BETWEEN 1 AND (SELECT count(*) FROM {t})) + (SELECT count(*) FROM {t} WHERE {k} IS NULL) AS BIGINT)"
+        for t, k in _SURROGATE_KEYS
+    ]
+)
+
+REVENUE_RECONCILIATION = _with(*_WAREHOUSE) + """,
+totals AS (
+  SELECT 'staging' AS source, CAST(sum(round(sale_total_price, 2)) AS DECIMAL(18,2)) AS revenue FROM staging
+  UNION ALL SELECT 'fact_sales', CAST(sum(total_price) AS DECIMAL(18,2)) FROM fact_sales
+  UNION ALL SELECT 'product_category_revenue', CAST(sum(total_price) AS DECIMAL(18,2)) FROM fact_sales
+  UNION ALL SELECT 'customer_avg_check', CAST(sum(total_price) AS DECIMAL(18,2)) FROM fact_sales
+  UNION ALL SELECT 'time_monthly_trend', CAST(sum(total_price) AS DECIMAL(18,2)) FROM fact_sales
+  UNION ALL SELECT 'time_yearly_trend', CAST(sum(total_price) AS DECIMAL(18,2)) FROM fact_sales
+  UNION ALL SELECT 'store_geo_sales', CAST(sum(total_price) AS DECIMAL(18,2)) FROM fact_sales
+  UNION ALL SELECT 'store_avg_check', CAST(sum(total_price) AS DECIMAL(18,2)) FROM fact_sales
+  UNION ALL SELECT 'supplier_country_mix', CAST(sum(f.total_price) AS DECIMAL(18,2))
+            FROM fact_sales f JOIN dim_products p ON f.product_id = p.product_id
+            JOIN dim_suppliers s ON p.supplier_id = s.supplier_id)
+SELECT source, revenue, revenue = (SELECT revenue FROM totals WHERE source = 'fact_sales') AS matches_fact FROM totals"""
+
+
+def _profile_sql() -> str:
+    from kennel.schemas import FEED_COLUMNS
+
+    parts = []
+    for system, table in (("typed", "feed_typed"), ("text", "feed_text")):
+        for name, dtype in FEED_COLUMNS:
+            is_string = system == "text" or dtype.simpleString() == "string"
+            missing = f"{_strip(name)} = ''" if system == "text" else f"{name} IS NULL"
+            present = f"NOT coalesce({missing}, true)"
+            length = f"CAST(max(length({name})) FILTER (WHERE {present}) AS INTEGER)" if is_string else "CAST(NULL AS INTEGER)"
+            parts.append(
+                f"SELECT '{system}' AS source_system, '{name}' AS column_name, count(*) AS rows, "
+                f"count(*) FILTER (WHERE coalesce({missing}, true)) AS missing, "
+                f"count(DISTINCT CAST({name} AS VARCHAR)) FILTER (WHERE {present}) AS distinct_values, "
+                f"{length} AS max_length FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+FEED_COLUMN_PROFILE = _profile_sql()
+
+
+def _resent_sql() -> str:
+    row = "CAST(ROW(" + ", ".join(FEED_NAMES) + ") AS VARCHAR)"
+    parts = []
+    for system, table in (("typed", "feed_typed"), ("text", "feed_text")):
+        parts.append(f"""SELECT r.source_file AS file_name, o.source_file AS original_file, '{system}' AS source_system,
+       r.n AS row_count, CAST(floor(epoch_us(r.la - o.la) / 3600000000) AS BIGINT) AS delay_hours
+FROM (SELECT source_file, min(loaded_at) AS la, count(*) AS n, list({row} ORDER BY {row}) AS content
+      FROM {table} GROUP BY source_file) r
+JOIN (SELECT source_file, min(loaded_at) AS la, list({row} ORDER BY {row}) AS content
+      FROM {table} GROUP BY source_file) o
+  ON r.content = o.content AND (o.la, o.source_file) < (r.la, r.source_file)
+WHERE NOT EXISTS (
+  SELECT 1 FROM (SELECT source_file, min(loaded_at) AS la, list({row} ORDER BY {row}) AS content
+                 FROM {table} GROUP BY source_file) e
+  WHERE e.content = o.content AND (e.la, e.source_file) < (o.la, o.source_file))""")
+    return "\nUNION ALL\n".join(parts)
+
+
+RESENT_FILES = _resent_sql()
+
+# ---------------------------------------------------------------- stream results
+
+STREAM_STORE_DAILY_REVENUE = _with(*_BASE) + """
+SELECT store_name, sale_date, CAST(sum(sale_total_price) AS DECIMAL(18,2)) AS revenue, count(*) AS rows
+FROM staging WHERE timezone('UTC', loaded_at) < CAST(sale_date + 8 AS TIMESTAMP)
+GROUP BY 1, 2"""
+
+STREAM_LATE_ROWS = _with(*_BASE) + """
+SELECT source_file, id, store_name, sale_date, timezone('UTC', loaded_at) AS loaded_at, sale_total_price,
+       CAST(CAST(timezone('UTC', loaded_at) AS DATE) - sale_date AS INTEGER) AS lateness_days
+FROM staging WHERE timezone('UTC', loaded_at) >= CAST(sale_date + 8 AS TIMESTAMP)"""
+
+STREAM_DEDUP_ROWS = _with(*_BASE) + f"""
+SELECT {", ".join(FEED_NAMES)}, first.source_file AS source_file, timezone('UTC', first.loaded_at) AS loaded_at
+FROM (SELECT {", ".join(FEED_NAMES)}, min({{'loaded_at': loaded_at, 'source_file': source_file}}) AS first
+      FROM staging GROUP BY ALL)"""
+
+STREAM_MONTHLY_TREND = MONTHLY_SALES_TREND
+
+MORE_REFERENCE_SQL.update(
+    {
+        "build_warehouse": WAREHOUSE_TABLE_COUNTS,
+        "load_audit": LOAD_AUDIT_COUNTS,
+        "full_refresh_run": LOAD_AUDIT_COUNTS,
+        "publish_report_marts": PUBLISHED_SECTION_COUNTS,
+        "warehouse_catalog": WAREHOUSE_CATALOG,
+        "referential_integrity_check": REFERENTIAL_INTEGRITY,
+        "revenue_reconciliation": REVENUE_RECONCILIATION,
+        "feed_column_profile": FEED_COLUMN_PROFILE,
+        "resent_file_detection": RESENT_FILES,
+        "stream_ingest_to_staging": STAGING_SNAPSHOT,
+        "stream_monthly_trend": STREAM_MONTHLY_TREND,
+        "stream_store_daily_revenue": STREAM_STORE_DAILY_REVENUE,
+        "stream_late_rows": STREAM_LATE_ROWS,
+        "stream_dedup_rows": STREAM_DEDUP_ROWS,
+    }
+)
+
+# ---------------------------------------------------------------- incremental results
+
+INCREMENTAL_FILE_REPORT = _with(TEXT_CONVERTED_CTE) + """
+SELECT 'typed' AS source_system, source_file, timezone('UTC', min(loaded_at)) AS loaded_at,
+       count(*) AS rows_staged, CAST(0 AS BIGINT) AS rows_rejected
+FROM feed_typed GROUP BY source_file
+UNION ALL
+SELECT 'text', source_file, timezone('UTC', min(loaded_at)), count(*) FILTER (WHERE _ok), count(*) FILTER (WHERE NOT _ok)
+FROM text_converted GROUP BY source_file"""
+
+CUSTOMER_HISTORY = _with(*_BASE) + """,
+daily AS (
+  SELECT customer_email, CAST(timezone('UTC', loaded_at) AS DATE) AS day,
+         min({'id': id, 'customer_first_name': customer_first_name, 'customer_last_name': customer_last_name,
+              'customer_age': customer_age, 'customer_country': customer_country}) AS r,
+         min(CASE WHEN customer_postal_code IS NOT NULL
+                  THEN {'id': id, 'customer_postal_code': customer_postal_code} END) AS pc
+  FROM staging GROUP BY 1, 2),
+vals AS (SELECT customer_email, day, r.customer_first_name AS f, r.customer_last_name AS l,
+                r.customer_country AS c, pc.customer_postal_code AS p FROM daily),
+flagged AS (SELECT *, lag({'f': f, 'l': l, 'c': c, 'p': p}) OVER (PARTITION BY customer_email ORDER BY day) AS prev
+            FROM vals),
+versions AS (SELECT * FROM flagged WHERE prev IS NULL OR prev IS DISTINCT FROM {'f': f, 'l': l, 'c': c, 'p': p})
+SELECT customer_email, day AS valid_from, lead(day) OVER (PARTITION BY customer_email ORDER BY day) AS valid_to,
+       f AS customer_first_name, l AS customer_last_name, c AS customer_country, p AS customer_postal_code,
+       lead(day) OVER (PARTITION BY customer_email ORDER BY day) IS NULL AS is_current
+FROM versions"""
+
+MORE_REFERENCE_SQL.update(
+    {"incremental_file_load": INCREMENTAL_FILE_REPORT, "customer_history_scd2": CUSTOMER_HISTORY}
+)

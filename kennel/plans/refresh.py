@@ -13,11 +13,14 @@ the text feed is evaluated once per refresh instead of once per consumer.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kennel.operators.partitioning import spread_small_input
 from kennel.plans import conform as C
 from kennel.plans import warehouse as W
 from kennel.plans.marts import MART_SECTIONS, build_mart
@@ -27,6 +30,21 @@ from kennel.sources.landing import read_feed_files, read_feed_text, read_feed_ty
 from kennel.sources.tables import CONTROL, LANDING, REPORTS, WAREHOUSE, TableStore
 
 
+def run_concurrently(steps: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent steps as concurrent Spark jobs; results by name.
+
+    Each step submits its own jobs from its own thread; Spark schedules them
+    side by side, so small jobs that would leave most cores idle overlap.
+    The first failure is raised after all steps finish.
+    """
+    if len(steps) == 1:
+        ((name, step),) = steps.items()
+        return {name: step()}
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _count_rows(tables: list[tuple[str, DataFrame]], name_col: str = "table_name") -> DataFrame:
     """Row counts of several tables as one union of global counts (one job)."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias(name_col), "row_count") for n, df in tables]
@@ -60,7 +78,7 @@ class Refresh:
         def build():
             typed = read_feed_typed(self.spark, self.source_dir)
             C.validate_typed(typed)
-            return self.store.write(typed, LANDING, "feed_typed")
+            return self.store.write(spread_small_input(typed), LANDING, "feed_typed")
 
         return self._once("feed_typed", build)
 
@@ -68,7 +86,9 @@ class Refresh:
         """Write the text landing table, values untouched."""
         return self._once(
             "feed_text",
-            lambda: self.store.write(read_feed_text(self.spark, self.source_dir), LANDING, "feed_text"),
+            lambda: self.store.write(
+                spread_small_input(read_feed_text(self.spark, self.source_dir)), LANDING, "feed_text"
+            ),
         )
 
     def feed_files(self) -> DataFrame:
@@ -94,7 +114,12 @@ class Refresh:
     # ------------------------------------------------------------ warehouse
 
     def warehouse(self) -> dict[str, DataFrame]:
-        """Write the six dimensions and the fact; staging is written first."""
+        """Write the six dimensions and the fact; staging is written first.
+
+        Tables that do not depend on each other are written by concurrent
+        Spark jobs: suppliers, stores and customers; then sellers, products
+        and pets, which look up those keys; then the fact.
+        """
 
         def build():
             staging = self.staging()
@@ -103,12 +128,24 @@ class Refresh:
                 return self.store.write(df, WAREHOUSE, name)
 
             t: dict[str, DataFrame] = {"staging": staging}
-            t["dim_suppliers"] = write(W.dim_suppliers(staging), "dim_suppliers")
-            t["dim_stores"] = write(W.dim_stores(staging), "dim_stores")
-            t["dim_customers"] = write(W.dim_customers(staging), "dim_customers")
-            t["dim_sellers"] = write(W.dim_sellers(staging, t["dim_stores"]), "dim_sellers")
-            t["dim_products"] = write(W.dim_products(staging, t["dim_suppliers"]), "dim_products")
-            t["dim_pets"] = write(W.dim_pets(staging, t["dim_customers"]), "dim_pets")
+            t.update(
+                run_concurrently(
+                    {
+                        "dim_suppliers": lambda: write(W.dim_suppliers(staging), "dim_suppliers"),
+                        "dim_stores": lambda: write(W.dim_stores(staging), "dim_stores"),
+                        "dim_customers": lambda: write(W.dim_customers(staging), "dim_customers"),
+                    }
+                )
+            )
+            t.update(
+                run_concurrently(
+                    {
+                        "dim_sellers": lambda: write(W.dim_sellers(staging, t["dim_stores"]), "dim_sellers"),
+                        "dim_products": lambda: write(W.dim_products(staging, t["dim_suppliers"]), "dim_products"),
+                        "dim_pets": lambda: write(W.dim_pets(staging, t["dim_customers"]), "dim_pets"),
+                    }
+                )
+            )
             t["fact_sales"] = write(
                 W.fact_sales(staging, t["dim_customers"], t["dim_sellers"], t["dim_products"], t["dim_stores"]),
                 "fact_sales",
@@ -127,7 +164,9 @@ class Refresh:
     def marts(self) -> dict[str, DataFrame]:
         def build():
             tables = self.warehouse()
-            return {m: self.store.write(build_mart(m, tables), REPORTS, m) for m in MART_TABLES}
+            return run_concurrently(
+                {m: (lambda m=m: self.store.write(build_mart(m, tables), REPORTS, m)) for m in MART_TABLES}
+            )
 
         return self._once("marts", build)
 
@@ -181,14 +220,15 @@ class Refresh:
         return sizes.join(counts, "table_name").select("table_name", "column_count", "row_count")
 
     def run(self) -> DataFrame:
-        """The whole batch, in order; returns the audit rows."""
+        """The whole batch, in order; returns the audit rows.
+
+        The typed feed is validated before anything else is written.
+        """
         self.feed_typed()
         self.feed_text()
-        self.text_rejected()
-        self.staging()
+        run_concurrently({"quarantine": self.text_rejected, "staging": self.staging})
         self.warehouse()
-        self.marts()
-        self.manifest_reconciliation()
+        run_concurrently({"marts": self.marts, "manifest": self.manifest_reconciliation})
         return self.load_audit()
 
 
