@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from kennel.operators.keys import dense_key
 from kennel.operators.survivor import survivor_aggregates, survivor_columns
-from kennel.schemas import DIMENSION_SCHEMAS, FACT_SCHEMA, STAGING_NAMES
+from kennel.schemas import DIMENSION_SCHEMAS, FACT_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -161,7 +161,9 @@ def resolve_fact(
             F.round("sale_total_price", 2).cast(T.DecimalType(18, 2)).alias("total_price"),
             # Distinguishes staging rows that resolve to equal fact rows, so a
             # large group of ties can still be split across range partitions.
-            F.xxhash64(*STAGING_NAMES).alias("_row_hash"),
+            # (source_file, id) identifies a landed row up to exact copies within
+            # one file, and reading two narrow columns keeps the scan pruned.
+            F.xxhash64("source_file", "id").alias("_row_hash"),
         )
         .join(customers.select("customer_email", "customer_id"), "customer_email")
         .join(sellers.select("seller_email", "seller_id"), "seller_email")
