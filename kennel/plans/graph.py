@@ -14,13 +14,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kennel.functions.text import fold_email
-from kennel.session import scratch_path
+from kennel.session import remove_scratch, scratch_mark, scratch_path
 
 
-def _materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    path = scratch_path(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+class _Iterations:
+    """Iteration state written to scratch folders; superseded folders are removed."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.mark = scratch_mark()
+        self.live: dict[str, str] = {}
+
+    def write(self, df: DataFrame, role: str) -> DataFrame:
+        """Materialize df as the current value of `role`, dropping the previous one."""
+        path = scratch_path(self.spark, role)
+        df.write.parquet(path)
+        self.live[role] = path
+        remove_scratch(self.spark, self.mark, keep=tuple(self.live.values()))
+        return self.spark.read.parquet(path)
 
 
 def identity_links(staging: DataFrame) -> DataFrame:
@@ -41,10 +52,10 @@ def customer_identity_resolution(staging: DataFrame, max_iterations: int = 100)
     label of its tokens, until no label changes. Labels start as the e-mail
     itself, so a component ends labelled by its smallest e-mail.
     """
-    spark = staging.sparkSession
-    links = _materialize(spark, identity_links(staging), "identity-links")
+    state = _Iterations(staging.sparkSession)
+    links = state.write(identity_links(staging), "identity-links")
     labels = links.select("customer_email").distinct().withColumn("label", F.col("customer_email"))
-    labels = _materialize(spark, labels, "identity-labels")
+    labels = state.write(labels, "identity-labels")
     for _ in range(max_iterations):
         token_min = links.join(labels, "customer_email").groupBy("token").agg(F.min("label").alias("tlabel"))
         proposed = links.join(token_min, "token").groupBy("customer_email").agg(F.min("tlabel").alias("proposed"))
@@ -53,7 +64,7 @@ def customer_identity_resolution(staging: DataFrame, max_iterations: int = 100)
             F.least("label", F.coalesce("proposed", "label")).alias("label"),
             (F.col("proposed") < F.col("label")).alias("_changed"),
         )
-        updated = _materialize(spark, updated, "identity-labels")
+        updated = state.write(updated, "identity-labels")
         changed = updated.where(F.col("_changed")).count()
         labels = updated.drop("_changed")
         if changed == 0:
@@ -83,12 +94,12 @@ def copurchase_rank(
     by shuffle.
     """
     spark = pairs.sparkSession
+    state = _Iterations(spark)
     edges = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst"), "baskets").unionByName(
         pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"), "baskets")
     )
     out_weight = edges.groupBy("src").agg(F.sum("baskets").alias("_w"))
-    edges = _materialize(
-        spark,
+    edges = state.write(
         edges.join(out_weight, "src").select("src", "dst", (F.col("baskets") / F.col("_w")).alias("p")),
         "copurchase-edges",
     )
@@ -96,7 +107,7 @@ def copurchase_rank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "product_name string, score double")
-    scores = _materialize(spark, nodes.withColumn("score", F.lit(1.0 / n)), "copurchase-scores")
+    scores = state.write(nodes.withColumn("score", F.lit(1.0 / n)), "copurchase-scores")
     # One score per node: broadcast it while the node count, just measured, is small.
     small = n <= broadcast_limit
     for step in range(1, max_iterations + 1):
@@ -110,7 +121,7 @@ def copurchase_rank(
             F.col("score").alias("_old"),
         )
         if step % check_every == 0:
-            new = _materialize(spark, new, "copurchase-scores")
+            new = state.write(new, "copurchase-scores")
             delta = new.agg(F.max(F.abs(F.col("score") - F.col("_old")))).first()[0]
             scores = new.drop("_old")
             if delta is not None and delta < tolerance:

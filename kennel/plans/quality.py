@@ -76,11 +76,22 @@ def natural_key_conflicts(staging: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_rows(typed: DataFrame, text: DataFrame) -> DataFrame:
-    """Groups of rows identical in all 52 landing columns, per landing table."""
+    """Groups of rows identical in all 52 landing columns, per landing table.
+
+    A 128-bit hash of each row is counted first (a narrow, partially
+    aggregated shuffle); only rows whose hash occurs twice or more are then
+    grouped on their full contents, so whole rows cross the network only for
+    candidate copies. The full grouping keeps the result exact under hash
+    collisions.
+    """
 
     def dupes(df: DataFrame, system: str) -> DataFrame:
+        cols = [*FEED_NAMES, *LANDING_NAMES]
+        hashed = df.withColumn("_h1", F.xxhash64(*cols)).withColumn("_h2", F.hash(*cols))
+        candidates = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
         return (
-            df.groupBy(*FEED_NAMES, *LANDING_NAMES)
+            hashed.join(candidates.select("_h1", "_h2"), ["_h1", "_h2"], "left_semi")
+            .groupBy(*cols)
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
             .select(

@@ -25,7 +25,7 @@ from kennel.plans import conform as C
 from kennel.plans import warehouse as W
 from kennel.plans.marts import MART_SECTIONS, build_mart
 from kennel.schemas import MART_TABLES, WAREHOUSE_TABLES, column_count
-from kennel.session import output_root
+from kennel.session import output_root, remove_scratch, scratch_mark
 from kennel.sources.landing import read_feed_files, read_feed_text, read_feed_typed
 from kennel.sources.tables import CONTROL, LANDING, REPORTS, WAREHOUSE, TableStore
 
@@ -123,6 +123,7 @@ class Refresh:
 
         def build():
             staging = self.staging()
+            mark = scratch_mark()
 
             def write(df: DataFrame, name: str) -> DataFrame:
                 return self.store.write(df, WAREHOUSE, name)
@@ -150,6 +151,8 @@ class Refresh:
                 W.fact_sales(staging, t["dim_customers"], t["dim_sellers"], t["dim_products"], t["dim_stores"]),
                 "fact_sales",
             )
+            # Key placements are no longer needed once the tables are written.
+            remove_scratch(self.spark, mark)
             return t
 
         return self._once("warehouse", build)

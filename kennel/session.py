@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -84,6 +85,40 @@ def output_root(spark: SparkSession, source_dir: str) -> str:
     return f"{base}/kennel/{digest}"
 
 
+_CREATED: list[str] = []
+_CREATED_LOCK = threading.Lock()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new folder name under the checkpoint folder for an intermediate table."""
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/kennel-{purpose}-{uuid.uuid4().hex}"
+    """A new folder name under the checkpoint folder for an intermediate table.
+
+    The name is recorded so that the code which made it can remove it once the
+    tables built from it are written (see ``remove_scratch``).
+    """
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/kennel-{purpose}-{uuid.uuid4().hex}"
+    with _CREATED_LOCK:
+        _CREATED.append(path)
+    return path
+
+
+def scratch_mark() -> int:
+    """Position in the record of scratch folders made so far in this process."""
+    with _CREATED_LOCK:
+        return len(_CREATED)
+
+
+def remove_scratch(spark: SparkSession, since: int, keep: tuple[str, ...] = ()) -> None:
+    """Delete the scratch folders this process made after ``since`` (except ``keep``).
+
+    Only folders named by scratch_path in this run are touched, never a path
+    that came from an argument, a setting or the data.
+    """
+    with _CREATED_LOCK:
+        made = [p for p in _CREATED[since:] if p not in keep]
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    for path in made:
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(conf)
+        if fs.exists(jpath):
+            fs.delete(jpath, True)
