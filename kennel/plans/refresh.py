@@ -72,25 +72,39 @@ class Refresh:
 
     # ------------------------------------------------------------ landing
 
-    def feed_typed(self) -> DataFrame:
-        """Validate the typed feed and write the typed landing table."""
+    def validated_typed(self) -> DataFrame:
+        """The typed feed after its required-column check; fails before any write."""
 
         def build():
             typed = read_feed_typed(self.spark, self.source_dir)
             C.validate_typed(typed)
-            return self.store.write(spread_small_input(typed), LANDING, "feed_typed")
+            return typed
 
-        return self._once("feed_typed", build)
+        return self._once("validated_typed", build)
 
-    def feed_text(self) -> DataFrame:
-        """Write the text landing table, values untouched."""
+    def feed_typed(self) -> DataFrame:
+        """Validate the typed feed and write the typed landing table."""
         return self._once(
-            "feed_text",
-            lambda: self.store.write(
-                spread_small_input(read_feed_text(self.spark, self.source_dir)), LANDING, "feed_text"
-            ),
+            "feed_typed",
+            lambda: self.store.write(spread_small_input(self.validated_typed()), LANDING, "feed_typed"),
         )
 
+    def feed_text(self) -> DataFrame:
+        """Write the text landing table, values untouched, once the typed feed is valid."""
+
+        def build():
+            self.validated_typed()
+            text = spread_small_input(read_feed_text(self.spark, self.source_dir))
+            return self.store.write(text, LANDING, "feed_text")
+
+        return self._once("feed_text", build)
+
+    def landing(self) -> tuple[DataFrame, DataFrame]:
+        """Both landing tables; the two writes run concurrently after validation."""
+        self.validated_typed()
+        both = run_concurrently({"typed": self.feed_typed, "text": self.feed_text})
+        return both["typed"], both["text"]
+
     def feed_files(self) -> DataFrame:
         return read_feed_files(self.spark, self.source_dir)
 
@@ -105,8 +119,7 @@ class Refresh:
 
     def staging(self) -> DataFrame:
         def build():
-            typed = self.feed_typed()
-            text = self.feed_text()
+            typed, text = self.landing()
             return self.store.write(C.stage_conformed_feed(typed, text), WAREHOUSE, "staging")
 
         return self._once("staging", build)
@@ -227,8 +240,7 @@ class Refresh:
 
         The typed feed is validated before anything else is written.
         """
-        self.feed_typed()
-        self.feed_text()
+        self.landing()
         run_concurrently({"quarantine": self.text_rejected, "staging": self.staging})
         self.warehouse()
         run_concurrently({"marts": self.marts, "manifest": self.manifest_reconciliation})

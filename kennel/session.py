@@ -74,15 +74,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession, source_dir: str) -> str:
     """Folder holding the landing, warehouse and report tables built from source_dir.
 
-    Taken from the setting spark.kennel.outputRoot when present, else a folder under
-    the session's warehouse directory named after the source folder.
+    Under the setting spark.kennel.outputRoot when present, else under the
+    session's warehouse directory; either way in a subfolder named after the
+    source folder, so refreshes of different sources never share a table.
     """
-    explicit = spark.conf.get("spark.kennel.outputRoot", None)
-    if explicit:
-        return explicit.rstrip("/")
-    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    base = (spark.conf.get("spark.kennel.outputRoot", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/kennel").rstrip("/")
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{base}/kennel/{digest}"
+    return f"{base}/{digest}"
 
 
 _CREATED: list[str] = []
