@@ -52,9 +52,12 @@ def dense_key(
     """
     spark = df.sparkSession
     ordering = _ordering(order_cols)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count the range exchange takes the session's shuffle
+    # partitions, and adaptive execution may merge adjacent small ranges, which
+    # keeps the order; partition ids are read after that, inside the same stage.
+    ranged = df.repartitionByRange(num_partitions, *ordering) if num_partitions else df.repartitionByRange(*ordering)
     placed = (
-        df.repartitionByRange(n, *ordering)
+        ranged
         .sortWithinPartitions(*ordering)
         .withColumn(_PART, F.spark_partition_id())
         # monotonically_increasing_id = (partition << 33) + position in partition.
