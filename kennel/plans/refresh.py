@@ -45,15 +45,6 @@ def run_concurrently(steps: dict[str, Callable[[], object]]) -> dict[str, object
         return {name: f.result() for name, f in futures.items()}
 
 
-def _count_rows(tables: list[tuple[str, DataFrame]], name_col: str = "table_name") -> DataFrame:
-    """Row counts of several tables as one union of global counts (one job)."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias(name_col), "row_count") for n, df in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 class Refresh:
     """One refresh of the warehouse from the landed feeds in source_dir."""
 
@@ -172,8 +163,9 @@ class Refresh:
 
     def build_warehouse(self) -> DataFrame:
         """Counts of the seven written warehouse tables."""
-        t = self.warehouse()
-        return _count_rows([(n, t[n]) for n in WAREHOUSE_TABLES])
+        self.warehouse()
+        rows = [(n, self.store.row_count(WAREHOUSE, n)) for n in WAREHOUSE_TABLES]
+        return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
     # ------------------------------------------------------------ reports
 
@@ -211,29 +203,26 @@ class Refresh:
 
     def load_audit(self) -> DataFrame:
         def build():
-            t = self.warehouse()
-            counts = _count_rows(
-                [
-                    ("feed_typed", self.feed_typed()),
-                    ("feed_text", self.feed_text()),
-                    ("text_rejected", self.text_rejected()),
-                    ("staging", t["staging"]),
-                    ("fact_sales", t["fact_sales"]),
-                ]
-            )
-            return self.store.write(load_audit(counts), CONTROL, "load_audit")
+            self.warehouse()
+            self.text_rejected()
+            counts = {
+                "feed_typed": self.store.row_count(LANDING, "feed_typed"),
+                "feed_text": self.store.row_count(LANDING, "feed_text"),
+                "text_rejected": self.store.row_count(WAREHOUSE, "text_rejected"),
+                "staging": self.store.row_count(WAREHOUSE, "staging"),
+                "fact_sales": self.store.row_count(WAREHOUSE, "fact_sales"),
+            }
+            return self.store.write(load_audit(self.spark, counts), CONTROL, "load_audit")
 
         return self._once("load_audit", build)
 
     def warehouse_catalog(self) -> DataFrame:
-        t = self.warehouse()
-        m = self.marts()
-        tables = [("staging", t["staging"])] + [(n, t[n]) for n in WAREHOUSE_TABLES] + [(n, m[n]) for n in MART_TABLES]
-        counts = _count_rows(tables)
-        sizes = self.spark.createDataFrame(
-            [(n, column_count(n)) for n, _ in tables], "table_name string, column_count int"
-        )
-        return sizes.join(counts, "table_name").select("table_name", "column_count", "row_count")
+        """The warehouse and report tables with their column and row counts."""
+        self.warehouse()
+        self.marts()
+        tables = [(WAREHOUSE, "staging")] + [(WAREHOUSE, n) for n in WAREHOUSE_TABLES] + [(REPORTS, n) for n in MART_TABLES]
+        rows = [(n, column_count(n), self.store.row_count(ns, n)) for ns, n in tables]
+        return self.spark.createDataFrame(rows, "table_name string, column_count int, row_count bigint")
 
     def run(self) -> DataFrame:
         """The whole batch, in order; returns the audit rows.
@@ -247,21 +236,17 @@ class Refresh:
         return self.load_audit()
 
 
-def load_audit(counts: DataFrame) -> DataFrame:
+def load_audit(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     """Expected counts: staging = typed + text - rejected; fact = staging."""
-    c = {r.table_name: r.row_count for r in counts.collect()}
     expected = {
         "feed_typed": None,
         "feed_text": None,
         "text_rejected": None,
-        "staging": c["feed_typed"] + c["feed_text"] - c["text_rejected"],
-        "fact_sales": c["staging"],
+        "staging": counts["feed_typed"] + counts["feed_text"] - counts["text_rejected"],
+        "fact_sales": counts["staging"],
     }
-    rows = [(n, c[n], expected[n], expected[n] is None or expected[n] == c[n]) for n in expected]
-    spark = counts.sparkSession
-    return spark.createDataFrame(
-        rows, "table_name string, row_count bigint, expected_count bigint, consistent boolean"
-    )
+    rows = [(n, counts[n], expected[n], expected[n] is None or expected[n] == counts[n]) for n in expected]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, expected_count bigint, consistent boolean")
 
 
 def manifest_reconciliation(files: DataFrame, typed: DataFrame, text: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ appending a second copy.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 LANDING = "landing"
 WAREHOUSE = "dwh"
@@ -21,15 +23,31 @@ CONTROL = "control"
 class TableStore:
     spark: SparkSession
     root: str
+    # Rows written per (namespace, table), observed by the write job itself.
+    written_rows: dict = field(default_factory=dict, compare=False)
 
     def path(self, namespace: str, table: str) -> str:
         return f"{self.root}/{namespace}/{table}"
 
     def write(self, df: DataFrame, namespace: str, table: str) -> DataFrame:
-        """Replace a table with df and return the stored table read back."""
-        df.write.mode("overwrite").parquet(self.path(namespace, table))
+        """Replace a table with df and return the stored table read back.
+
+        The row count is collected as a metric of the write job, so audits need
+        no second pass over the table.
+        """
+        seen = Observation(f"rows-{namespace}-{table}-{uuid.uuid4().hex[:8]}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
+            self.path(namespace, table)
+        )
+        self.written_rows[(namespace, table)] = int(seen.get["rows"])
         return self.read(namespace, table)
 
+    def row_count(self, namespace: str, table: str) -> int:
+        """Rows of a table: as observed when this store wrote it, else counted."""
+        if (namespace, table) not in self.written_rows:
+            self.written_rows[(namespace, table)] = self.read(namespace, table).count()
+        return self.written_rows[(namespace, table)]
+
     def append(self, df: DataFrame, namespace: str, table: str) -> None:
         df.write.mode("append").parquet(self.path(namespace, table))
 
