@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kennel.operators.partitioning import spread_small_input
 from kennel.plans import analytics as A
 from kennel.plans import approx as AP
 from kennel.plans import graph as G
@@ -42,6 +43,16 @@ def _wh(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return refresh_for(spark, source_dir).warehouse()
 
 
+def _typed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed typed feed as given (no validation), spread over all cores when small."""
+    return spread_small_input(read_feed_typed(spark, source_dir))
+
+
+def _text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed text feed as given, spread over all cores when small."""
+    return spread_small_input(read_feed_text(spark, source_dir))
+
+
 # ---------------------------------------------------------------- landing and staging
 
 
@@ -57,7 +68,7 @@ def ingest_text_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def required_column_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL count per typed feed column, flagged required or optional."""
-    return C.required_column_null_counts(read_feed_typed(spark, source_dir))
+    return C.required_column_null_counts(_typed(spark, source_dir))
 
 
 def conform_text_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +78,7 @@ def conform_text_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def text_conversion_errors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failing text cells per file, column and raw value."""
-    return C.text_conversion_errors(read_feed_text(spark, source_dir))
+    return C.text_conversion_errors(_text(spark, source_dir))
 
 
 def stage_conformed_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -273,12 +284,12 @@ def natural_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of identical landed rows within each landing table."""
-    return Q.exact_duplicate_rows(read_feed_typed(spark, source_dir), read_feed_text(spark, source_dir))
+    return Q.exact_duplicate_rows(_typed(spark, source_dir), _text(spark, source_dir))
 
 
 def resent_file_detection(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files delivered again under another name with exactly the same rows."""
-    return Q.resent_file_detection(read_feed_typed(spark, source_dir), read_feed_text(spark, source_dir))
+    return Q.resent_file_detection(_typed(spark, source_dir), _text(spark, source_dir))
 
 
 def late_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -288,7 +299,7 @@ def late_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing, distinct and longest values of every feed column in both feeds."""
-    return Q.feed_column_profile(read_feed_typed(spark, source_dir), read_feed_text(spark, source_dir))
+    return Q.feed_column_profile(_typed(spark, source_dir), _text(spark, source_dir))
 
 
 def email_case_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
