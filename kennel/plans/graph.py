@@ -108,26 +108,30 @@ def copurchase_rank(
     if n == 0:
         return spark.createDataFrame([], "product_name string, score double")
     scores = state.write(nodes.withColumn("score", F.lit(1.0 / n)), "copurchase-scores")
+    checked = scores
     # One score per node: broadcast it while the node count, just measured, is small.
     small = n <= broadcast_limit
     for step in range(1, max_iterations + 1):
         src_scores = scores.withColumnRenamed("node", "src")
-        spread = edges.join(F.broadcast(src_scores) if small else src_scores, "src").groupBy("dst").agg(
-            F.sum(F.col("score") * F.col("p")).alias("_in")
-        )
-        new = scores.join(spread.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node",
-            (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"),
-            F.col("score").alias("_old"),
+        # Every node has a neighbour, so every node receives rank: no outer join needed.
+        scores = (
+            edges.join(F.broadcast(src_scores) if small else src_scores, "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg((F.lit((1 - damping) / n) + F.lit(damping) * F.sum(F.col("score") * F.col("p"))).alias("score"))
         )
         if step % check_every == 0:
-            new = state.write(new, "copurchase-scores")
-            delta = new.agg(F.max(F.abs(F.col("score") - F.col("_old")))).first()[0]
-            scores = new.drop("_old")
+            # Keep the previous checked scores alive while the new ones are written.
+            state.live["copurchase-checked"] = state.live["copurchase-scores"]
+            scores = state.write(scores, "copurchase-scores")
+            # Largest change over the last check_every steps.
+            delta = (
+                scores.join(checked.withColumnRenamed("score", "_old"), "node")
+                .agg(F.max(F.abs(F.col("score") - F.col("_old"))))
+                .first()[0]
+            )
+            checked = scores
             if delta is not None and delta < tolerance:
                 break
-        else:
-            scores = new.drop("_old")
     return scores.join(products.select(F.col("product_id").alias("node"), "product_name"), "node").select(
         "product_name", "score"
     )
