@@ -11,7 +11,7 @@ half away from zero. Rating means are exact sums of hundredths over counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,13 +144,13 @@ def customer_top10_spend(fact: DataFrame, customers: DataFrame) -> DataFrame:
 def customer_country_share(customers: DataFrame) -> DataFrame:
     """Customers per country and the fraction of all customers (0..1).
 
-    The whole-relation window runs over one row per country, after the
-    aggregation has reduced the customers.
+    The total is a scalar subquery over the dimension, so the division runs
+    in parallel on the per-country rows with no single-partition window.
     """
     per_country = customers.groupBy("customer_country").agg(
         F.count(F.lit(1)).alias("country_customer_count")
     )
-    total = F.sum("country_customer_count").over(Window.partitionBy())
+    total = customers.agg(F.count(F.lit(1))).scalar()
     return per_country.select(
         "customer_country",
         "country_customer_count",
@@ -267,13 +267,14 @@ def supplier_catalog_price(products: DataFrame, suppliers: DataFrame) -> DataFra
 
 
 def supplier_country_mix(fact: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Revenue per supplier country and its percentage of the grand total (a scalar subquery)."""
     per_country = (
         supplier_sales(fact, products)
         .join(suppliers.select("supplier_id", "supplier_country"), "supplier_id")
         .groupBy("supplier_country")
         .agg(money_sum("revenue").alias("revenue"))
     )
-    grand_total = F.sum("revenue").over(Window.partitionBy())
+    grand_total = fact.agg(F.sum("total_price")).scalar()
     return per_country.select(
         "supplier_country",
         "revenue",
