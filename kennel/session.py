@@ -10,8 +10,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Session settings the jobs are written for: UTC calendar logic, adaptive
-# execution (runtime re-planning, partition coalescing, skew-join splitting).
+# execution (runtime re-planning, partition coalescing, skew-join splitting),
+# and streaming state kept in RocksDB (off the JVM heap, spilled to local
+# disk, checkpointed) rather than in executor memory.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
