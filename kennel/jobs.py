@@ -100,30 +100,37 @@ def manifest_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier dimension: one row per supplier name, surviving contact attributes, dense key."""
     return _wh(spark, source_dir)["dim_suppliers"]
 
 
 def dim_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store dimension: one row per store name; same-named stores in different cities merge."""
     return _wh(spark, source_dir)["dim_stores"]
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension keyed by e-mail, with names, age, country and postal code."""
     return _wh(spark, source_dir)["dim_customers"]
 
 
 def dim_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seller dimension keyed by e-mail, each seller attached to one store."""
     return _wh(spark, source_dir)["dim_sellers"]
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension keyed by name, with one category, brand, price and supplier."""
     return _wh(spark, source_dir)["dim_products"]
 
 
 def dim_pets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pet dimension: one row per pet name per owning customer."""
     return _wh(spark, source_dir)["dim_pets"]
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales fact: every staging row with surrogate keys, numbered in sale order."""
     return _wh(spark, source_dir)["fact_sales"]
 
 
@@ -141,88 +148,107 @@ def warehouse_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_top10_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the most units sold, with category and revenue."""
     t = _wh(spark, source_dir)
     return R.product_top10_units(t["fact_sales"], t["dim_products"])
 
 
 def product_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and revenue per product category of the product dimension."""
     t = _wh(spark, source_dir)
     return R.product_category_revenue(t["fact_sales"], t["dim_products"])
 
 
 def product_rating_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean rating and summed reviews per product name over its sale rows."""
     return R.product_rating_reviews(_wh(spark, source_dir)["staging"])
 
 
 def customer_avg_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, sale lines and exact average check per customer."""
     t = _wh(spark, source_dir)
     return R.customer_avg_check(t["fact_sales"], t["dim_customers"])
 
 
 def customer_top10_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customers with the highest revenue."""
     t = _wh(spark, source_dir)
     return R.customer_top10_spend(t["fact_sales"], t["dim_customers"])
 
 
 def customer_country_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per country and their fraction of all customers."""
     return R.customer_country_share(_wh(spark, source_dir)["dim_customers"])
 
 
 def time_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, sale lines and average sale value per calendar month."""
     return R.time_monthly_trend(_wh(spark, source_dir)["fact_sales"])
 
 
 def time_yearly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, sale lines and average sale value per calendar year."""
     return R.time_yearly_trend(_wh(spark, source_dir)["fact_sales"])
 
 
 def time_first_last_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of the first against the last calendar year with sales."""
     return R.time_first_last_year(_wh(spark, source_dir)["fact_sales"])
 
 
 def store_avg_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, sale lines and exact average check per store."""
     t = _wh(spark, source_dir)
     return R.store_avg_check(t["fact_sales"], t["dim_stores"])
 
 
 def store_top5_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five stores with the highest revenue."""
     t = _wh(spark, source_dir)
     return R.store_top5_revenue(t["fact_sales"], t["dim_stores"])
 
 
 def store_geo_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, sale lines and average check per store city and country."""
     t = _wh(spark, source_dir)
     return R.store_geo_sales(t["fact_sales"], t["dim_stores"])
 
 
 def supplier_top5_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five suppliers with the highest revenue, by each product's surviving supplier."""
     t = _wh(spark, source_dir)
     return R.supplier_top5_revenue(t["fact_sales"], t["dim_products"], t["dim_suppliers"])
 
 
 def supplier_catalog_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average catalogue price of each supplier's products."""
     t = _wh(spark, source_dir)
     return R.supplier_catalog_price(t["dim_products"], t["dim_suppliers"])
 
 
 def supplier_country_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per supplier country and its percentage of all revenue."""
     t = _wh(spark, source_dir)
     return R.supplier_country_mix(t["fact_sales"], t["dim_products"], t["dim_suppliers"])
 
 
 def quality_rating_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product whose mean rating equals the highest or lowest mean."""
     return R.quality_rating_extremes(_wh(spark, source_dir)["staging"])
 
 
 def quality_rating_volume_corr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation across products of mean rating and units sold; one row."""
     return R.quality_rating_volume_corr(_wh(spark, source_dir)["staging"])
 
 
 def quality_top10_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the most reviews summed over sale rows."""
     return R.quality_top10_reviews(_wh(spark, source_dir)["staging"])
 
 
 def quality_quadrants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's rating-versus-volume quadrant against the means over products."""
     return R.quality_quadrants(_wh(spark, source_dir)["staging"])
 
 
@@ -234,26 +260,32 @@ def _mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def rpt_sales_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product mart: top products, revenue by category, ratings and reviews."""
     return _mart(spark, source_dir, "rpt_sales_by_product")
 
 
 def rpt_sales_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer mart: top customers, spread by country, average checks."""
     return _mart(spark, source_dir, "rpt_sales_by_customer")
 
 
 def rpt_sales_by_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time mart: monthly and yearly trends, first-versus-last year."""
     return _mart(spark, source_dir, "rpt_sales_by_time")
 
 
 def rpt_sales_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store mart: top stores, sales by city and country, average checks."""
     return _mart(spark, source_dir, "rpt_sales_by_store")
 
 
 def rpt_sales_by_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier mart: top suppliers, catalogue prices, revenue by supplier country."""
     return _mart(spark, source_dir, "rpt_sales_by_supplier")
 
 
 def rpt_product_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality mart: rating extremes, correlation, review leaders, quadrants."""
     return _mart(spark, source_dir, "rpt_product_quality")
 
 
@@ -332,67 +364,81 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer."""
     t = _wh(spark, source_dir)
     return A.customer_rfm(t["fact_sales"], t["dim_customers"])
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly cohorts of first-time buyers and their activity in later months."""
     return A.customer_cohort_retention(_wh(spark, source_dir)["fact_sales"])
 
 
 def store_monthly_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores ranked by revenue within each calendar month."""
     t = _wh(spark, source_dir)
     return A.store_monthly_revenue_rank(t["fact_sales"], t["dim_stores"])
 
 
 def store_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly store revenue against the store's previous calendar year."""
     t = _wh(spark, source_dir)
     return A.store_yoy_growth(t["fact_sales"], t["dim_stores"])
 
 
 def category_country_year_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by category, customer country and year with subtotals and a grand total."""
     t = _wh(spark, source_dir)
     return A.category_country_year_rollup(t["fact_sales"], t["dim_products"], t["dim_customers"])
 
 
 def pet_type_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per pet type and product category, and the pet type's share."""
     return A.pet_type_category_mix(refresh_for(spark, source_dir).staging())
 
 
 def seller_top3_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three sellers with the highest revenue in each store."""
     t = _wh(spark, source_dir)
     return A.seller_top3_per_store(t["fact_sales"], t["dim_sellers"], t["dim_stores"])
 
 
 def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct price of each product with its first and last sale date."""
     return A.product_price_history(refresh_for(spark, source_dir).staging())
 
 
 def customer_repeat_rate_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of buying customers per country who bought on two or more days."""
     t = _wh(spark, source_dir)
     return A.customer_repeat_rate_by_country(t["fact_sales"], t["dim_customers"])
 
 
 def rolling_28_day_store_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily and trailing 28-day revenue per store."""
     t = _wh(spark, source_dir)
     return A.rolling_28_day_store_revenue(t["fact_sales"], t["dim_stores"])
 
 
 def basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs bought together by one customer on one day, in at least three baskets."""
     t = _wh(spark, source_dir)
     return A.basket_pairs(t["fact_sales"], t["dim_products"])
 
 
 def supplier_category_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier revenue by product category and each category's share."""
     t = _wh(spark, source_dir)
     return A.supplier_category_share(t["fact_sales"], t["dim_products"], t["dim_suppliers"])
 
 
 def product_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Return lines, returned units and return rate per product."""
     return A.product_return_rate(refresh_for(spark, source_dir).staging())
 
 
 def monthly_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of each sale month as known after each load month."""
     return A.monthly_revenue_restatement(refresh_for(spark, source_dir).staging())
 
 
@@ -469,22 +515,27 @@ def stream_dedup_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers per store (HyperLogLog++ sketch)."""
     return AP.approx_distinct_customers_by_store(refresh_for(spark, source_dir).staging())
 
 
 def approx_sale_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile sale amount per store."""
     return AP.approx_sale_value_quantiles(refresh_for(spark, source_dir).staging())
 
 
 def approx_heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with at least 1% of all units sold."""
     return AP.approx_heavy_hitter_products(refresh_for(spark, source_dir).staging())
 
 
 def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """E-mails of one person, linked by folded e-mail or name and postal code, transitively."""
     return G.customer_identity_resolution(refresh_for(spark, source_dir).staging())
 
 
 def product_copurchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Random-walk centrality of products in the weighted co-purchase graph."""
     t = _wh(spark, source_dir)
     return G.copurchase_rank(A.product_pairs(t["fact_sales"]), t["dim_products"])
 
@@ -497,10 +548,12 @@ def rating_regression_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """k-means behavioural segments of buying customers."""
     t = _wh(spark, source_dir)
     return ML.customer_segments(t["fact_sales"], t["dim_customers"], t["dim_products"])
 
 
 def weekly_category_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next four weeks' revenue per category from a least-squares weekly trend."""
     t = _wh(spark, source_dir)
     return ML.weekly_category_forecast(t["fact_sales"], t["dim_products"])

@@ -40,6 +40,7 @@ def _with_check(df: DataFrame, revenue: str, count: str, out: str) -> DataFrame:
 
 
 def product_top10_units(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Ten products with the largest summed quantity (returns subtract), ties by name; rank 1..10."""
     per_product = sales_by(fact, "product_id").join(
         products.select("product_id", "product_name", "product_category"), "product_id"
     )
@@ -48,6 +49,7 @@ def product_top10_units(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def product_category_revenue(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Units and revenue per category of the product dimension (not the category on the sale row)."""
     return (
         sales_by(fact, "product_id")
         .join(products.select("product_id", "product_category"), "product_id")
@@ -98,6 +100,7 @@ def product_stats(staging: DataFrame) -> DataFrame:
 
 
 def product_rating_reviews(staging: DataFrame) -> DataFrame:
+    """Per product name: surviving category, exact mean rating, reviews summed over sale rows."""
     return product_stats(staging).select(
         "product_name",
         "product_category",
@@ -110,6 +113,7 @@ def product_rating_reviews(staging: DataFrame) -> DataFrame:
 
 
 def customer_avg_check(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per buying customer: names, country, revenue, sale lines and the exact average check."""
     per_customer = sales_by(fact, "customer_id").join(
         customers.select(
             "customer_id", "customer_email", "customer_first_name", "customer_last_name", "customer_country"
@@ -128,6 +132,7 @@ def customer_avg_check(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def customer_top10_spend(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Ten customers with the largest revenue, ties by e-mail; rank 1..10."""
     ranked = top_n(customer_avg_check(fact, customers), "total_revenue", "customer_email", 10)
     return ranked.select(
         "rank_in_section",
@@ -162,6 +167,7 @@ def customer_country_share(customers: DataFrame) -> DataFrame:
 
 
 def time_monthly_trend(fact: DataFrame) -> DataFrame:
+    """Revenue, sale lines and exact average sale value per calendar month with sales."""
     monthly = fact.groupBy(
         F.year("sale_date").alias("cal_year"), F.month("sale_date").alias("cal_month")
     ).agg(money_sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("order_count"))
@@ -169,6 +175,7 @@ def time_monthly_trend(fact: DataFrame) -> DataFrame:
 
 
 def time_yearly_trend(fact: DataFrame) -> DataFrame:
+    """Revenue, sale lines and exact average sale value per calendar year with sales."""
     yearly = fact.groupBy(F.year("sale_date").alias("cal_year")).agg(
         money_sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("order_count")
     )
@@ -200,6 +207,7 @@ def time_first_last_year(fact: DataFrame) -> DataFrame:
 
 
 def store_avg_check(fact: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per store (the sale's store): city, country, revenue, sale lines, exact average check."""
     per_store = sales_by(fact, "store_id").join(
         stores.select("store_id", "store_name", "store_city", "store_country"), "store_id"
     )
@@ -209,6 +217,7 @@ def store_avg_check(fact: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def store_top5_revenue(fact: DataFrame, stores: DataFrame) -> DataFrame:
+    """Five stores with the largest revenue, ties by store name; rank 1..5."""
     ranked = top_n(store_avg_check(fact, stores), "revenue", "store_name", 5)
     return ranked.select(
         "rank_in_section", "store_name", "store_city", "store_country", "revenue", "order_count", "avg_check"
@@ -216,6 +225,7 @@ def store_top5_revenue(fact: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def store_geo_sales(fact: DataFrame, stores: DataFrame) -> DataFrame:
+    """Revenue, sale lines and average check per surviving (city, country) of the store dimension."""
     geo = (
         sales_by(fact, "store_id")
         .join(stores.select("store_id", "store_city", "store_country"), "store_id")
@@ -243,6 +253,7 @@ def supplier_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def supplier_top5_revenue(fact: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Five suppliers by revenue through each product's surviving supplier; mean price over sale lines."""
     per_supplier = supplier_sales(fact, products).join(
         suppliers.select("supplier_id", "supplier_name", "supplier_country"), "supplier_id"
     )
@@ -254,6 +265,7 @@ def supplier_top5_revenue(fact: DataFrame, products: DataFrame, suppliers: DataF
 
 
 def supplier_catalog_price(products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Mean catalogue price per supplier, each product counted once."""
     per_supplier = products.groupBy("supplier_id").agg(
         F.sum("product_price").alias("price_sum"), F.count(F.lit(1)).alias("product_count")
     )
@@ -314,6 +326,7 @@ def quality_rating_volume_corr(staging: DataFrame) -> DataFrame:
 
 
 def quality_top10_reviews(staging: DataFrame) -> DataFrame:
+    """Ten products with the most reviews summed over sale rows, ties by name; rank 1..10."""
     ranked = top_n(product_stats(staging), "total_reviews", "product_name", 10)
     return ranked.select("rank_in_section", "product_name", "product_category", "total_reviews")
 

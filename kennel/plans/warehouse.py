@@ -97,24 +97,29 @@ def _keyed(staging: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 
 def dim_suppliers(staging: DataFrame) -> DataFrame:
+    """One row per supplier name with its surviving contact attributes, keyed in name order."""
     return _project(_keyed(staging, SUPPLIERS), "dim_suppliers")
 
 
 def dim_stores(staging: DataFrame) -> DataFrame:
+    """One row per store name (same-named stores merge), keyed in name order."""
     return _project(_keyed(staging, STORES), "dim_stores")
 
 
 def dim_customers(staging: DataFrame) -> DataFrame:
+    """One row per customer e-mail with names, age, country and postal code."""
     # Staging ages are whole decimals; the cast to int is exact.
     return _project(_keyed(staging, CUSTOMERS), "dim_customers")
 
 
 def dim_sellers(staging: DataFrame, stores: DataFrame) -> DataFrame:
+    """One row per seller e-mail; names and store come together from the surviving row."""
     keyed = _keyed(staging, SELLERS)
     return _project(keyed.join(stores.select("store_name", "store_id"), "store_name"), "dim_sellers")
 
 
 def dim_products(staging: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """One row per product name with one category, brand, price and supplier."""
     keyed = _keyed(staging, PRODUCTS).withColumn("product_price", F.round("product_price", 2))
     return _project(
         keyed.join(suppliers.select("supplier_name", "supplier_id"), "supplier_name"), "dim_products"
