@@ -120,9 +120,9 @@ class Refresh:
     def warehouse(self) -> dict[str, DataFrame]:
         """Write the six dimensions and the fact; staging is written first.
 
-        Tables that do not depend on each other are written by concurrent
-        Spark jobs: suppliers, stores and customers; then sellers, products
-        and pets, which look up those keys; then the fact.
+        Independent work runs as concurrent Spark jobs: all six dimensions are
+        numbered at once; sellers, products and pets then look up their
+        parents' keys; then the fact.
         """
 
         def build():
@@ -133,21 +133,27 @@ class Refresh:
                 return self.store.write(df, WAREHOUSE, name)
 
             t: dict[str, DataFrame] = {"staging": staging}
-            t.update(
-                run_concurrently(
-                    {
-                        "dim_suppliers": lambda: write(W.dim_suppliers(staging), "dim_suppliers"),
-                        "dim_stores": lambda: write(W.dim_stores(staging), "dim_stores"),
-                        "dim_customers": lambda: write(W.dim_customers(staging), "dim_customers"),
-                    }
-                )
+            # Six numbering jobs at once: children are numbered by their parents'
+            # natural keys, so they need not wait for the parents' tables.
+            stage_one = run_concurrently(
+                {
+                    "dim_suppliers": lambda: write(W.dim_suppliers(staging), "dim_suppliers"),
+                    "dim_stores": lambda: write(W.dim_stores(staging), "dim_stores"),
+                    "dim_customers": lambda: write(W.dim_customers(staging), "dim_customers"),
+                    "sellers": lambda: W.sellers_keyed(staging),
+                    "products": lambda: W.products_keyed(staging),
+                    "pets": lambda: W.pets_keyed(staging),
+                }
             )
+            t.update({k: v for k, v in stage_one.items() if k.startswith("dim_")})
             t.update(
                 run_concurrently(
                     {
-                        "dim_sellers": lambda: write(W.dim_sellers(staging, t["dim_stores"]), "dim_sellers"),
-                        "dim_products": lambda: write(W.dim_products(staging, t["dim_suppliers"]), "dim_products"),
-                        "dim_pets": lambda: write(W.dim_pets(staging, t["dim_customers"]), "dim_pets"),
+                        "dim_sellers": lambda: write(W.attach_store(stage_one["sellers"], t["dim_stores"]), "dim_sellers"),
+                        "dim_products": lambda: write(
+                            W.attach_supplier(stage_one["products"], t["dim_suppliers"]), "dim_products"
+                        ),
+                        "dim_pets": lambda: write(W.attach_owner(stage_one["pets"], t["dim_customers"]), "dim_pets"),
                     }
                 )
             )

@@ -9,7 +9,8 @@ Plan notes:
 * Parent lookups (a seller's store, a product's supplier, a pet's owner) are
   joined after aggregation, on one row per member, instead of on every
   staging row. A parent's surrogate key rises with its natural key, so the
-  survivor chosen by natural key equals the one chosen by surrogate key.
+  survivor chosen by natural key equals the one chosen by surrogate key, and
+  children can be numbered before (or while) their parents are.
 * The fact resolves four natural keys with plain equi-joins. Catalyst and
   adaptive execution broadcast a dimension only when its measured size is
   under the broadcast threshold, and otherwise shuffle-join it, with skewed
@@ -112,22 +113,40 @@ def dim_customers(staging: DataFrame) -> DataFrame:
     return _project(_keyed(staging, CUSTOMERS), "dim_customers")
 
 
+def sellers_keyed(staging: DataFrame) -> DataFrame:
+    """Seller survivors numbered by e-mail, still carrying the store's natural key."""
+    return _keyed(staging, SELLERS)
+
+
+def attach_store(keyed: DataFrame, stores: DataFrame) -> DataFrame:
+    return _project(keyed.join(stores.select("store_name", "store_id"), "store_name"), "dim_sellers")
+
+
 def dim_sellers(staging: DataFrame, stores: DataFrame) -> DataFrame:
     """One row per seller e-mail; names and store come together from the surviving row."""
-    keyed = _keyed(staging, SELLERS)
-    return _project(keyed.join(stores.select("store_name", "store_id"), "store_name"), "dim_sellers")
+    return attach_store(sellers_keyed(staging), stores)
+
+
+def products_keyed(staging: DataFrame) -> DataFrame:
+    """Product survivors numbered by name, still carrying the supplier's natural key."""
+    return _keyed(staging, PRODUCTS).withColumn("product_price", F.round("product_price", 2))
+
+
+def attach_supplier(keyed: DataFrame, suppliers: DataFrame) -> DataFrame:
+    return _project(keyed.join(suppliers.select("supplier_name", "supplier_id"), "supplier_name"), "dim_products")
 
 
 def dim_products(staging: DataFrame, suppliers: DataFrame) -> DataFrame:
     """One row per product name with one category, brand, price and supplier."""
-    keyed = _keyed(staging, PRODUCTS).withColumn("product_price", F.round("product_price", 2))
-    return _project(
-        keyed.join(suppliers.select("supplier_name", "supplier_id"), "supplier_name"), "dim_products"
-    )
+    return attach_supplier(products_keyed(staging), suppliers)
 
 
-def dim_pets(staging: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per (owner, pet name); type and breed from the row smallest by (id, type, breed)."""
+def pets_keyed(staging: DataFrame) -> DataFrame:
+    """One row per (owner e-mail, pet name), numbered in that order.
+
+    Customer keys rise with the e-mail, so (e-mail, pet name) order is the
+    (customer_id, pet_name) order the dimension requires.
+    """
     pets = (
         staging.select(
             "id",
@@ -139,9 +158,17 @@ def dim_pets(staging: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy("customer_email", "pet_name")
         .agg(*survivor_aggregates(["pet_type", "pet_breed"]))
         .select("customer_email", "pet_name", *survivor_columns(["pet_type", "pet_breed"]))
-        .join(customers.select("customer_email", "customer_id"), "customer_email")
     )
-    return _project(dense_key(pets, ["customer_id", "pet_name"], "pet_id"), "dim_pets")
+    return dense_key(pets, ["customer_email", "pet_name"], "pet_id")
+
+
+def attach_owner(keyed: DataFrame, customers: DataFrame) -> DataFrame:
+    return _project(keyed.join(customers.select("customer_email", "customer_id"), "customer_email"), "dim_pets")
+
+
+def dim_pets(staging: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per (owner, pet name); type and breed from the row smallest by (id, type, breed)."""
+    return attach_owner(pets_keyed(staging), customers)
 
 
 FACT_ORDER = ["sale_date", "customer_id", "product_id", "store_id", "total_price", "seller_id", "quantity"]
