@@ -16,7 +16,7 @@ MART_SECTIONS: dict[str, list[tuple[str, Callable[[Tables], DataFrame]]]] = {
     "rpt_sales_by_product": [
         ("top10_by_units", lambda t: R.product_top10_units(t["fact_sales"], t["dim_products"])),
         ("revenue_by_category", lambda t: R.product_category_revenue(t["fact_sales"], t["dim_products"])),
-        ("product_avg_rating_and_reviews", lambda t: R.product_rating_reviews(t["staging"])),
+        ("product_avg_rating_and_reviews", lambda t: R.product_rating_reviews(t["staging"], t.get("product_stats"))),
     ],
     "rpt_sales_by_customer": [
         ("top10_by_spend", lambda t: R.customer_top10_spend(t["fact_sales"], t["dim_customers"])),
@@ -45,15 +45,19 @@ MART_SECTIONS: dict[str, list[tuple[str, Callable[[Tables], DataFrame]]]] = {
         ),
     ],
     "rpt_product_quality": [
-        ("extreme_avg_rating", lambda t: R.quality_rating_extremes(t["staging"])),
-        ("rating_vs_volume_correlation", lambda t: R.quality_rating_volume_corr(t["staging"])),
-        ("top_by_review_count", lambda t: R.quality_top10_reviews(t["staging"])),
-        ("rating_popularity_quadrants", lambda t: R.quality_quadrants(t["staging"])),
+        ("extreme_avg_rating", lambda t: R.quality_rating_extremes(t["staging"], t.get("product_stats"))),
+        ("rating_vs_volume_correlation", lambda t: R.quality_rating_volume_corr(t["staging"], t.get("product_stats"))),
+        ("top_by_review_count", lambda t: R.quality_top10_reviews(t["staging"], t.get("product_stats"))),
+        ("rating_popularity_quadrants", lambda t: R.quality_quadrants(t["staging"], t.get("product_stats"))),
     ],
 }
 
 
 def build_mart(mart: str, tables: Tables) -> DataFrame:
-    """One mart as the union of its sections over staging, dimensions and fact."""
+    """One mart as the union of its sections over staging, dimensions and fact.
+
+    ``tables`` may carry a precomputed ``product_stats`` aggregate, which the
+    staging-based product sections then share instead of recomputing.
+    """
     sections = [(name, build(tables)) for name, build in MART_SECTIONS[mart]]
     return union_sections(sections, MART_SCHEMAS[mart])

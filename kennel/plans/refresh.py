@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from kennel.operators.partitioning import spread_small_input
 from kennel.plans import conform as C
+from kennel.plans import reports as R
 from kennel.plans import warehouse as W
 from kennel.plans.marts import MART_SECTIONS, build_mart
 from kennel.schemas import MART_TABLES, WAREHOUSE_TABLES, column_count
@@ -177,7 +178,11 @@ class Refresh:
 
     def marts(self) -> dict[str, DataFrame]:
         def build():
-            tables = self.warehouse()
+            tables = dict(self.warehouse())
+            # One per-product aggregate of staging, shared by five sections.
+            tables["product_stats"] = self.store.write(
+                R.product_stats(tables["staging"]), WAREHOUSE, "product_rating_stats"
+            )
             return run_concurrently(
                 {m: (lambda m=m: self.store.write(build_mart(m, tables), REPORTS, m)) for m in MART_TABLES}
             )

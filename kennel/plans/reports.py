@@ -99,9 +99,14 @@ def product_stats(staging: DataFrame) -> DataFrame:
     )
 
 
-def product_rating_reviews(staging: DataFrame) -> DataFrame:
+def _stats(staging: DataFrame, stats: DataFrame | None) -> DataFrame:
+    """The per-product aggregate, computed here unless the caller already has it."""
+    return stats if stats is not None else product_stats(staging)
+
+
+def product_rating_reviews(staging: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Per product name: surviving category, exact mean rating, reviews summed over sale rows."""
-    return product_stats(staging).select(
+    return _stats(staging, stats).select(
         "product_name",
         "product_category",
         F.col("avg_rating").alias("avg_product_rating"),
@@ -299,14 +304,14 @@ def supplier_country_mix(fact: DataFrame, products: DataFrame, suppliers: DataFr
 # ---------------------------------------------------------------- quality
 
 
-def quality_rating_extremes(staging: DataFrame) -> DataFrame:
+def quality_rating_extremes(staging: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Every product whose exact mean rating equals the highest or the lowest.
 
     The extremes come from scalar subqueries over the per-product aggregate, so
     no cross join is planned; equal means are equal doubles because every mean
     is computed by the same exact formula.
     """
-    stats = product_stats(staging)
+    stats = _stats(staging, stats)
     hi = stats.agg(F.max("avg_rating")).scalar()
     lo = stats.agg(F.min("avg_rating")).scalar()
     kind = F.when(F.col("avg_rating") == hi, F.lit("highest_avg_rating")).when(
@@ -318,16 +323,16 @@ def quality_rating_extremes(staging: DataFrame) -> DataFrame:
     )
 
 
-def quality_rating_volume_corr(staging: DataFrame) -> DataFrame:
+def quality_rating_volume_corr(staging: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Exactly one row: correlation across products of mean rating and units."""
-    return product_stats(staging).agg(
+    return _stats(staging, stats).agg(
         guarded_corr(F.col("avg_rating"), F.col("total_units_sold")).alias("corr_rating_vs_units")
     )
 
 
-def quality_top10_reviews(staging: DataFrame) -> DataFrame:
+def quality_top10_reviews(staging: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Ten products with the most reviews summed over sale rows, ties by name; rank 1..10."""
-    ranked = top_n(product_stats(staging), "total_reviews", "product_name", 10)
+    ranked = top_n(_stats(staging, stats), "total_reviews", "product_name", 10)
     return ranked.select("rank_in_section", "product_name", "product_category", "total_reviews")
 
 
@@ -344,14 +349,14 @@ def _scaled_rating() -> F.Column:
     return ((num - F.pmod(num, den)) / den).cast(T.DecimalType(38, 0))
 
 
-def quality_quadrants(staging: DataFrame) -> DataFrame:
+def quality_quadrants(staging: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Rating-versus-volume quadrant of every product against the means over products.
 
     "x >= mean" is tested as "x * n >= sum(x)" on whole numbers, which is exact;
     comparing with a floating-point mean would misplace products whose values
     all equal the mean.
     """
-    stats = product_stats(staging).withColumn("_rating_scaled", _scaled_rating())
+    stats = _stats(staging, stats).withColumn("_rating_scaled", _scaled_rating())
     totals = stats.agg(
         F.sum("_rating_scaled").alias("_rating_sum"),
         F.sum("total_units_sold").alias("_units_sum"),
