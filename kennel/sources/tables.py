@@ -27,6 +27,7 @@ class TableStore:
     written_rows: dict = field(default_factory=dict, compare=False)
 
     def path(self, namespace: str, table: str) -> str:
+        """Folder of a table."""
         return f"{self.root}/{namespace}/{table}"
 
     def write(self, df: DataFrame, namespace: str, table: str) -> DataFrame:
@@ -49,11 +50,17 @@ class TableStore:
         return self.written_rows[(namespace, table)]
 
     def append(self, df: DataFrame, namespace: str, table: str) -> None:
+        """Add rows to a table (used where a load appends instead of replacing)."""
         df.write.mode("append").parquet(self.path(namespace, table))
 
     def read(self, namespace: str, table: str) -> DataFrame:
+        """A stored table; column pruning and filters reach its Parquet scan."""
         return self.spark.read.parquet(self.path(namespace, table))
 
+    def preview(self, namespace: str, table: str, rows: int = 5) -> DataFrame:
+        """The first few rows of a stored table, for browsing results."""
+        return self.read(namespace, table).limit(rows)
+
     def exists(self, namespace: str, table: str) -> bool:
         jvm = self.spark._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(self.path(namespace, table))

@@ -48,3 +48,13 @@ def test_second_run_leaves_the_same_tables(spark):
         ["rpt_product_quality", "rpt_sales_by_customer", "rpt_sales_by_product", "rpt_sales_by_store",
          "rpt_sales_by_supplier", "rpt_sales_by_time"]
     )
+
+
+def test_store_lists_and_previews_tables(spark):
+    root = tempfile.mkdtemp(prefix="kennel-store-")
+    store = TableStore(spark, root)
+    store.write(spark.range(12).withColumnRenamed("id", "n"), "reports", "numbers")
+    assert store.list_tables("reports") == ["numbers"]
+    assert store.row_count("reports", "numbers") == 12
+    assert store.preview("reports", "numbers", 5).count() == 5
+    assert store.exists("reports", "numbers") and not store.exists("reports", "missing")
