@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kennel.operators.partitioning import spread_small_input
 from kennel.plans import analytics as A
 from kennel.plans import approx as AP
 from kennel.plans import graph as G
@@ -19,7 +18,7 @@ from kennel.plans import conform as C
 from kennel.plans import incremental as I
 from kennel.plans import quality as Q
 from kennel.plans import reports as R
-from kennel.plans.refresh import Refresh
+from kennel.plans.refresh import Refresh, landed_state, register_views
 from kennel.sources.landing import read_feed_text, read_feed_typed
 from kennel.streaming import feeds as ST
 from kennel.streaming.feeds import StreamPaths
@@ -32,25 +31,35 @@ def _refresh_key(spark: SparkSession, source_dir: str) -> tuple[str, str, str]:
 
 
 def refresh_for(spark: SparkSession, source_dir: str) -> Refresh:
-    """The session's refresh of source_dir, created on first use."""
+    """The refresh of source_dir's current files that this session reads from.
+
+    Finished tables that an earlier session published are reused; a new refresh
+    starts when landed files have been added or replaced.
+    """
     key = _refresh_key(spark, source_dir)
-    if key not in _REFRESHES:
-        _REFRESHES[key] = Refresh(spark, source_dir)
+    if key not in _REFRESHES or _REFRESHES[key].sources != landed_state(spark, source_dir):
+        _REFRESHES[key] = Refresh(spark, source_dir, reuse=True)
     return _REFRESHES[key]
 
 
+def new_refresh(spark: SparkSession, source_dir: str) -> Refresh:
+    """A refresh that builds every table anew, used by the session's later jobs too."""
+    refresh = _REFRESHES[_refresh_key(spark, source_dir)] = Refresh(spark, source_dir)
+    return refresh
+
+
 def _wh(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return refresh_for(spark, source_dir).warehouse()
 
 
 def _typed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The landed typed feed as given (no validation), spread over all cores when small."""
-    return spread_small_input(read_feed_typed(spark, source_dir))
+    """The landed typed feed as given (no validation)."""
+    return read_feed_typed(spark, source_dir)
 
 
 def _text(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The landed text feed as given, spread over all cores when small."""
-    return spread_small_input(read_feed_text(spark, source_dir))
+    """The landed text feed as given."""
+    return read_feed_text(spark, source_dir)
 
 
 # ---------------------------------------------------------------- landing and staging
@@ -136,7 +145,7 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full refresh of the six dimensions and the fact; returns their row counts."""
-    return refresh_for(spark, source_dir).build_warehouse()
+    return new_refresh(spark, source_dir).build_warehouse()
 
 
 def warehouse_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -300,10 +309,12 @@ def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     The new refresh replaces the session's earlier one, so later report jobs
     read the tables this run wrote.
     """
-    refresh = Refresh(spark, source_dir)
-    audit = refresh.run()
-    _REFRESHES[_refresh_key(spark, source_dir)] = refresh
-    return audit
+    return new_refresh(spark, source_dir).run()
+
+
+def warehouse_views(spark: SparkSession, source_dir: str) -> list[str]:
+    """Register the warehouse and report tables as views; returns the names spark.sql can use."""
+    return register_views(refresh_for(spark, source_dir))
 
 
 # ---------------------------------------------------------------- data quality
@@ -453,7 +464,7 @@ def incremental_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     refresh = refresh_for(spark, source_dir)
     typed, text = refresh.feed_typed(), refresh.feed_text()
-    loader = I.IncrementalLoader(spark, f"{refresh.store.root}/incremental")
+    loader = I.IncrementalLoader(spark, f"{refresh.root}/incremental")
     for cutoff in I.load_cutoffs(typed, text, 3):
         loader.run(typed, text, loaded_before=cutoff)
     loader.run(typed, text)

@@ -9,12 +9,15 @@ per-iteration change counts.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kennel.functions.text import fold_email
-from kennel.session import remove_scratch, scratch_mark, scratch_path
+from kennel.operators.components import connected_components
+from kennel.session import remove_scratch, scratch_path
 
 
 class _Iterations:
@@ -22,15 +25,15 @@ class _Iterations:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.mark = scratch_mark()
         self.live: dict[str, str] = {}
 
     def write(self, df: DataFrame, role: str) -> DataFrame:
         """Materialize df as the current value of `role`, dropping the previous one."""
         path = scratch_path(self.spark, role)
         df.write.parquet(path)
+        if role in self.live:
+            remove_scratch(self.spark, self.live[role])
         self.live[role] = path
-        remove_scratch(self.spark, self.mark, keep=tuple(self.live.values()))
         return self.spark.read.parquet(path)
 
 
@@ -44,31 +47,18 @@ def identity_links(staging: DataFrame) -> DataFrame:
     return by_email.unionByName(by_person).distinct()
 
 
-def customer_identity_resolution(staging: DataFrame, max_iterations: int = 100) -> DataFrame:
+def customer_identity_resolution(staging: DataFrame) -> DataFrame:
     """Connected components of e-mails linked by folded e-mail or by (first, last, postal code).
 
-    Minimum-label propagation over the e-mail/token bipartite graph: each
-    token takes the smallest label of its e-mails, each e-mail the smallest
-    label of its tokens, until no label changes. Labels start as the e-mail
-    itself, so a component ends labelled by its smallest e-mail.
+    Every e-mail is linked to the smallest e-mail of each of its tokens, so a
+    token shared by many e-mails adds one link per e-mail, not one per pair.
     """
-    state = _Iterations(staging.sparkSession)
-    links = state.write(identity_links(staging), "identity-links")
-    labels = links.select("customer_email").distinct().withColumn("label", F.col("customer_email"))
-    labels = state.write(labels, "identity-labels")
-    for _ in range(max_iterations):
-        token_min = links.join(labels, "customer_email").groupBy("token").agg(F.min("label").alias("tlabel"))
-        proposed = links.join(token_min, "token").groupBy("customer_email").agg(F.min("tlabel").alias("proposed"))
-        updated = labels.join(proposed, "customer_email", "left").select(
-            "customer_email",
-            F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            (F.col("proposed") < F.col("label")).alias("_changed"),
-        )
-        updated = state.write(updated, "identity-labels")
-        changed = updated.where(F.col("_changed")).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
+    tokens = identity_links(staging)
+    first = tokens.groupBy("token").agg(F.min("customer_email").alias("first_email"))
+    groups = connected_components(tokens.join(first, "token"), "customer_email", "first_email")
+    labels = tokens.select("customer_email").distinct().join(
+        groups.withColumnRenamed("node", "customer_email"), "customer_email", "left"
+    ).select("customer_email", F.coalesce("component", "customer_email").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("identity_size"))
     return labels.join(sizes, "label").select(
         "customer_email", F.col("label").alias("identity_email"), F.col("identity_size").cast(T.LongType())
@@ -79,19 +69,16 @@ def copurchase_rank(
     pairs: DataFrame,
     products: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-11,
-    max_iterations: int = 400,
+    tolerance: float = 1e-9,
     check_every: int = 5,
-    broadcast_limit: int = 2_000_000,
 ) -> DataFrame:
     """Random-walk (PageRank) scores on the weighted co-purchase graph.
 
     pairs: (a, b, baskets) with a < b. The graph is undirected: w(a,b) =
     w(b,a). Every node has at least one neighbour, so no rank leaks away.
     Iterates score(b) = (1-d)/N + d * sum_a score(a) w(a,b) / W(a) until the
-    largest change is below tolerance. The score table is broadcast only when
-    the measured node count is under broadcast_limit; otherwise it is joined
-    by shuffle.
+    largest relative change over check_every steps is below tolerance, which
+    damping < 1 guarantees to happen.
     """
     spark = pairs.sparkSession
     state = _Iterations(spark)
@@ -109,24 +96,21 @@ def copurchase_rank(
         return spark.createDataFrame([], "product_name string, score double")
     scores = state.write(nodes.withColumn("score", F.lit(1.0 / n)), "copurchase-scores")
     checked = scores
-    # One score per node: broadcast it while the node count, just measured, is small.
-    small = n <= broadcast_limit
-    for step in range(1, max_iterations + 1):
+    for step in count(1):
         src_scores = scores.withColumnRenamed("node", "src")
         # Every node has a neighbour, so every node receives rank: no outer join needed.
         scores = (
-            edges.join(F.broadcast(src_scores) if small else src_scores, "src")
+            edges.join(src_scores, "src")
             .groupBy(F.col("dst").alias("node"))
             .agg((F.lit((1 - damping) / n) + F.lit(damping) * F.sum(F.col("score") * F.col("p"))).alias("score"))
         )
         if step % check_every == 0:
-            # Keep the previous checked scores alive while the new ones are written.
-            state.live["copurchase-checked"] = state.live["copurchase-scores"]
-            scores = state.write(scores, "copurchase-scores")
+            # Two roles in turn: the previous scores stay readable for the comparison.
+            scores = state.write(scores, f"copurchase-scores-{step // check_every % 2}")
             # Largest change over the last check_every steps.
             delta = (
                 scores.join(checked.withColumnRenamed("score", "_old"), "node")
-                .agg(F.max(F.abs(F.col("score") - F.col("_old"))))
+                .agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")))
                 .first()[0]
             )
             checked = scores

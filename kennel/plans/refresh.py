@@ -1,10 +1,12 @@
 """The batch refresh: land, validate, stage, build the warehouse, publish, audit.
 
-``Refresh`` runs the steps in dependency order and stores every table it
-writes (``kennel.sources.tables.TableStore``), each replaced as a whole, so a
-run stopped at any point and started again, or a second complete run, leaves
-the tables one complete run leaves. Typed-feed validation runs before anything
-is written, so a failing feed replaces no table.
+``Refresh`` runs the steps in dependency order. Each refresh writes into a run
+folder of its own and publishes its finished tables through a pointer file
+(``kennel.sources.tables``), so refreshes of one source never disturb each
+other or a reader, and a run stopped halfway leaves the published tables as
+they were. A refresh opened with ``reuse`` reads the published tables instead
+of building them, as long as the landed files they came from are unchanged.
+Typed-feed validation runs before anything is written.
 
 Staging is written once and read back by every later step: the conversion of
 the text feed is evaluated once per refresh instead of once per consumer.
@@ -15,20 +17,28 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kennel.operators.partitioning import spread_small_input
 from kennel.plans import conform as C
 from kennel.plans import reports as R
 from kennel.plans import warehouse as W
 from kennel.plans.marts import MART_SECTIONS, build_mart
 from kennel.schemas import MART_TABLES, WAREHOUSE_TABLES, column_count
-from kennel.session import output_root, remove_scratch, scratch_mark
+from kennel.session import output_root, scratch_scope
 from kennel.sources.landing import read_feed_files, read_feed_text, read_feed_typed
-from kennel.sources.tables import CONTROL, LANDING, REPORTS, WAREHOUSE, TableStore
+from kennel.sources.tables import (
+    CONTROL,
+    LANDING,
+    REPORTS,
+    WAREHOUSE,
+    PublishedTables,
+    TableStore,
+    source_state,
+)
 
 
 def run_concurrently(steps: dict[str, Callable[[], object]]) -> dict[str, object]:
@@ -42,26 +52,44 @@ def run_concurrently(steps: dict[str, Callable[[], object]]) -> dict[str, object
         ((name, step),) = steps.items()
         return {name: step()}
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = {name: pool.submit(step) for name, step in steps.items()}
+        futures = {name: pool.submit(copy_context().run, step) for name, step in steps.items()}
         return {name: f.result() for name, f in futures.items()}
 
 
 class Refresh:
     """One refresh of the warehouse from the landed feeds in source_dir."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None, reuse: bool = False):
         self.spark = spark
         self.source_dir = source_dir
-        self.store = TableStore(spark, root or output_root(spark, source_dir))
-        self._memo: dict[str, object] = {}
+        self.root = root or output_root(spark, source_dir)
         # Names this refresh's outputs that must not mix with another run's.
         self.run_id = uuid.uuid4().hex[:12]
+        self.store = TableStore(spark, f"{self.root}/runs/{self.run_id}")
+        self.published = PublishedTables(spark, self.root)
+        self.sources = landed_state(spark, source_dir)
+        self._memo: dict[str, object] = {}
+        if reuse:
+            self.published.adopt(self.sources, self.store)
 
     def _once(self, key: str, build):
         if key not in self._memo:
             self._memo[key] = build()
         return self._memo[key]
 
+    def _table(self, namespace: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A stored table: read when this run or an adopted one finished it, else written now."""
+        return self._once(
+            f"{namespace}.{name}",
+            lambda: self.store.read(namespace, name)
+            if self.store.has(namespace, name)
+            else self.store.write(build(), namespace, name),
+        )
+
+    def publish(self) -> None:
+        """Point later sessions at the tables finished so far."""
+        self.published.publish(self.sources, self.store)
+
     # ------------------------------------------------------------ landing
 
     def validated_typed(self) -> DataFrame:
@@ -76,24 +104,21 @@ class Refresh:
 
     def feed_typed(self) -> DataFrame:
         """Validate the typed feed and write the typed landing table."""
-        return self._once(
-            "feed_typed",
-            lambda: self.store.write(spread_small_input(self.validated_typed()), LANDING, "feed_typed"),
-        )
+        return self._table(LANDING, "feed_typed", self.validated_typed)
 
     def feed_text(self) -> DataFrame:
         """Write the text landing table, values untouched, once the typed feed is valid."""
 
         def build():
             self.validated_typed()
-            text = spread_small_input(read_feed_text(self.spark, self.source_dir))
-            return self.store.write(text, LANDING, "feed_text")
+            return read_feed_text(self.spark, self.source_dir)
 
-        return self._once("feed_text", build)
+        return self._table(LANDING, "feed_text", build)
 
     def landing(self) -> tuple[DataFrame, DataFrame]:
         """Both landing tables; the two writes run concurrently after validation."""
-        self.validated_typed()
+        if not self.store.has(LANDING, "feed_typed", "feed_text"):
+            self.validated_typed()
         both = run_concurrently({"typed": self.feed_typed, "text": self.feed_text})
         return both["typed"], both["text"]
 
@@ -104,17 +129,10 @@ class Refresh:
 
     def text_rejected(self) -> DataFrame:
         """Quarantine of text rows that fail strict conversion."""
-        return self._once(
-            "text_rejected",
-            lambda: self.store.write(C.quarantine_text_feed(self.feed_text()), WAREHOUSE, "text_rejected"),
-        )
+        return self._table(WAREHOUSE, "text_rejected", lambda: C.quarantine_text_feed(self.feed_text()))
 
     def staging(self) -> DataFrame:
-        def build():
-            typed, text = self.landing()
-            return self.store.write(C.stage_conformed_feed(typed, text), WAREHOUSE, "staging")
-
-        return self._once("staging", build)
+        return self._table(WAREHOUSE, "staging", lambda: C.stage_conformed_feed(*self.landing()))
 
     # ------------------------------------------------------------ warehouse
 
@@ -128,7 +146,14 @@ class Refresh:
 
         def build():
             staging = self.staging()
-            mark = scratch_mark()
+            if self.store.has(WAREHOUSE, *WAREHOUSE_TABLES):
+                return {"staging": staging} | {n: self.store.read(WAREHOUSE, n) for n in WAREHOUSE_TABLES}
+            with scratch_scope(self.spark):
+                tables = fill(staging)
+            self.publish()
+            return tables
+
+        def fill(staging: DataFrame) -> dict[str, DataFrame]:
 
             def write(df: DataFrame, name: str) -> DataFrame:
                 return self.store.write(df, WAREHOUSE, name)
@@ -162,8 +187,6 @@ class Refresh:
                 W.fact_sales(staging, t["dim_customers"], t["dim_sellers"], t["dim_products"], t["dim_stores"]),
                 "fact_sales",
             )
-            # Key placements are no longer needed once the tables are written.
-            remove_scratch(self.spark, mark)
             return t
 
         return self._once("warehouse", build)
@@ -178,14 +201,18 @@ class Refresh:
 
     def marts(self) -> dict[str, DataFrame]:
         def build():
+            if self.store.has(REPORTS, *MART_TABLES):
+                return {m: self.store.read(REPORTS, m) for m in MART_TABLES}
             tables = dict(self.warehouse())
             # One per-product aggregate of staging, shared by five sections.
             tables["product_stats"] = self.store.write(
                 R.product_stats(tables["staging"]), WAREHOUSE, "product_rating_stats"
             )
-            return run_concurrently(
+            marts = run_concurrently(
                 {m: (lambda m=m: self.store.write(build_mart(m, tables), REPORTS, m)) for m in MART_TABLES}
             )
+            self.publish()
+            return marts
 
         return self._once("marts", build)
 
@@ -209,8 +236,11 @@ class Refresh:
     # ------------------------------------------------------------ checks
 
     def manifest_reconciliation(self) -> DataFrame:
-        out = manifest_reconciliation(self.feed_files(), self.feed_typed(), self.feed_text())
-        return self._once("manifest", lambda: self.store.write(out, CONTROL, "manifest_reconciliation"))
+        return self._table(
+            CONTROL,
+            "manifest_reconciliation",
+            lambda: manifest_reconciliation(self.feed_files(), self.feed_typed(), self.feed_text()),
+        )
 
     def load_audit(self) -> DataFrame:
         def build():
@@ -243,8 +273,24 @@ class Refresh:
         self.landing()
         run_concurrently({"quarantine": self.text_rejected, "staging": self.staging})
         self.warehouse()
-        run_concurrently({"marts": self.marts, "manifest": self.manifest_reconciliation})
-        return self.load_audit()
+        self.marts()
+        self.manifest_reconciliation()
+        audit = self.load_audit()
+        self.publish()
+        return audit
+
+
+def landed_state(spark: SparkSession, source_dir: str) -> str:
+    """State of the landed files a refresh reads; changes when files arrive or are replaced."""
+    return source_state(spark, [f"{source_dir.rstrip('/')}/{t}.parquet" for t in ("feed_typed", "feed_text", "feed_files")])
+
+
+def register_views(refresh: Refresh) -> list[str]:
+    """Make the published warehouse and report tables available to spark.sql by name."""
+    tables = refresh.warehouse() | refresh.marts()
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return sorted(tables)
 
 
 def load_audit(spark: SparkSession, counts: dict[str, int]) -> DataFrame:

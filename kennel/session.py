@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -77,51 +79,54 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession, source_dir: str) -> str:
-    """Folder holding the landing, warehouse and report tables built from source_dir.
+    """Folder holding everything built from source_dir: runs, pointers and loads.
 
-    Under the setting spark.kennel.outputRoot when present, else under the
-    session's warehouse directory; either way in a subfolder named after the
-    source folder, so refreshes of different sources never share a table.
+    Under the setting spark.kennel.outputRoot when present, else, in local mode
+    only, under the session's warehouse directory; either way in a subfolder
+    named after the source folder, so different sources never share a table.
     """
-    base = (spark.conf.get("spark.kennel.outputRoot", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/kennel").rstrip("/")
+    base = spark.conf.get("spark.kennel.outputRoot", None)
+    if not base:
+        if not is_local(spark):
+            raise RuntimeError("spark.kennel.outputRoot is not set; point it at shared storage before building tables")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir')}/kennel"
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{base}/{digest}"
+    return f"{base.rstrip('/')}/{digest}"
 
 
-_CREATED: list[str] = []
-_CREATED_LOCK = threading.Lock()
+_SCOPE: ContextVar[list[str] | None] = ContextVar("kennel_scratch", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new folder name under the checkpoint folder for an intermediate table.
 
-    The name is recorded so that the code which made it can remove it once the
-    tables built from it are written (see ``remove_scratch``).
+    Inside a ``scratch_scope`` the folder is removed when the scope ends.
     """
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/kennel-{purpose}-{uuid.uuid4().hex}"
-    with _CREATED_LOCK:
-        _CREATED.append(path)
+    made = _SCOPE.get()
+    if made is not None:
+        made.append(path)
     return path
 
 
-def scratch_mark() -> int:
-    """Position in the record of scratch folders made so far in this process."""
-    with _CREATED_LOCK:
-        return len(_CREATED)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block once it ends.
 
-
-def remove_scratch(spark: SparkSession, since: int, keep: tuple[str, ...] = ()) -> None:
-    """Delete the scratch folders this process made after ``since`` (except ``keep``).
-
-    Only folders named by scratch_path in this run are touched, never a path
-    that came from an argument, a setting or the data.
+    Only folders named by scratch_path within this block are touched: neither
+    those of jobs in other threads, nor a path from an argument or a setting.
     """
-    with _CREATED_LOCK:
-        made = [p for p in _CREATED[since:] if p not in keep]
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    for path in made:
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(conf)
-        if fs.exists(jpath):
-            fs.delete(jpath, True)
+    made: list[str] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for path in made:
+            remove_scratch(spark, path)
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete one folder that scratch_path named in this run."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)

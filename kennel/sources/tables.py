@@ -1,12 +1,15 @@
 """Parquet table storage for the landing, warehouse and report namespaces.
 
-A table is a Parquet folder ``<root>/<namespace>/<table>``. Writes replace the
-whole table, so a rerun of any step leaves the same contents instead of
-appending a second copy.
+A table is a Parquet folder ``<root>/<namespace>/<table>``. Every refresh
+writes into a root of its own, so no run replaces files that another one, or a
+reader, is using. Finished tables are published through a small pointer file
+(``PublishedTables``), by which later sessions find and reuse them.
 """
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
 from dataclasses import dataclass, field
 
@@ -19,16 +22,84 @@ REPORTS = "reports"
 CONTROL = "control"
 
 
+def _filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding a path, and the path as that system's object."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def source_state(spark: SparkSession, paths: list[str]) -> str:
+    """Names, sizes and modification times of the files under some paths, as text."""
+    found = []
+    for path in paths:
+        fs, jpath = _filesystem(spark, path)
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            f = files.next()
+            found.append([f.getPath().toString(), f.getLen(), f.getModificationTime()])
+    return json.dumps(sorted(found))
+
+
+@dataclass(frozen=True)
+class PublishedTables:
+    """Pointers to the finished tables of a source.
+
+    Publishing adds one small file naming every finished table, renamed into
+    place in one step; readers take the newest. Neither pointers nor the tables
+    they name are ever changed or deleted, so a reader keeps what it opened.
+    """
+
+    spark: SparkSession
+    root: str
+
+    def publish(self, sources: str, store: TableStore) -> None:
+        """Make the store's finished tables the ones later sessions read."""
+        tables = [[ns, t, store.path(ns, t), n] for (ns, t), n in sorted(store.written_rows.items())]
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        fs, pending = _filesystem(self.spark, f"{self.root}/pending/{name}")
+        out = fs.create(pending)
+        out.write(json.dumps({"sources": sources, "tables": tables}).encode())
+        out.close()
+        _, folder = _filesystem(self.spark, f"{self.root}/published")
+        fs.mkdirs(folder)
+        _, final = _filesystem(self.spark, f"{self.root}/published/{name}.json")
+        if not fs.rename(pending, final):
+            raise OSError(f"could not publish {final.toString()}")
+
+    def adopt(self, sources: str, store: TableStore) -> None:
+        """Let the store read the published tables, if they were built from these source files."""
+        fs, folder = _filesystem(self.spark, f"{self.root}/published")
+        if not fs.exists(folder):
+            return
+        newest = max((f.getPath().toString() for f in fs.listStatus(folder)), default=None)
+        if newest is None:
+            return
+        fs, jpath = _filesystem(self.spark, newest)
+        stream = fs.open(jpath)
+        content = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        stream.close()
+        if content["sources"] == sources:
+            for namespace, table, path, rows in content["tables"]:
+                store.adopted[(namespace, table)] = path
+                store.written_rows[(namespace, table)] = rows
+
+
 @dataclass(frozen=True)
 class TableStore:
     spark: SparkSession
     root: str
     # Rows written per (namespace, table), observed by the write job itself.
     written_rows: dict = field(default_factory=dict, compare=False)
+    # Finished tables of earlier runs that this store reads instead of building.
+    adopted: dict = field(default_factory=dict, compare=False)
 
     def path(self, namespace: str, table: str) -> str:
         """Folder of a table."""
-        return f"{self.root}/{namespace}/{table}"
+        return self.adopted.get((namespace, table)) or f"{self.root}/{namespace}/{table}"
+
+    def has(self, namespace: str, *tables: str) -> bool:
+        """Whether all these tables are complete, from this run or an adopted one."""
+        return all((namespace, t) in self.written_rows for t in tables)
 
     def write(self, df: DataFrame, namespace: str, table: str) -> DataFrame:
         """Replace a table with df and return the stored table read back.
@@ -36,6 +107,7 @@ class TableStore:
         The row count is collected as a metric of the write job, so audits need
         no second pass over the table.
         """
+        self.adopted.pop((namespace, table), None)
         seen = Observation(f"rows-{namespace}-{table}-{uuid.uuid4().hex[:8]}")
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
             self.path(namespace, table)
@@ -49,10 +121,6 @@ class TableStore:
             self.written_rows[(namespace, table)] = self.read(namespace, table).count()
         return self.written_rows[(namespace, table)]
 
-    def append(self, df: DataFrame, namespace: str, table: str) -> None:
-        """Add rows to a table (used where a load appends instead of replacing)."""
-        df.write.mode("append").parquet(self.path(namespace, table))
-
     def read(self, namespace: str, table: str) -> DataFrame:
         """A stored table; column pruning and filters reach its Parquet scan."""
         return self.spark.read.parquet(self.path(namespace, table))
@@ -62,16 +130,12 @@ class TableStore:
         return self.read(namespace, table).limit(rows)
 
     def exists(self, namespace: str, table: str) -> bool:
-        jvm = self.spark._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(namespace, table))
-        fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        fs, jpath = _filesystem(self.spark, self.path(namespace, table))
         return fs.exists(jpath)
 
     def list_tables(self, namespace: str) -> list[str]:
         """Names of the tables stored in a namespace."""
-        jvm = self.spark._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{namespace}")
-        fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        fs, jpath = _filesystem(self.spark, f"{self.root}/{namespace}")
         if not fs.exists(jpath):
             return []
         return sorted(

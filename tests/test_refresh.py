@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from kennel.plans.conform import FeedValidationError
-from kennel.plans.refresh import Refresh
+from kennel.plans.refresh import Refresh, register_views
 from kennel.sources.tables import TableStore
 from tests.feed_rows import text_frame, text_row, typed_frame, typed_row
 
@@ -38,10 +38,11 @@ def test_second_run_leaves_the_same_tables(spark):
     rows = [typed_row(id=i, customer_email=f"c{i % 2}@x", sale_quantity=i) for i in range(1, 4)]
     folder = _landed_folder(spark, rows, [text_row(id="9", sale_quantity="2.5")])
     root = tempfile.mkdtemp(prefix="kennel-out-")
-    first = {r.table_name: r.row_count for r in Refresh(spark, folder, root=root).run().collect()}
-    store = TableStore(spark, root)
-    fact_before = sorted(store.read("dwh", "fact_sales").collect())
-    second = {r.table_name: r.row_count for r in Refresh(spark, folder, root=root).run().collect()}
+    one, two = Refresh(spark, folder, root=root), Refresh(spark, folder, root=root)
+    first = {r.table_name: r.row_count for r in one.run().collect()}
+    fact_before = sorted(one.store.read("dwh", "fact_sales").collect())
+    second = {r.table_name: r.row_count for r in two.run().collect()}
+    store = two.store
     assert first == second == {"feed_typed": 3, "feed_text": 1, "text_rejected": 0, "staging": 4, "fact_sales": 4}
     assert sorted(store.read("dwh", "fact_sales").collect()) == fact_before
     assert store.list_tables("reports") == sorted(
@@ -58,3 +59,28 @@ def test_store_lists_and_previews_tables(spark):
     assert store.row_count("reports", "numbers") == 12
     assert store.preview("reports", "numbers", 5).count() == 5
     assert store.exists("reports", "numbers") and not store.exists("reports", "missing")
+
+
+def test_interleaved_refreshes_stay_readable_and_are_reused(spark):
+    folder = _landed_folder(spark, [typed_row(id=i) for i in (1, 2)], [text_row(id="9")])
+    root = tempfile.mkdtemp(prefix="kennel-out-")
+    one, two = Refresh(spark, folder, root=root), Refresh(spark, folder, root=root)
+    one.feed_typed()
+    two.feed_typed()
+    held = one.staging()
+    two.run()
+    assert held.count() == one.warehouse()["fact_sales"].count() == 3
+
+    later = Refresh(spark, folder, root=root, reuse=True)
+    assert later.warehouse()["fact_sales"].count() == 3
+    assert not os.path.exists(later.store.root)  # read, not rebuilt
+
+    typed_frame(spark, [typed_row(id=3)]).write.mode("append").parquet(f"{folder}/feed_typed.parquet")
+    assert Refresh(spark, folder, root=root, reuse=True).staging().count() == 4
+
+
+def test_published_tables_answer_sql_by_name(spark):
+    folder = _landed_folder(spark, [typed_row(id=1)], [text_row(id="9")])
+    names = register_views(Refresh(spark, folder, root=tempfile.mkdtemp(prefix="kennel-out-")))
+    assert "rpt_sales_by_product" in names
+    assert spark.sql("SELECT count(*) AS n FROM fact_sales").first().n == 2
