@@ -22,10 +22,18 @@ def _words(text: str) -> Column:
     return F.coalesce(F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), ""), F.array().cast("array<string>"))
 
 
-def _shingles(words: str, size: int, combine) -> Column:
-    """combine(word, next word, ...) for every `size` consecutive words."""
-    starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - (size - 1), F.lit(0)))
-    return F.transform(starts, lambda word, i: combine(word, *[F.get(words, i + j) for j in range(1, size)]))
+def _shingles(text: str, size: int, combine) -> Column:
+    """combine(word, next word, ...) for every `size` consecutive words of a text.
+
+    The words are bound as a lambda variable: as a plain column the optimizer
+    would inline them, and split the text again for every word.
+    """
+
+    def of(words: Column) -> Column:
+        starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - (size - 1), F.lit(0)))
+        return F.transform(starts, lambda word, i: combine(word, *[F.get(words, i + j) for j in range(1, size)]))
+
+    return F.get(F.transform(F.array(_words(text)), of), F.lit(0))
 
 
 def leaked_items(documents: DataFrame, benchmark: DataFrame, shingle: int = 5, containment: float = 0.8) -> DataFrame:
@@ -39,33 +47,24 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, shingle: int = 5, c
     reported with a null doc_id; repeated rows and pairs are reported once.
     """
     texts = documents.select(F.xxhash64("doc_id", "text").alias("_row"), "doc_id", "text")
-    items = (
-        benchmark.select("item_id", _words("text").alias("_w"))
-        .select("item_id", F.array_distinct(_shingles("_w", shingle, lambda *w: F.concat_ws(" ", *w))).alias("_item"))
-        .where(F.size("_item") > 0)
-    )
-    size = F.size("_item")
-    lacking = size - F.ceil(size * F.lit(containment) - 1e-9)
-    sketches = items.select(
+    joined = lambda *words: F.concat_ws(" ", *words)
+    items = benchmark.select(
         "item_id",
-        F.explode(
-            F.slice(F.array_sort(F.transform("_item", lambda s: F.xxhash64(s))), F.lit(1), (lacking + 1).cast("int"))
-        ).alias("_hash"),
-    )
-    hashes = texts.select("_row", _words("text").alias("_w")).select(
-        "_row", F.explode(_shingles("_w", shingle, lambda *w: F.xxhash64(F.concat_ws(" ", *w)))).alias("_hash")
-    )
+        F.array_distinct(_shingles("text", shingle, joined)).alias("_item"),
+        F.array_sort(F.array_distinct(_shingles("text", shingle, F.xxhash64))).alias("_hashes"),
+    ).where(F.size("_item") > 0)
+    may_lack = F.floor(F.size("_item") * F.lit(1 - containment) + 1e-9).cast("int")
+    sketches = items.select("item_id", F.explode(F.slice("_hashes", F.lit(1), may_lack + 1)).alias("_hash"))
+    hashes = texts.select("_row", F.explode(_shingles("text", shingle, F.xxhash64)).alias("_hash"))
     candidates = hashes.join(sketches, "_hash").select("_row", "item_id").distinct()
     held = (
         texts.join(candidates, "_row")
         .join(items, "item_id")
-        .select("doc_id", "item_id", "_item", _words("text").alias("_w"))
-        .select("doc_id", "item_id", "_item", _shingles("_w", shingle, lambda *w: F.concat_ws(" ", *w)).alias("_doc"))
         .select(
             "doc_id",
             "item_id",
             F.size("_item").alias("n_shingles"),
-            F.size(F.array_intersect("_item", "_doc")).alias("n_shared"),
+            F.size(F.array_intersect("_item", _shingles("text", shingle, joined))).alias("n_shared"),
         )
     )
     return (
