@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-_WORDS_HELD = 400_000
+_WORDS_HELD = 600_000
 #: What an unknown id decodes to.
 _UNKNOWN = " ⁇ ".encode()
 
@@ -55,7 +55,7 @@ class Codec:
     """Encodes and decodes with one vocabulary; built once per worker process."""
 
     def __init__(self, vocabulary: list[tuple[str, float, str]]):
-        self.ids = {piece: i for i, (piece, _, kind) in enumerate(vocabulary) if kind == "piece"}
+        self.encoded = {piece: np.int32(i).tobytes() for i, (piece, _, kind) in enumerate(vocabulary) if kind == "piece"}
         self.scores = {piece: score for piece, score, kind in vocabulary if kind == "piece"}
         self.bytes = {int(piece[3:5], 16): i for i, (piece, _, kind) in enumerate(vocabulary) if kind == "byte"}
         self.surface = [
@@ -64,17 +64,21 @@ class Codec:
             else _UNKNOWN if kind == "unknown" else b""
             for piece, _, kind in vocabulary
         ]
-        characters = set("".join(self.ids))
+        characters = set("".join(self.encoded))
         self.known = re.compile(f"[{re.escape(''.join(sorted(characters)))}]+|.", re.DOTALL)
-        breaks = "".join(c for c in "\n\r\t" if c not in characters)
-        self.chunks = re.compile(f"{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+|[{breaks or SPACE}]")
+        # Cut words where no piece goes on: before spaces, and around these marks if pieces keep them apart.
+        pairs = {piece[i : i + 2] for piece in self.encoded for i in range(len(piece) - 1)}
+        cuts = "".join(c for c in "\n\r\t.,!?;:" if not any(c in pair and pair != c + c for pair in pairs))
+        self.chunks = re.compile(f" *[^ {cuts}]+| +" + "".join(f"|{re.escape(c)}+" for c in cuts))
         self.automaton = ahocorasick.Automaton()
         # Characters inside pieces take part in merges even if they are no piece themselves.
-        for piece in self.ids.keys() | characters:
+        for piece in self.encoded.keys() | characters:
             if len(piece) == 1 or self.merge(piece) == [piece]:
                 self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        self.compatible: dict[tuple[str, str], bool] = {}
+        # For each piece, whether it may be followed by another one.
+        self.compatible: dict[str, dict[str, bool]] = {piece: {} for piece in self.automaton}
+        self.at_start = dict.fromkeys(self.automaton, True)
         self.words: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -93,46 +97,47 @@ class Codec:
 
     def fits(self, left: str, right: str) -> bool:
         """Whether two pieces stay apart when their joint text is encoded."""
-        known = self.compatible.get((left, right))
-        if known is None:
-            crossing = any(left[i:] + right[:j] in self.scores for i in range(len(left)) for j in range(1, len(right) + 1))
-            known = not crossing or self.merge(left + right) == [left, right]
-            if len(self.compatible) >= 4 * _WORDS_HELD:
-                self.compatible.clear()
-            self.compatible[left, right] = known
-        return known
+        crossing = any(left[i:] + right[:j] in self.scores for i in range(len(left)) for j in range(1, len(right) + 1))
+        fits = not crossing or self.merge(left + right) == [left, right]
+        self.compatible[left][right] = fits
+        return fits
 
     def pieces(self, text: str) -> list[str]:
         """Pieces of a text of known characters, by the table of last tokens."""
-        last: list[str] = [""] * (len(text) + 1)
-        compatible = self.compatible
+        # By position of a prefix's last character: its last token, and what may
+        # follow that token. The entry past the end serves the empty prefix, at -1.
+        last: list[str] = [""] * len(text)
+        followers = [self.at_start] * (len(text) + 1)
         for end, piece in self.automaton.iter(text):
-            end += 1
             if last[end]:
                 continue
-            start = end - len(piece)
-            if start == 0 or compatible.get((last[start], piece)) or self.fits(last[start], piece):
+            before = end - len(piece)
+            fits = followers[before].get(piece)
+            if fits or fits is None and self.fits(last[before], piece):
                 last[end] = piece
-        out, end = [], len(text)
-        while end:
+                followers[end] = self.compatible[piece]
+        out, end = [], len(text) - 1
+        while end >= 0:
             out.append(last[end])
             end -= len(last[end])
         return out[::-1]
 
     def encode_word(self, word: str) -> bytes:
-        ids: list[int] = []
-        for part in self.known.findall(word):
-            pieces = self.pieces(part) if part[0] in self.automaton else [part]
-            for piece in pieces:
-                ids += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
-        return np.array(ids, np.int32).tobytes()
+        out = []
+        for part in self.known.findall(word.replace(" ", SPACE)):
+            out += self.pieces(part) if part[0] in self.at_start else [part]
+        return b"".join([self.encoded.get(piece) or self.spell(piece) for piece in out])
+
+    def spell(self, piece: str) -> bytes:
+        """Ids of a character that is no piece: one for each of its bytes."""
+        return np.array([self.bytes[b] for b in piece.encode()], np.int32).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as consecutive 32-bit integers."""
         if not text:
             return b""
         words, out = self.words, []
-        for word in self.chunks.findall(SPACE + text.replace(" ", SPACE)):
+        for word in self.chunks.findall(" " + text.replace(SPACE, " ")):
             ids = words.get(word)
             if ids is None:
                 if len(words) >= _WORDS_HELD:
@@ -161,7 +166,8 @@ def encoder(spark, model_file: str):
         offsets = np.cumsum([0, *[len(p) // 4 for p in parts]]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), np.int32)))
 
-    return F.arrow_udf(encode, "array<int>")
+    # Declared nondeterministic so that several uses of the ids don't encode again.
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()
 
 
 def decoder(spark, model_file: str):
@@ -170,7 +176,7 @@ def decoder(spark, model_file: str):
 
     def decode(ids: pa.Array) -> pa.Array:
         codec = _codec(vocabulary.value)
-        return pa.array([codec.decode(i.values.to_pylist() if i.is_valid else []) for i in ids], pa.string())
+        return pa.array([codec.decode(i.values.to_numpy().tolist() if i.is_valid else []) for i in ids], pa.string())
 
     return F.arrow_udf(decode, "string")
 

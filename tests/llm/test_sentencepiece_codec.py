@@ -35,7 +35,7 @@ def test_every_piece_encodes_like_the_library():
     model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     codec = Codec(read_vocabulary(MODEL))
     rng = random.Random(7)
-    pieces = [p for p in codec.ids if "▁" not in p]
+    pieces = [p for p in codec.encoded if "▁" not in p]
     for _ in range(20_000):
         text = rng.choice(pieces) + rng.choice(pieces) + rng.choice(pieces)
         assert memoryview(codec.encode(text)).cast("i").tolist() == model.encode(text)
