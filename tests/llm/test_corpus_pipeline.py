@@ -21,9 +21,8 @@ def test_each_stage_takes_effect(spark):
     folder = tempfile.mkdtemp(prefix="kennel-corpus-")
     rows = [(d, t, "en", "made up", len(t)) for d, t in texts.items()]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(d, 1, 0) for d in range(40)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(d, int(d < 64), 0) for d in texts], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     out = {r.doc_id: r.n_tokens for r in corpus_pipeline.run(spark, folder).collect()}
-    gone = set(texts) - set(out)
-    assert {60, 61, 64} <= gone and len(gone) <= 5
+    assert set(texts) - set(out) == {60, 61, 64}
     assert out[63] < 0.75 * out[62]
