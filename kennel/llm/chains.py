@@ -49,3 +49,11 @@ class Lockstep:
             ahead = emission[after:end] * out[after:end] / scale[after:end, None]
             out[low : low + end - after] = ahead @ back
         return out
+
+    def changes(self, emission: np.ndarray, state: np.ndarray, later: np.ndarray, scale: np.ndarray, change: np.ndarray) -> np.ndarray:
+        """Expected number of moves from each state to each other one."""
+        total = np.zeros_like(change)
+        for (low, _), (after, end) in zip(self.bounds[:-1], self.bounds[1:], strict=True):
+            ahead = emission[after:end] * later[after:end] / scale[after:end, None]
+            total += state[low : low + end - after].T @ ahead
+        return total * change

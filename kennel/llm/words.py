@@ -15,8 +15,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -96,3 +98,19 @@ def text_slices(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, in
         part = data[offsets[row] : offsets[end]]
         yield row, end, _LOWER[part] if lower else part, offsets[row : end + 1] - offsets[row]
         row = end
+
+
+def count_values(texts: DataFrame, values_of, lower: bool = False) -> DataFrame:
+    """(value, n) over the whole texts in a column named text.
+
+    values_of maps bytes and offsets of some texts to 64-bit integers. They are
+    counted within each slice before the counts are added up by Spark.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column(0), lower):
+                value, n = np.unique(values_of(data, offsets), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(value.astype(np.int64)), pa.array(n)], ["value", "n"])
+
+    return texts.select("text").mapInArrow(count, "value bigint, n bigint").groupBy("value").agg(F.sum("n").alias("n"))
