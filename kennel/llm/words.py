@@ -82,10 +82,10 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
 
 
-def text_slices(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(column: pa.Array, lower: bool = False, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, last row + 1, bytes, offsets) of consecutive whole texts; null texts are empty.
 
-    lower folds A-Z to a-z. A slice holds at most SLICE_BYTES, or one longer text.
+    lower folds A-Z to a-z. A slice holds at most `size` bytes, or one longer text.
     """
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
@@ -94,7 +94,7 @@ def text_slices(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, in
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         part = data[offsets[row] : offsets[end]]
         yield row, end, _LOWER[part] if lower else part, offsets[row : end + 1] - offsets[row]
         row = end
