@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-_WORDS_HELD = 600_000
+#: Words and pairs of pieces that a worker process remembers.
+_WORDS_HELD, _PAIRS_HELD = 300_000, 500_000
 #: What an unknown id decodes to.
 _UNKNOWN = " ⁇ ".encode()
 
@@ -78,6 +79,7 @@ class Codec:
         self.automaton.make_automaton()
         # For each piece, whether it may be followed by another one.
         self.compatible: dict[str, dict[str, bool]] = {piece: {} for piece in self.automaton}
+        self.pairs_held = 0
         self.at_start = dict.fromkeys(self.automaton, True)
         self.words: dict[str, bytes] = {}
 
@@ -99,6 +101,11 @@ class Codec:
         """Whether two pieces stay apart when their joint text is encoded."""
         crossing = any(left[i:] + right[:j] in self.scores for i in range(len(left)) for j in range(1, len(right) + 1))
         fits = not crossing or self.merge(left + right) == [left, right]
+        if self.pairs_held >= _PAIRS_HELD:
+            self.pairs_held = 0
+            for followers in self.compatible.values():
+                followers.clear()
+        self.pairs_held += 1
         self.compatible[left][right] = fits
         return fits
 
@@ -156,29 +163,44 @@ def _codec(vocabulary: tuple) -> Codec:
     return Codec(vocabulary)
 
 
-def encoder(spark, model_file: str):
-    """Function from a text column to its array<int> of ids; null counts as empty."""
+def _encoded(codec: Codec, texts: pa.Array) -> pa.Array:
+    parts = [codec.encode(t.as_py() or "") for t in texts]
+    offsets = np.cumsum([0, *[len(p) // 4 for p in parts]]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), np.int32)))
+
+
+def _decoded(codec: Codec, ids: pa.Array) -> pa.Array:
+    return pa.array([codec.decode(i.values.to_numpy().tolist() if i.is_valid else []) for i in ids], pa.string())
+
+
+def _column_function(spark, model_file: str, convert, schema: str):
     vocabulary = spark.sparkContext.broadcast(tuple(read_vocabulary(model_file)))
 
-    def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary.value)
-        parts = [codec.encode(t.as_py() or "") for t in texts]
-        offsets = np.cumsum([0, *[len(p) // 4 for p in parts]]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), np.int32)))
+    def run(column: pa.Array) -> pa.Array:
+        return convert(_codec(vocabulary.value), column)
 
-    # Declared nondeterministic so that several uses of the ids don't encode again.
-    return F.arrow_udf(encode, "array<int>").asNondeterministic()
+    # Declared nondeterministic so that several uses of a result don't compute it again.
+    return F.arrow_udf(run, schema).asNondeterministic()
+
+
+def encoder(spark, model_file: str):
+    """Function from a text column to its array<int> of ids; null counts as empty."""
+    return _column_function(spark, model_file, _encoded, "array<int>")
 
 
 def decoder(spark, model_file: str):
     """Function from an array<int> column of ids to its text; null counts as empty."""
-    vocabulary = spark.sparkContext.broadcast(tuple(read_vocabulary(model_file)))
+    return _column_function(spark, model_file, _decoded, "string")
+
+
+def round_trip(spark, model_file: str):
+    """Function from a text column to its ids and the text decoded from them, in one pass."""
 
-    def decode(ids: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary.value)
-        return pa.array([codec.decode(i.values.to_numpy().tolist() if i.is_valid else []) for i in ids], pa.string())
+    def convert(codec: Codec, texts: pa.Array) -> pa.Array:
+        ids = _encoded(codec, texts)
+        return pa.StructArray.from_arrays([ids, _decoded(codec, ids)], ["ids", "text"])
 
-    return F.arrow_udf(decode, "string")
+    return _column_function(spark, model_file, convert, "struct<ids:array<int>,text:string>")
 
 
 def piece_round_trip(spark, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
@@ -188,10 +210,10 @@ def piece_round_trip(spark, sf_dir: str, tokenizers: str | None = None) -> DataF
     """
     model_file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    ids = documents.select("doc_id", encoder(spark, model_file)("text").alias("ids"))
-    return ids.select(
+    found = documents.select("doc_id", round_trip(spark, model_file)("text").alias("r"))
+    return found.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoder(spark, model_file)("ids"), 256).alias("decoded_sha256"),
+        F.size("r.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("r.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("r.text", 256).alias("decoded_sha256"),
     )
