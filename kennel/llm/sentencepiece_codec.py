@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -28,6 +27,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kennel.llm.worker import held
+
 SPACE = "▁"
 #: Words and pairs of pieces that a worker process remembers.
 _WORDS_HELD, _PAIRS_HELD = 300_000, 500_000
@@ -158,11 +159,6 @@ class Codec:
         return b"".join(map(self.surface.__getitem__, ids)).removeprefix(b" ").decode(errors="replace")
 
 
-@lru_cache(maxsize=2)
-def _codec(vocabulary: tuple) -> Codec:
-    return Codec(vocabulary)
-
-
 def _encoded(codec: Codec, texts: pa.Array) -> pa.Array:
     parts = [codec.encode(t.as_py() or "") for t in texts]
     offsets = np.cumsum([0, *[len(p) // 4 for p in parts]]).astype(np.int32)
@@ -177,7 +173,7 @@ def _column_function(spark, model_file: str, convert, schema: str):
     vocabulary = spark.sparkContext.broadcast(tuple(read_vocabulary(model_file)))
 
     def run(column: pa.Array) -> pa.Array:
-        return convert(_codec(vocabulary.value), column)
+        return convert(held(vocabulary.value, Codec), column)
 
     # Declared nondeterministic so that several uses of a result don't compute it again.
     return F.arrow_udf(run, schema).asNondeterministic()
