@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from kennel.llm.chains import Lockstep
 from kennel.llm.symbols import SHAPES, find_sorted, word_shapes
 from kennel.llm.words import count_values, find_words, text_slices
+from kennel.llm.worker import send_small_batches
 from kennel.session import scratch_path
 
 #: Words with a symbol of their own, and words whose counts travel with the tasks.
@@ -224,6 +225,7 @@ def score_texts(
     a null text counts as empty.
     """
     spark = documents.sparkSession
+    send_small_batches(spark)
     texts = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = texts.where("NOT held_out")
     counts_path, encoded_path = scratch_path(spark, "word-counts"), scratch_path(spark, "symbols")

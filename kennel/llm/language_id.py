@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from kennel.llm.chains import Lockstep
 from kennel.llm.symbols import find_sorted
 from kennel.llm.words import Words, find_words, text_slices
+from kennel.llm.worker import send_small_batches
 
 _CODES = 1 << 18
 _BYTES = 3_000_000
@@ -197,6 +198,7 @@ def identify_languages(documents: DataFrame, held_out) -> DataFrame:
     has no letter, or any text if nothing was learned, is `und` with score 0.
     """
     spark = documents.sparkSession
+    send_small_batches(spark)
     texts = documents.select("doc_id", "text", "lang", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     model = train(texts.where("NOT held_out"))
     if model is None:

@@ -27,7 +27,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kennel.llm.worker import held
+from kennel.llm.worker import held, send_small_batches
 
 SPACE = "▁"
 #: Words and pairs of pieces that a worker process remembers.
@@ -170,6 +170,7 @@ def _decoded(codec: Codec, ids: pa.Array) -> pa.Array:
 
 
 def _column_function(spark, model_file: str, convert, schema: str):
+    send_small_batches(spark)
     vocabulary = spark.sparkContext.broadcast(tuple(read_vocabulary(model_file)))
 
     def run(column: pa.Array) -> pa.Array:

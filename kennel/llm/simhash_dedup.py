@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kennel.operators.components import connected_components
+from kennel.llm.worker import send_small_batches
 from kennel.session import scratch_path
 
 _LOW_BITS = 0x5555555555555555
@@ -183,6 +184,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -
     share fingerprint zero. A null doc_id is never chosen as component_id.
     """
     spark = documents.sparkSession
+    send_small_batches(spark)
     path = scratch_path(spark, "fingerprints")
     documents.select("doc_id", fingerprints("text", shingle).alias("fingerprint")).write.parquet(path)
     prints = spark.read.parquet(path)

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kennel.llm.words import find_words, range_hashes, text_slices
+from kennel.llm.worker import send_small_batches
 from kennel.session import scratch_path
 
 # Two independent bases: window hashes are 128 bits wide.
@@ -144,6 +145,7 @@ def remove_shared_passages(documents: DataFrame, window: int = 50, anchor: int =
     represent a window, cells the width of the sketch.
     """
     spark = documents.sparkSession
+    send_small_batches(spark)
     documents = documents.drop("n_words", "n_removed", "kept_text")
     row = F.xxhash64("doc_id", "text")
     texts = documents.select(row.alias("_row"), "doc_id", "text")
