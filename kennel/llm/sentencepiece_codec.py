@@ -31,7 +31,7 @@ from kennel.llm.worker import held, send_small_batches
 
 SPACE = "▁"
 #: Words and pairs of pieces that a worker process remembers.
-_WORDS_HELD, _PAIRS_HELD = 300_000, 500_000
+_WORDS_HELD, _PAIRS_HELD = 120_000, 250_000
 #: What an unknown id decodes to.
 _UNKNOWN = " ⁇ ".encode()
 
