@@ -315,8 +315,8 @@ scaled AS (
   FROM product_stats),
 totals AS (SELECT sum(r12) AS r_sum, sum(total_units_sold) AS u_sum, count(*) AS n FROM scaled)
 SELECT product_name, CAST(NULL AS VARCHAR) AS product_category, avg_rating, total_units_sold,
-       CASE WHEN r12 * n >= r_sum AND total_units_sold * n >= u_sum THEN 'high_rating_high_volume'
-            WHEN r12 * n >= r_sum THEN 'high_rating_low_volume'
+       CASE WHEN (r12 + 1) * n >= r_sum AND total_units_sold * n >= u_sum THEN 'high_rating_high_volume'
+            WHEN (r12 + 1) * n >= r_sum THEN 'high_rating_low_volume'
             WHEN total_units_sold * n >= u_sum THEN 'low_rating_high_volume'
             ELSE 'low_rating_low_volume' END AS rating_popularity_bucket
 FROM scaled, totals"""

@@ -354,7 +354,8 @@ def quality_quadrants(staging: DataFrame, stats: DataFrame | None = None) -> Dat
 
     "x >= mean" is tested as "x * n >= sum(x)" on whole numbers, which is exact;
     comparing with a floating-point mean would misplace products whose values
-    all equal the mean.
+    all equal the mean. Mean ratings are scaled and rounded first, each by half a
+    unit at most, so a difference of up to one unit per product counts as equal.
     """
     stats = _stats(staging, stats).withColumn("_rating_scaled", _scaled_rating())
     totals = stats.agg(
@@ -365,7 +366,7 @@ def quality_quadrants(staging: DataFrame, stats: DataFrame | None = None) -> Dat
     rating_sum = totals.select("_rating_sum").scalar()
     units_sum = totals.select("_units_sum").scalar()
     products = totals.select("_products").scalar()
-    high_rating = F.col("_rating_scaled") * products >= rating_sum
+    high_rating = (F.col("_rating_scaled") + 1) * products >= rating_sum
     high_volume = F.col("total_units_sold").cast(T.DecimalType(38, 0)) * products >= units_sum
     bucket = (
         F.when(high_rating & high_volume, "high_rating_high_volume")

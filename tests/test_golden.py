@@ -198,3 +198,12 @@ def test_equal_ratings_all_count_as_high(spark):
     assert r.corr_rating_vs_units is None
     kinds = {r.extreme_kind for r in R.quality_rating_extremes(staging).collect()}
     assert kinds == {"highest_avg_rating"}
+
+
+def test_rating_equal_to_a_rounded_mean_counts_as_high(spark):
+    # Mean ratings of 5/3, 5/3, 7/6 and 3/2, whose own mean is exactly 3/2.
+    ratings = {"A": (1, 2, 2), "B": (1, 2, 2), "C": (1, 1, 1, 1, 1, 2), "D": (1, 2)}
+    rows_ = [typed_row(id=i, product_name=p, product_rating=D(r)) for p, own in ratings.items() for i, r in enumerate(own)]
+    staging = C.stage_conformed_feed(typed_frame(spark, rows_), text_frame(spark, []))
+    buckets = {r.product_name: r.rating_popularity_bucket for r in R.quality_quadrants(staging).collect()}
+    assert buckets["D"].startswith("high_rating") and buckets["C"].startswith("low_rating")
