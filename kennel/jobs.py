@@ -81,8 +81,10 @@ def required_column_null_counts(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def conform_text_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Text feed rows strictly converted to staging form; failures are left out."""
-    return C.conform_text_feed(refresh_for(spark, source_dir).feed_text())
+    """Text feed rows strictly converted to staging form; failures go to the quarantine table."""
+    refresh = refresh_for(spark, source_dir)
+    refresh.text_rejected()
+    return C.conform_text_feed(refresh.feed_text())
 
 
 def text_conversion_errors(spark: SparkSession, source_dir: str) -> DataFrame:

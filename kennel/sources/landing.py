@@ -81,6 +81,7 @@ def read_typed_csv(
         spark.read.schema(feed_schema)
         .options(**_CSV_OPTIONS)
         .option("header", "true")
+        .option("nullValue", "\\N")  # an empty field is NULL, a quoted empty one an empty string
         .option("dateFormat", date_format)
         .option("mode", "FAILFAST")
         .csv(list(paths))
@@ -97,16 +98,16 @@ def read_text_csv(spark: SparkSession, paths: Sequence[str], base_dir: str | Non
 
     Files may order their columns differently. Each file's header line is found
     with a distributed text scan, and each parsed row picks its values by the
-    position of the column name in its own file's header. Missing values stay
-    empty strings, never NULL.
+    position of the column name in its own file's header; a file without one
+    fails the load. Missing values stay empty strings, never NULL.
     """
     path_list = list(paths)
     name_set = F.array_sort(F.array(*[F.lit(n) for n in FEED_NAMES]))
     headers = (
         spark.read.text(path_list)
         .select(F.col("_metadata.file_path").alias("_file"), F.col("value").alias("_header"))
-        .where(F.array_sort(F.split(F.regexp_replace("_header", r"\r$", ""), ",")) == name_set)
-        .select("_file", F.split(F.regexp_replace("_header", r"\r$", ""), ",").alias("_names"))
+        .where(F.array_sort(F.split(F.regexp_replace("_header", r'\r$|"', ""), ",")) == name_set)
+        .select("_file", F.split(F.regexp_replace("_header", r'\r$|"', ""), ",").alias("_names"))
         .dropDuplicates(["_file"])
     )
     positional = [f"_c{i}" for i in range(len(FEED_NAMES))]
@@ -124,7 +125,12 @@ def read_text_csv(spark: SparkSession, paths: Sequence[str], base_dir: str | Non
             F.col("_metadata.file_modification_time").alias("loaded_at"),
         )
     )
-    bound = rows.join(headers, "_file").where(F.col("_values") != F.col("_names"))
+    missing = F.raise_error(F.concat(F.lit("no header with the feed's columns in "), "_file")).cast("array<string>")
+    bound = (
+        rows.join(headers, "_file", "left")
+        .withColumn("_names", F.coalesce("_names", missing))
+        .where(F.col("_values") != F.col("_names"))
+    )
     return bound.select(
         *[
             F.coalesce(

@@ -9,13 +9,15 @@ import csv
 import os
 import tempfile
 
+import pytest
+
 from kennel.schemas import FEED_NAMES
 from kennel.sources.landing import read_text_csv, read_typed_csv
 
 
-def _write(path, header, rows):
+def _write(path, header, rows, quoting=csv.QUOTE_MINIMAL):
     with open(path, "w", newline="", encoding="utf-8") as fh:
-        w = csv.writer(fh, quoting=csv.QUOTE_MINIMAL)
+        w = csv.writer(fh, quoting=quoting)
         w.writerow(header)
         for r in rows:
             w.writerow([r[h] for h in header])
@@ -56,8 +58,24 @@ def test_typed_csv_reads_declared_types(spark):
     }
     row.update(numbers)
     row["product_description"] = 'Say "hi", then\nstop'
+    row["store_state"] = ""
     _write(os.path.join(folder, "t.csv"), FEED_NAMES, [row])
     (r,) = read_typed_csv(spark, [os.path.join(folder, "t.csv")], base_dir=folder).collect()
     assert r.id == 7 and str(r.sale_date) == "2021-03-07" and str(r.product_price) == "12.50"
     assert r.product_description == 'Say "hi", then\nstop'
     assert r.source_file == "t.csv"
+    assert r.store_state is None
+    _write(os.path.join(folder, "quoted.csv"), FEED_NAMES, [row], csv.QUOTE_ALL)
+    (r,) = read_typed_csv(spark, [os.path.join(folder, "quoted.csv")]).collect()
+    assert r.store_state == "" and r.customer_age == 30
+
+
+def test_text_csv_with_quoted_or_missing_header(spark):
+    folder = tempfile.mkdtemp(prefix="kennel-csv-")
+    quoted, headless = os.path.join(folder, "quoted.csv"), os.path.join(folder, "headless.csv")
+    _write(quoted, FEED_NAMES, [_text_values(i) for i in range(3)], csv.QUOTE_ALL)
+    assert read_text_csv(spark, [quoted]).count() == 3
+    row = _text_values(1)
+    _write(headless, [row[n] for n in FEED_NAMES], [])
+    with pytest.raises(Exception, match="no header"):
+        read_text_csv(spark, [quoted, headless]).collect()
