@@ -1,35 +0,0 @@
-"""Column-level helpers: text cleaning, strict parsing and exact arithmetic."""
-
-from kennel.functions.dates import month_start, parse_mdy_date, utc_date, utc_month_start
-from kennel.functions.numbers import (
-    exact_ratio,
-    guarded_corr,
-    mean_cents,
-    mean_hundredths,
-    mean_money,
-    money_sum,
-    parse_decimal,
-    round_half_away,
-    to_cents,
-)
-from kennel.functions.text import blank_to_null, fold_email, is_blank, strip_space
-
-__all__ = [
-    "blank_to_null",
-    "exact_ratio",
-    "fold_email",
-    "guarded_corr",
-    "is_blank",
-    "mean_cents",
-    "mean_hundredths",
-    "mean_money",
-    "money_sum",
-    "month_start",
-    "parse_decimal",
-    "parse_mdy_date",
-    "round_half_away",
-    "strip_space",
-    "to_cents",
-    "utc_date",
-    "utc_month_start",
-]

@@ -1,28 +1,15 @@
-"""Date helpers: strict month/day/year parsing and UTC calendar parts."""
+"""Date helpers: UTC calendar parts of timestamps."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kennel.functions.text import strip_space
-
-# month/day/four-digit year, leading zeros optional.
-_MDY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def parse_mdy_date(raw: Column) -> tuple[Column, Column]:
-    """Strictly parse month/day/year text to a date. Returns (value, ok).
-
-    Impossible dates such as 2/30/2023 and blanks are not ok.
-    """
-    s = strip_space(raw)
-    value = F.try_to_date(s, "M/d/yyyy")
-    ok = F.coalesce(s.rlike(_MDY) & value.isNotNull(), F.lit(False))
-    return F.when(ok, value), ok
-
-
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     micros = F.unix_micros(ts)
@@ -30,6 +17,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(days)
 
 
+def utc_midnight(day: dt.date) -> Column:
+    """The moment a UTC calendar day starts, whatever the session time zone."""
+    return F.timestamp_micros(F.lit((day - dt.date(1970, 1, 1)).days * _MICROS_PER_DAY))
+
+
 def month_start(d: Column) -> Column:
     """First day of the month of a date."""
     return F.trunc(d, "month")

@@ -1,4 +1,4 @@
-"""Exact numeric helpers: strict parsing, half-away-from-zero rounding, exact means.
+"""Exact numeric helpers: sums and means of money, ratios, correlation.
 
 Spark's decimal average rounds to six places before any final rounding, which
 can be a cent off on large groups. The helpers here keep sums in whole cents and
@@ -11,28 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kennel.functions.text import strip_space
-
-# A plain decimal number: optional sign, digits with an optional fraction.
-_PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-
-
-def parse_decimal(raw: Column, scale: int) -> tuple[Column, Column]:
-    """Strictly parse text to decimal(38, scale), rounding half away from zero.
-
-    Returns (value, ok). ``ok`` is false for blanks, thousands separators,
-    exponents, words and values too large for the type.
-    """
-    s = strip_space(raw)
-    value = s.try_cast(T.DecimalType(38, scale))
-    ok = F.coalesce(s.rlike(_PLAIN_NUMBER) & value.isNotNull(), F.lit(False))
-    return F.when(ok, value), ok
-
-
-def round_half_away(col: Column, scale: int) -> Column:
-    """Round a decimal half away from zero (Spark's round is HALF_UP on decimals)."""
-    return F.round(col, scale)
-
 
 def to_cents(amount: Column) -> Column:
     """A 2-place amount as a whole number of cents."""
@@ -65,17 +43,6 @@ def exact_ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast(T.DoubleType()), denominator.cast(T.DoubleType()))
 
 
-def mean_hundredths(values: Column) -> Column:
-    """Aggregate: exact mean of 2-place values as a double (sum of hundredths / 100n).
-
-    The sum is exact, so the result is the correctly rounded double of the true
-    mean whatever the summation order.
-    """
-    hundredths = F.sum((values * 100).cast(T.LongType()))
-    n = F.count(values)
-    return F.try_divide(hundredths.cast(T.DoubleType()), (n * 100).cast(T.DoubleType()))
-
-
 def money_sum(col: Column) -> Column:
     """Aggregate: sum of amounts as decimal(18,2)."""
     return F.sum(col).cast(T.DecimalType(18, 2))

@@ -14,16 +14,6 @@ def strip_space(col: Column) -> Column:
     return F.regexp_replace(col, _EDGE_SPACE, "")
 
 
-def blank_to_null(col: Column) -> Column:
-    """Strip white space; an empty result becomes NULL."""
-    return F.nullif(strip_space(col), F.lit(""))
-
-
-def is_blank(col: Column) -> Column:
-    """True for an empty or white-space-only string."""
-    return strip_space(col) == F.lit("")
-
-
 def fold_email(col: Column) -> Column:
     """E-mail compared ignoring case and surrounding white space."""
     return F.lower(strip_space(col))

@@ -19,7 +19,9 @@ from kennel.plans import incremental as I
 from kennel.plans import quality as Q
 from kennel.plans import reports as R
 from kennel.plans.refresh import Refresh, landed_state, register_views
-from kennel.sources.landing import read_feed_text, read_feed_typed
+from kennel.session import output_root
+from kennel.sources.landing import read_feed_text, read_feed_typed, table_path
+from kennel.sources.tables import continued_folder
 from kennel.streaming import feeds as ST
 from kennel.streaming.feeds import StreamPaths
 
@@ -466,7 +468,7 @@ def incremental_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     refresh = refresh_for(spark, source_dir)
     typed, text = refresh.feed_typed(), refresh.feed_text()
-    loader = I.IncrementalLoader(spark, f"{refresh.root}/incremental")
+    loader = I.IncrementalLoader(spark, continued_folder(spark, f"{refresh.root}/incremental", refresh.sources))
     for cutoff in I.load_cutoffs(typed, text, 3):
         loader.run(typed, text, loaded_before=cutoff)
     loader.run(typed, text)
@@ -474,54 +476,55 @@ def incremental_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_key_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stable customer keys as assigned by daily load batches."""
-    return I.customer_key_upsert(refresh_for(spark, source_dir).staging())
+    """Stable customer keys: new e-mails are merged into the stored key table."""
+    refresh = refresh_for(spark, source_dir)
+    tables = I.CustomerTables(spark, continued_folder(spark, f"{refresh.root}/customer_keys", refresh.sources))
+    return tables.merge_keys(refresh.staging())
 
 
 def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Versioned history of customer attributes by load day."""
-    return I.customer_history_scd2(refresh_for(spark, source_dir).staging())
+    """Versioned history of customer attributes: new load days are merged into the stored table."""
+    refresh = refresh_for(spark, source_dir)
+    tables = I.CustomerTables(spark, continued_folder(spark, f"{refresh.root}/customer_history", refresh.sources))
+    return tables.merge_history(refresh.staging())
 
 
 # ---------------------------------------------------------------- streaming
 
 
-def _streams(spark: SparkSession, source_dir: str) -> StreamPaths:
-    """Stream sources are this refresh's landing tables; outputs live beside them."""
-    refresh = refresh_for(spark, source_dir)
-    refresh.feed_typed()
-    refresh.feed_text()
-    store = refresh.store
+def _stream(spark: SparkSession, source_dir: str, name: str) -> StreamPaths:
+    """The landed files as stream sources, and the folder in which this stream goes on after a restart."""
+    root = f"{output_root(spark, source_dir)}/streams/{name}"
     return StreamPaths(
-        typed_dir=store.path("landing", "feed_typed"),
-        text_dir=store.path("landing", "feed_text"),
-        out_root=f"{store.root}/streams/{refresh.run_id}",
+        typed_path=table_path(source_dir, "feed_typed"),
+        text_path=table_path(source_dir, "feed_text"),
+        out_root=continued_folder(spark, root, landed_state(spark, source_dir)),
     )
 
 
 def stream_ingest_to_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Both landing tables streamed into staging, exactly once across restarts."""
-    return ST.ingest_to_staging(spark, _streams(spark, source_dir))
+    return ST.ingest_to_staging(spark, _stream(spark, source_dir, "staging"))
 
 
 def stream_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly trend maintained by a streaming aggregation."""
-    return ST.monthly_trend(spark, _streams(spark, source_dir))
+    return ST.monthly_trend(spark, _stream(spark, source_dir, "monthly_trend"))
 
 
 def stream_store_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily store revenue from rows loaded within seven days after the sale day."""
-    return ST.store_daily_revenue(spark, _streams(spark, source_dir))
+    return ST.store_daily_revenue(spark, _stream(spark, source_dir, "store_daily_revenue"))
 
 
 def stream_late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows too late for the daily store stream."""
-    return ST.late_rows(spark, _streams(spark, source_dir))
+    return ST.late_rows(spark, _stream(spark, source_dir, "late_rows"))
 
 
 def stream_dedup_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct converted rows from the streams, earliest copy kept."""
-    return ST.dedup_rows(spark, _streams(spark, source_dir))
+    return ST.dedup_rows(spark, _stream(spark, source_dir, "dedup_rows"))
 
 
 # ---------------------------------------------------------------- estimates, graphs, learning

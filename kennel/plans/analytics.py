@@ -278,8 +278,3 @@ def monthly_revenue_restatement(staging: DataFrame) -> DataFrame:
         F.sum("_rev").over(w).cast(T.DecimalType(18, 2)).alias("revenue_as_of"),
         F.sum("_rows").over(w).cast(T.LongType()).alias("rows_as_of"),
     )
-
-
-def load_dates(staging: DataFrame) -> DataFrame:
-    """Staging with the UTC load date of each row."""
-    return staging.withColumn("load_date", utc_date(F.col("loaded_at")))

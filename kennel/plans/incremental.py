@@ -3,13 +3,16 @@
 ``IncrementalLoader`` appends each newly landed file to an incremental
 staging table exactly once. Every run writes its rows into a batch folder
 named by the next batch number and only then appends the batch's files to a
-commit log; readers see only committed batches. A run stopped before its
+commit log, in one file; readers see only committed batches. A run stopped before its
 commit leaves an uncommitted folder that the next run, taking the same batch
 number, overwrites, so a restart neither loses nor doubles a file.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,8 +21,9 @@ from kennel.operators.keys import dense_key
 from kennel.operators.survivor import survivor_aggregates, survivor_columns
 from kennel.plans import conform as C
 from kennel.plans.warehouse import CUSTOMERS
-from kennel.functions.dates import utc_date
+from kennel.functions.dates import utc_date, utc_midnight
 from kennel.schemas import STAGING_NAMES, STAGING_SCHEMA
+from kennel.sources.tables import newest_record, put_record
 
 _LOG_SCHEMA = "batch long, source_system string, source_file string, loaded_at timestamp, rows_staged long, rows_rejected long"
 
@@ -51,7 +55,7 @@ class IncrementalLoader:
             return self.spark.createDataFrame([], STAGING_SCHEMA)
         committed = self.loaded_files().select("batch").distinct()
         rows = self.spark.read.parquet(self.batches_path)
-        return rows.join(F.broadcast(committed), "batch", "left_semi").select(*STAGING_NAMES)
+        return rows.join(committed, "batch", "left_semi").select(*STAGING_NAMES)
 
     def run(self, typed: DataFrame, text: DataFrame, loaded_before=None) -> int:
         """Load every file not yet committed (optionally only files loaded before a time).
@@ -59,17 +63,28 @@ class IncrementalLoader:
         Returns the number of files this run committed.
         """
         log = self.loaded_files()
-        done = log.select("source_system", "source_file")
         batch = int(log.agg(F.coalesce(F.max("batch"), F.lit(0))).first()[0]) + 1
+        files = (
+            typed.select(F.lit("typed").alias("source_system"), "source_file", "loaded_at")
+            .unionByName(text.select(F.lit("text").alias("source_system"), "source_file", "loaded_at"))
+            .groupBy("source_system", "source_file")
+            .agg(F.min("loaded_at").alias("loaded_at"), F.max("loaded_at").alias("_last"))
+            .join(log, ["source_system", "source_file"], "left_anti")
+        )
+        if loaded_before is not None:
+            files = files.where(F.col("_last") < F.lit(loaded_before))
+        files_dir = f"{self.root}/pending_files/batch={batch}"
+        files.write.mode("overwrite").parquet(files_dir)
+        files = self.spark.read.parquet(files_dir)
+        n, first, last = files.agg(F.count(F.lit(1)), F.min("loaded_at"), F.max("_last")).first()
+        if n == 0:
+            return 0
 
         def new_rows(df: DataFrame, system: str) -> DataFrame:
-            if loaded_before is not None:
-                df = df.where(F.col("loaded_at") < F.lit(loaded_before))
-            return (
-                df.withColumn("source_system", F.lit(system))
-                .join(done, ["source_system", "source_file"], "left_anti")
-                .drop("source_system")
-            )
+            # The range of load times reaches the scan, which skips older row groups.
+            names = files.where(F.col("source_system") == system).select("source_file")
+            landed = F.col("loaded_at").isNull() | F.col("loaded_at").between(F.lit(first), F.lit(last))
+            return df.where(landed).join(names, "source_file", "left_semi").select(*df.columns)
 
         typed_new = new_rows(typed, "typed")
         text_new = new_rows(text, "text")
@@ -82,12 +97,6 @@ class IncrementalLoader:
         C.quarantine_text_feed(text_new).write.mode("overwrite").parquet(rejected_dir)
         batch_rows = self.spark.read.parquet(batch_dir)
         batch_rejected = self.spark.read.parquet(rejected_dir)
-        files = (
-            typed_new.select(F.lit("typed").alias("source_system"), "source_file", "loaded_at")
-            .unionByName(text_new.select(F.lit("text").alias("source_system"), "source_file", "loaded_at"))
-            .groupBy("source_system", "source_file")
-            .agg(F.min("loaded_at").alias("loaded_at"))
-        )
         staged_counts = batch_rows.groupBy(F.col("_source_system").alias("source_system"), "source_file").agg(
             F.count(F.lit(1)).alias("_staged")
         )
@@ -106,13 +115,8 @@ class IncrementalLoader:
                 F.coalesce("_rejected", F.lit(0)).cast(T.LongType()).alias("rows_rejected"),
             )
         )
-        # Materialize the entries once, then append them: the append is the commit.
-        entries_dir = f"{self.root}/pending_entries/batch={batch}"
-        entries.write.mode("overwrite").parquet(entries_dir)
-        entries = self.spark.read.parquet(entries_dir)
-        n = entries.count()
-        if n:
-            entries.write.mode("append").parquet(self.log_path)
+        # One file, so that the append commits all of the batch's files or none of them.
+        entries.coalesce(1).write.mode("append").parquet(self.log_path)
         return n
 
     def file_report(self) -> DataFrame:
@@ -133,62 +137,106 @@ def load_cutoffs(typed: DataFrame, text: DataFrame, runs: int) -> list:
     return list(times or [])
 
 
-def merge_customer_keys(keys: DataFrame, batch: DataFrame, load_date) -> DataFrame:
-    """Add the e-mails first seen in a batch after the largest existing key.
-
-    keys: (customer_email, customer_id, first_load_date). Known e-mails keep
-    their key; new ones are numbered in binary e-mail order.
-    """
-    new = batch.select("customer_email").distinct().join(keys.select("customer_email"), "customer_email", "left_anti")
-    start = keys.agg(F.coalesce(F.max("customer_id"), F.lit(0))).scalar()
-    numbered = dense_key(new, ["customer_email"], "_n")
-    return keys.unionByName(
-        numbered.select(
-            "customer_email",
-            (F.col("_n") + start).cast(T.LongType()).alias("customer_id"),
-            F.lit(load_date).cast(T.DateType()).alias("first_load_date"),
-        )
-    )
-
-
-def customer_key_upsert(staging: DataFrame) -> DataFrame:
-    """Customer keys as daily batch merges assign them, computed in one pass.
+def merge_customer_keys(keys: DataFrame, staging: DataFrame) -> DataFrame:
+    """Keys of the staged e-mails that have none yet, numbered after the largest key.
 
-    Applying merge_customer_keys batch by batch in load-date order numbers each
-    e-mail after all e-mails of earlier batches, in e-mail order within its
-    batch: exactly the dense order of (first load date, e-mail).
+    keys: (customer_email, customer_id, first_load_date). All pending load dates
+    are merged at once: numbering by (first load date, e-mail) gives each e-mail
+    the key that a merge per date would have given it.
     """
     first_seen = staging.groupBy("customer_email").agg(F.min(utc_date(F.col("loaded_at"))).alias("first_load_date"))
-    keyed = dense_key(first_seen, ["first_load_date", "customer_email"], "customer_id")
-    return keyed.select("customer_email", "customer_id", "first_load_date")
+    new = first_seen.join(keys.select("customer_email"), "customer_email", "left_anti")
+    start = int(keys.agg(F.coalesce(F.max("customer_id"), F.lit(0))).first()[0])
+    return dense_key(new, ["first_load_date", "customer_email"], "_n").select(
+        "customer_email", (F.col("_n") + start).cast(T.LongType()).alias("customer_id"), "first_load_date"
+    )
 
 
 _HISTORY = ("customer_first_name", "customer_last_name", "customer_country", "customer_postal_code")
 
 
-def customer_history_scd2(staging: DataFrame) -> DataFrame:
-    """Versioned history of customer names, country and postal code by load day.
+def merge_customer_history(history: DataFrame, staging: DataFrame, since: dt.date | None) -> DataFrame:
+    """The history of customer names, country and postal code with the load days from `since` on merged in.
 
     Each (e-mail, day) takes its values by the customer dimension's survivor
-    rule; a day whose values differ from the open version opens a new one. The
-    windows run per e-mail over its load days, never over raw rows.
+    rule; a day whose values differ from the open version opens a new one.
+    Versions opened before `since` (None: there are none) stay; later ones are
+    derived again, as their day may have received more files. The windows run
+    per e-mail over versions and new load days, never over raw rows.
     """
+    day = utc_date(F.col("loaded_at"))
+    pending = staging if since is None else staging.where(F.col("loaded_at") >= utc_midnight(since))
     daily = (
-        staging.select("id", "customer_email", utc_date(F.col("loaded_at")).alias("day"), *CUSTOMERS.required, *CUSTOMERS.optional)
+        pending.select("id", "customer_email", day.alias("day"), *CUSTOMERS.required, *CUSTOMERS.optional)
         .groupBy("customer_email", "day")
         .agg(*survivor_aggregates(CUSTOMERS.required, CUSTOMERS.optional))
         .select("customer_email", "day", *survivor_columns(CUSTOMERS.required, CUSTOMERS.optional))
         .select("customer_email", "day", *_HISTORY)
     )
-    w = Window.partitionBy("customer_email").orderBy("day")
+    if since is not None:
+        kept = history.where(F.col("valid_from") < F.lit(since))
+        daily = daily.unionByName(kept.select("customer_email", F.col("valid_from").alias("day"), *_HISTORY))
+    by_day = Window.partitionBy("customer_email").orderBy("day")
     values = F.struct(*_HISTORY)
-    changed = F.lag(values).over(w).isNull() | ~F.lag(values).over(w).eqNullSafe(values)
-    versions = daily.withColumn("_first", F.row_number().over(w) == 1).withColumn("_changed", changed)
-    versions = versions.where(F.col("_first") | F.col("_changed"))
-    wv = Window.partitionBy("customer_email").orderBy("day")
-    return versions.select(
-        "customer_email",
-        F.col("day").alias("valid_from"),
-        F.lead("day").over(wv).alias("valid_to"),
-        *_HISTORY,
-    ).withColumn("is_current", F.col("valid_to").isNull())
+    opens = ~F.lag(values).over(by_day).eqNullSafe(values)
+    return (
+        daily.withColumn("_opens", opens)
+        .where("_opens")
+        .select("customer_email", F.col("day").alias("valid_from"), F.lead("day").over(by_day).alias("valid_to"), *_HISTORY)
+        .withColumn("is_current", F.col("valid_to").isNull())
+    )
+
+
+class CustomerTables:
+    """Stored customer keys and customer history, into which each run merges new loads.
+
+    A merge writes new folders and then points to them by one small record, so a
+    run that stops midway changes nothing and can simply be started again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _write(self, df: DataFrame, table: str) -> str:
+        path = f"{self.root}/{table}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return path
+
+    def merge_keys(self, staging: DataFrame) -> DataFrame:
+        """Give every new e-mail its key; returns all keys. Stored keys never change."""
+        record = newest_record(self.spark, f"{self.root}/keys") or {"paths": []}
+        if record["paths"]:
+            keys = self.spark.read.parquet(*record["paths"])
+        else:
+            keys = self.spark.createDataFrame([], "customer_email string, customer_id long, first_load_date date")
+        added = self._write(merge_customer_keys(keys, staging), "new-keys")
+        if record["paths"] and self.spark.read.parquet(added).isEmpty():
+            return keys
+        paths = [*record["paths"], added]
+        put_record(self.spark, f"{self.root}/keys", {"paths": paths})
+        return self.spark.read.parquet(*paths)
+
+    def merge_history(self, staging: DataFrame) -> DataFrame:
+        """Merge the load days since the last merge into the history; returns all of it.
+
+        The last merged day is merged again, as it may have received more files.
+        If rows arrived for days before it, the history is derived anew.
+        """
+        record = newest_record(self.spark, f"{self.root}/history")
+        history, since = None, None
+        if record:
+            history = self.spark.read.parquet(record["path"])
+            since = dt.date.fromisoformat(record["last_day"])
+            if _rows_before(staging, since) != record["rows_before"]:
+                since = None
+        last_day = staging.agg(utc_date(F.max("loaded_at"))).first()[0]
+        path = self._write(merge_customer_history(history, staging, since), "history-table")
+        if last_day is not None:
+            state = {"path": path, "last_day": last_day.isoformat(), "rows_before": _rows_before(staging, last_day)}
+            put_record(self.spark, f"{self.root}/history", state)
+        return self.spark.read.parquet(path)
+
+
+def _rows_before(staging: DataFrame, day: dt.date) -> int:
+    return staging.where(F.col("loaded_at") < utc_midnight(day)).count()

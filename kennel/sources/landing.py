@@ -23,28 +23,29 @@ from kennel.schemas import (
 )
 
 
-def _table_path(source_dir: str, name: str) -> str:
+def table_path(source_dir: str, name: str) -> str:
+    """Path of a landed table."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform_landed(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the declared columns in declared order with declared types."""
     return df.selectExpr(*[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields])
 
 
 def read_feed_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     """The typed landing table: 50 typed feed columns, source_file, loaded_at."""
-    return _conform(spark.read.parquet(_table_path(source_dir, "feed_typed")), TYPED_LANDING_SCHEMA)
+    return conform_landed(spark.read.parquet(table_path(source_dir, "feed_typed")), TYPED_LANDING_SCHEMA)
 
 
 def read_feed_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """The text landing table: 50 string feed columns, source_file, loaded_at."""
-    return _conform(spark.read.parquet(_table_path(source_dir, "feed_text")), TEXT_LANDING_SCHEMA)
+    return conform_landed(spark.read.parquet(table_path(source_dir, "feed_text")), TEXT_LANDING_SCHEMA)
 
 
 def read_feed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """The manifest of landed files."""
-    return spark.read.parquet(_table_path(source_dir, "feed_files")).select(
+    return spark.read.parquet(table_path(source_dir, "feed_files")).select(
         "file_name", "source_system", "landed_at", "declared_rows", "byte_size", "checksum"
     )
 

@@ -40,6 +40,61 @@ def source_state(spark: SparkSession, paths: list[str]) -> str:
     return json.dumps(sorted(found))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under a path; none if it does not exist."""
+    fs, jpath = _filesystem(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory())
+
+
+def put_record(spark: SparkSession, folder: str, content: dict) -> None:
+    """Add a small JSON file to a folder, renamed into place in one step."""
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.json"
+    fs, pending = _filesystem(spark, f"{folder}-pending/{name}")
+    out = fs.create(pending)
+    out.write(json.dumps(content).encode())
+    out.close()
+    _, parent = _filesystem(spark, folder)
+    fs.mkdirs(parent)
+    _, final = _filesystem(spark, f"{folder}/{name}")
+    if not fs.rename(pending, final):
+        raise OSError(f"could not write {final.toString()}")
+
+
+def newest_record(spark: SparkSession, folder: str) -> dict | None:
+    """Content of the newest file that put_record added to a folder; None without any."""
+    fs, parent = _filesystem(spark, folder)
+    if not fs.exists(parent):
+        return None
+    newest = max((f.getPath().toString() for f in fs.listStatus(parent)), default=None)
+    if newest is None:
+        return None
+    _, jpath = _filesystem(spark, newest)
+    stream = fs.open(jpath)
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def continued_folder(spark: SparkSession, root: str, sources: str) -> str:
+    """The folder in which a job that keeps state between its runs goes on.
+
+    sources is the source_state of the landed files. Files that landed since the
+    last run leave the folder as it is; where one was replaced or removed, what
+    was built from it no longer holds, and the job starts again in a new folder.
+    """
+    files = json.loads(sources)
+    last = newest_record(spark, f"{root}/sources")
+    if last and last["files"] == files:
+        return last["folder"]
+    goes_on = last and {tuple(f) for f in last["files"]} <= {tuple(f) for f in files}
+    folder = last["folder"] if goes_on else f"{root}/state-{uuid.uuid4().hex[:12]}"
+    put_record(spark, f"{root}/sources", {"files": files, "folder": folder})
+    return folder
+
+
 @dataclass(frozen=True)
 class PublishedTables:
     """Pointers to the finished tables of a source.
@@ -55,30 +110,12 @@ class PublishedTables:
     def publish(self, sources: str, store: TableStore) -> None:
         """Make the store's finished tables the ones later sessions read."""
         tables = [[ns, t, store.path(ns, t), n] for (ns, t), n in sorted(store.written_rows.items())]
-        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        fs, pending = _filesystem(self.spark, f"{self.root}/pending/{name}")
-        out = fs.create(pending)
-        out.write(json.dumps({"sources": sources, "tables": tables}).encode())
-        out.close()
-        _, folder = _filesystem(self.spark, f"{self.root}/published")
-        fs.mkdirs(folder)
-        _, final = _filesystem(self.spark, f"{self.root}/published/{name}.json")
-        if not fs.rename(pending, final):
-            raise OSError(f"could not publish {final.toString()}")
+        put_record(self.spark, f"{self.root}/published", {"sources": sources, "tables": tables})
 
     def adopt(self, sources: str, store: TableStore) -> None:
         """Let the store read the published tables, if they were built from these source files."""
-        fs, folder = _filesystem(self.spark, f"{self.root}/published")
-        if not fs.exists(folder):
-            return
-        newest = max((f.getPath().toString() for f in fs.listStatus(folder)), default=None)
-        if newest is None:
-            return
-        fs, jpath = _filesystem(self.spark, newest)
-        stream = fs.open(jpath)
-        content = json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-        stream.close()
-        if content["sources"] == sources:
+        content = newest_record(self.spark, f"{self.root}/published")
+        if content and content["sources"] == sources:
             for namespace, table, path, rows in content["tables"]:
                 store.adopted[(namespace, table)] = path
                 store.written_rows[(namespace, table)] = rows
@@ -135,9 +172,4 @@ class TableStore:
 
     def list_tables(self, namespace: str) -> list[str]:
         """Names of the tables stored in a namespace."""
-        fs, jpath = _filesystem(self.spark, f"{self.root}/{namespace}")
-        if not fs.exists(jpath):
-            return []
-        return sorted(
-            status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()
-        )
+        return list_folders(self.spark, f"{self.root}/{namespace}")

@@ -2,47 +2,41 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from kennel.functions import blank_to_null, mean_cents, parse_decimal, parse_mdy_date
+from kennel.functions.numbers import mean_cents
 from kennel.plans import conform as C
 from tests.feed_rows import text_frame, text_row
 
 
-def test_parse_decimal_rounds_half_away_and_rejects_malformed(spark):
-    raw = ["2.5", "-2.5", " 1.005 ", "3.0", "1,250.00", "n/a", "", " ", "1e3", "\t7\t", "-0.5"]
-    df = spark.createDataFrame([(r,) for r in raw], "s string")
-    whole, ok0 = parse_decimal(F.col("s"), 0)
-    cents, ok2 = parse_decimal(F.col("s"), 2)
-    got = {r.s: (r.w, r.o0, r.c, r.o2) for r in df.select("s", whole.alias("w"), ok0.alias("o0"), cents.alias("c"), ok2.alias("o2")).collect()}
-    assert got["2.5"][:2] == (Decimal(3), True)
-    assert got["-2.5"][:2] == (Decimal(-3), True)
-    assert got["-0.5"][:2] == (Decimal(-1), True)
-    assert got[" 1.005 "][2:] == (Decimal("1.01"), True)
-    assert got["3.0"][:2] == (Decimal(3), True)
-    assert got["\t7\t"][:2] == (Decimal(7), True)
-    for bad in ["1,250.00", "n/a", "", " ", "1e3"]:
-        assert got[bad] == (None, False, None, False), bad
-
-
-def test_parse_dates_strictly(spark):
-    raw = ["3/7/2022", " 12/31/2022 ", "01/05/2022", "2/30/2023", "", "2022-01-05", "1/5/22", "13/1/2022"]
-    df = spark.createDataFrame([(r,) for r in raw], "s string")
-    value, ok = parse_mdy_date(F.col("s"))
-    got = {r.s: (str(r.v) if r.v else None, r.ok) for r in df.select("s", value.alias("v"), ok.alias("ok")).collect()}
-    assert got["3/7/2022"] == ("2022-03-07", True)
-    assert got[" 12/31/2022 "] == ("2022-12-31", True)
-    assert got["01/05/2022"] == ("2022-01-05", True)
-    for bad in ["2/30/2023", "", "2022-01-05", "1/5/22", "13/1/2022"]:
-        assert got[bad] == (None, False), bad
-
-
-def test_blank_to_null_strips_tabs_but_keeps_leading_zeros(spark):
-    df = spark.createDataFrame([("\t\t",), ("  ",), ("00123",), (" ab ",)], "s string")
-    got = [r.v for r in df.select(blank_to_null(F.col("s")).alias("v")).collect()]
-    assert got == [None, None, "00123", "ab"]
+def converted(spark, column: str, raw: list[str]) -> dict:
+    """Staged value of each raw text in one column; rows with a rejected text are missing."""
+    rows = [text_row(id=str(i), **{column: value}) for i, value in enumerate(raw)]
+    return {raw[int(r.id)]: r[column] for r in C.conform_text_feed(text_frame(spark, rows)).collect()}
+
+
+def test_numbers_round_half_away_and_malformed_ones_are_rejected(spark):
+    bad = ["1,250.00", "n/a", "", " ", "1e3"]
+    assert converted(spark, "sale_quantity", ["2.5", "-2.5", "-0.5", "3.0", "\t7\t", *bad]) == {
+        "2.5": 3, "-2.5": -3, "-0.5": -1, "3.0": 3, "\t7\t": 7,
+    }
+    assert converted(spark, "product_price", [" 1.005 ", *bad]) == {" 1.005 ": Decimal("1.01")}
+
+
+def test_dates_are_month_day_and_four_digit_year(spark):
+    bad = ["2/30/2023", "", "2022-01-05", "1/5/22", "13/1/2022"]
+    assert converted(spark, "sale_date", ["3/7/2022", " 12/31/2022 ", "01/05/2022", *bad]) == {
+        "3/7/2022": dt.date(2022, 3, 7), " 12/31/2022 ": dt.date(2022, 12, 31), "01/05/2022": dt.date(2022, 1, 5),
+    }
+
+
+def test_blank_optional_text_becomes_null_and_leading_zeros_stay(spark):
+    assert converted(spark, "customer_postal_code", ["\t\t", "  ", "00123", " ab "]) == {
+        "\t\t": None, "  ": None, "00123": "00123", " ab ": "ab",
+    }
 
 
 def test_mean_cents_rounds_exact_quotient_once(spark):

@@ -38,35 +38,53 @@ def test_loader_restarts_without_loss_or_duplicates(spark, data_root):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_customer_keys_match_batch_by_batch_merges(spark):
+def staged(spark, rows: list[dict]):
+    return C.stage_conformed_feed(typed_frame(spark, rows), spark.createDataFrame([], TEXT_LANDING_SCHEMA))
+
+
+def test_customer_keys_stay_when_later_loads_are_merged(spark):
     rows = [
         typed_row(id=1, customer_email="m@x", loaded_at=day(1)),
         typed_row(id=2, customer_email="b@x", loaded_at=day(1)),
-        typed_row(id=3, customer_email="a@x", loaded_at=day(2)),
-        typed_row(id=4, customer_email="b@x", loaded_at=day(2)),
-        typed_row(id=5, customer_email="c@x", loaded_at=day(3)),
+        typed_row(id=3, customer_email="z@x", loaded_at=day(2)),
+        typed_row(id=4, customer_email="b@x", loaded_at=day(3)),
+        typed_row(id=5, customer_email="a@x", loaded_at=day(3)),
     ]
-    staging = C.stage_conformed_feed(typed_frame(spark, rows), spark.createDataFrame([], TEXT_LANDING_SCHEMA))
-    closed = {r.customer_email: r.customer_id for r in I.customer_key_upsert(staging).collect()}
-    keys = spark.createDataFrame([], "customer_email string, customer_id long, first_load_date date")
-    for d in (1, 2, 3):
-        batch = staging.where(F.dayofmonth("loaded_at") == d)
-        keys = I.merge_customer_keys(keys, batch, dt.date(2023, 1, d))
-    merged = {r.customer_email: r.customer_id for r in keys.collect()}
-    assert closed == merged == {"b@x": 1, "m@x": 2, "a@x": 3, "c@x": 4}
+    expected = {"b@x": 1, "m@x": 2, "z@x": 3, "a@x": 4}
+    at_once = I.CustomerTables(spark, tempfile.mkdtemp(prefix="kennel-keys-"))
+    assert {r.customer_email: r.customer_id for r in at_once.merge_keys(staged(spark, rows)).collect()} == expected
+    root = tempfile.mkdtemp(prefix="kennel-keys-")
+    first = I.CustomerTables(spark, root).merge_keys(staged(spark, rows[:2]))
+    # Each run opens the stored tables anew, as after a restart.
+    for _ in range(2):
+        merged = I.CustomerTables(spark, root).merge_keys(staged(spark, rows))
+        assert {r.customer_email: r.customer_id for r in merged.collect()} == expected
+    assert {r.customer_email: r.customer_id for r in first.collect()} == {"b@x": 1, "m@x": 2}
 
 
-def test_history_opens_a_version_only_on_change(spark):
+def test_history_is_the_same_merged_in_parts_or_at_once(spark):
     rows = [
         typed_row(id=1, customer_email="a@x", customer_country="PL", loaded_at=day(1)),
+        typed_row(id=9, customer_email="b@x", customer_country="PL", loaded_at=day(1)),
         typed_row(id=2, customer_email="a@x", customer_country="PL", loaded_at=day(2)),
-        typed_row(id=3, customer_email="a@x", customer_country="DE", loaded_at=day(3)),
-        typed_row(id=4, customer_email="a@x", customer_country="PL", loaded_at=day(4)),
+        typed_row(id=4, customer_email="a@x", customer_country="DE", loaded_at=day(3)),
+        # Lands later on a day that was merged already, and decides that day's values.
+        typed_row(id=3, customer_email="a@x", customer_country="FR", loaded_at=day(3)),
+        typed_row(id=5, customer_email="a@x", customer_country="PL", loaded_at=day(4)),
     ]
-    staging = C.stage_conformed_feed(typed_frame(spark, rows), spark.createDataFrame([], TEXT_LANDING_SCHEMA))
-    got = sorted((str(r.valid_from), str(r.valid_to), r.customer_country, r.is_current) for r in I.customer_history_scd2(staging).collect())
-    assert got == [
-        ("2023-01-01", "2023-01-03", "PL", False),
-        ("2023-01-03", "2023-01-04", "DE", False),
-        ("2023-01-04", "None", "PL", True),
+    expected = [
+        ("a@x", "2023-01-01", "2023-01-03", "PL", False),
+        ("a@x", "2023-01-03", "2023-01-04", "FR", False),
+        ("a@x", "2023-01-04", "None", "PL", True),
+        ("b@x", "2023-01-01", "None", "PL", True),
     ]
+
+    def versions(df):
+        return sorted((r.customer_email, str(r.valid_from), str(r.valid_to), r.customer_country, r.is_current) for r in df.collect())
+
+    root = tempfile.mkdtemp(prefix="kennel-history-")
+    for n in (1, 4, 6, 6):
+        merged = I.CustomerTables(spark, root).merge_history(staged(spark, rows[:n]))
+    assert versions(merged) == expected
+    at_once = I.CustomerTables(spark, tempfile.mkdtemp(prefix="kennel-history-"))
+    assert versions(at_once.merge_history(staged(spark, rows))) == expected
