@@ -197,10 +197,11 @@ def resolve_fact(
             # one file, and reading two narrow columns keeps the scan pruned.
             F.xxhash64("source_file", "id").alias("_row_hash"),
         )
-        .join(customers.select("customer_email", "customer_id"), "customer_email")
-        .join(sellers.select("seller_email", "seller_id"), "seller_email")
+        # Small dimensions first, so that the large joins shuffle keys instead of names.
         .join(products.select("product_name", "product_id"), "product_name")
         .join(stores.select("store_name", "store_id"), "store_name")
+        .join(customers.select("customer_email", "customer_id"), "customer_email")
+        .join(sellers.select("seller_email", "seller_id"), "seller_email")
     )
 
 
