@@ -22,9 +22,10 @@ from kennel.session import scratch_path
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as well predicted by a model of trusted text as trusted documents are."""
-    judged = judge_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return judged.where("keep").select(*docs.columns)
+    """Documents as well predicted by a model of trusted text as trusted documents are, without those labelled toxic."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    toxic = labels.where("toxic = 1").select("doc_id").distinct()
+    return judge_quality(docs, labels).where("keep").join(toxic, "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

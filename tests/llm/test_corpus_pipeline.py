@@ -18,11 +18,12 @@ def test_each_stage_takes_effect(spark):
     texts[61] = f"{prose(80)} {item} {prose(80)}"  # quotes the benchmark
     texts[62], texts[63] = f"{prose(90)} {passage}", f"{passage} {prose(90)}"
     texts[64] = "BUY!! CHEAP!! " * 50
+    texts[65] = prose(150)  # labelled toxic
     folder = tempfile.mkdtemp(prefix="kennel-corpus-")
     rows = [(d, t, "en", "made up", len(t)) for d, t in texts.items()]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(d, int(d < 64), 0) for d in texts], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(d, int(d != 64), int(d == 65)) for d in texts], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     out = {r.doc_id: r.n_tokens for r in corpus_pipeline.run(spark, folder).collect()}
-    assert set(texts) - set(out) == {60, 61, 64}
+    assert set(texts) - set(out) == {60, 61, 64, 65}
     assert out[63] < 0.75 * out[62]
