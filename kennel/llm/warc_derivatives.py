@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SILENT = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# A head may lack its end tag; of what it can hold, only these elements have text.
+_SILENT = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)", re.S | re.I)
 _TAG = re.compile(r"""</?([a-z][a-z0-9]*)\b(?:[^>"']|"[^"]*"|'[^']*')*+>|<[!?][^>]*>""", re.I)
 _INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)

@@ -35,3 +35,13 @@ def test_records_refer_to_their_response(spark):
 def test_unclosed_markup_ends():
     assert plain_text("a<p>b<script>x") == "a\nb"
     assert plain_text("<" * 50_000 + "a '\"") != ""
+
+
+def test_a_head_without_end_tag_leaves_the_text():
+    page = "<html><head><title>T</title><meta name=a><script>if (a<b) '<div>'</script>"
+    assert plain_text(page + "<body><p>one</p>two") == "one\ntwo"
+    assert plain_text(page + "<h1>one</h1><header>two</header>") == "one\ntwo"
+
+
+def test_custom_elements_are_not_taken_for_silent_ones():
+    assert plain_text("<template-card>one</template-card><p>two</p><style-guide>three") == "one\ntwo\nthree"
