@@ -8,9 +8,13 @@ import re
 from kennel.llm.decontamination import leaked_items
 
 
-def _set(text):
+def _set(text, size=5):
     words = re.findall(r"\w+", (text or "").lower())
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+
+
+def _size(item):
+    return min(5, len(re.findall(r"\w+", item or ""))) or 5
 
 
 def test_matches_brute_force(spark):
@@ -32,10 +36,10 @@ def test_matches_brute_force(spark):
         spark.createDataFrame([(i, t, "z") for i, t in items], "item_id long, text string, doc_id string"),
     ).collect()
     expected = {
-        (d, i, len(_set(q)), len(_set(q) & _set(t)))
+        (d, i, len(_set(q, _size(q))), len(_set(q, _size(q)) & _set(t, _size(q))))
         for d, t in docs
         for i, q in items
-        if _set(q) and len(_set(q) & _set(t)) >= 0.8 * len(_set(q)) - 1e-9
+        if _set(q, _size(q)) and len(_set(q, _size(q)) & _set(t, _size(q))) >= 0.8 * len(_set(q, _size(q))) - 1e-9
     }
     assert expected
     assert sorted([(r.doc_id, r.item_id, r.n_shingles, r.n_shared) for r in got], key=str) == sorted(expected, key=str)
@@ -46,3 +50,10 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
     assert leaked_items(docs, items).count() == 0
     assert leaked_items(spark.createDataFrame([(1, "one two three four five six")], "doc_id long, text string"), items.limit(0)).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = [(1, "Name the capital"), (2, "\u6c34\u306e\u5316\u5b66\u5f0f\u306f\u4f55\u3067\u3059\u304b"), (3, "Why?")]
+    docs = [(1, "so name: the capital!"), (2, "\u554f\u984c" + items[1][1] + "\u7b54\u3048"), (3, "name a capital"), (4, "\u6c34\u306f\u4f55\u3067\u3059\u304b")]
+    got = leaked_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(1, 1), (2, 2)]
