@@ -3,8 +3,8 @@
 Texts that occur more than once in a language are collapsed first: a text is
 split into terms once, and its counts are added for every source that has it,
 weighted by how many copies each source holds. Sources are then compared on the
-terms that occur in at least one of the two: what all other terms add depends
-only on the totals of both sources and is added as one product.
+terms that at least one of the two uses: what all other terms add depends only
+on the totals of both sources and is added as one product.
 
 All figures are whole numbers. A term's share in a source is its smoothed
 frequency in parts of SHARE_UNIT, and the distance of two shares p and q is
@@ -18,7 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kennel.llm.worker import send_small_batches
@@ -29,8 +30,8 @@ SHARE_UNIT = 1_000_000_000
 _SMOOTHING = 2
 #: Terms counted in a task before their counts are handed on.
 _HELD_TERMS = 200_000
-#: Terms compared in one task, and sources whose rows of the table of pairs it holds.
-_SLICE_TERMS, _BLOCK = 20_000, 512
+#: Cells of a table of terms by sources in one task, and sources that it compares with all others.
+_CELLS, _BLOCK = 2_000_000, 512
 
 # Bytes that belong to a term (letters and everything beyond ASCII), with A-Z lower-cased; others become spaces.
 _TERM_BYTES = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -93,90 +94,60 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
-def _share(count: Column) -> Column:
-    """Smoothed share of a count, from the columns total and terms of its source."""
-    wide = (count + _SMOOTHING).cast("decimal(20,0)") * F.lit(SHARE_UNIT)
-    whole = (F.col("total").cast("decimal(20,0)") + _SMOOTHING * F.col("terms")).cast("decimal(38,0)")
-    return F.call_function("div", wide.cast("decimal(38,0)"), whole) + 1
+def _shares(counts: np.ndarray, totals: np.ndarray, terms: int) -> np.ndarray:
+    """Smoothed shares of counts, by long division in three steps, none of which exceeds 64 bits."""
+    whole = totals + _SMOOTHING * terms
+    share, rest = np.divmod(counts + _SMOOTHING, whole)
+    for _ in range(3):
+        digits, rest = np.divmod(rest * 1000, whole)
+        share = share * 1000 + digits
+    return share + 1
 
 
-def _distance(p: Column, q: Column) -> Column:
-    return F.call_function("div", (p - q) * (p - q), p + q)
-
-
-_ADDED = pa.schema([("lang", pa.string()), ("a", pa.int32()), ("b", pa.int32()), ("twice", pa.int64())])
-
-
-def _distances(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+def _distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // (p + q)
 
 
-def _compare(shares: pa.Table, absent: pa.Table) -> pa.Table:
-    """What the terms of one slice add to the distances of a block of sources from all others.
-
-    shares has one row per term with the numbers and shares of the sources that
-    use it; absent holds the share of an unused term for every source. A term
-    adds the difference from the distance of two sources that both lack it. It
-    counts twice where only the first source has it, as the pair in reverse
-    order does not see it, and once where both have it.
-    """
-    if not shares.num_rows:
-        return _ADDED.empty_table()
-    block = shares["block"][0].as_py()
-    without = absent["shares"].combine_chunks().flatten().to_numpy()
-    rows = np.arange(block * _BLOCK, min(len(without), (block + 1) * _BLOCK))
-    neither = _distances(without[rows, None], without[None, :])
-    total = np.zeros_like(neither)
-    for sources, share in zip(shares["sources"], shares["shares"], strict=True):
-        sources, share = sources.values.to_numpy(), share.values.to_numpy()
-        mine = (sources >= rows[0]) & (sources <= rows[-1])
-        others = without.copy()
-        others[sources] = share
-        at = sources[mine] - rows[0]
-        weight = np.full(len(without), 2)
-        weight[sources] = 1
-        total[at] += (_distances(share[mine, None], others[None, :]) - neither[at]) * weight
-    a, b = np.nonzero(total)
-    return pa.table([pa.repeat(shares["lang"][0], len(a)), rows[a].astype(np.int32), b.astype(np.int32), total[a, b]], schema=_ADDED)
-
-
-def _pair_distances(kept: DataFrame, groups: DataFrame) -> DataFrame:
-    """(lang, source, item, value) for every two different sources of a language.
-
-    kept has the share p of each term that a source uses; groups has every
-    source with its number and its share of an unused term.
-    """
-    numbered = kept.join(groups.select("lang", "source", "number"), ["lang", "source"])
-    terms = numbered.groupBy("lang", "term").agg(F.collect_list(F.struct("number", "p")).alias("uses"))
-    slices = F.ceil(F.col("terms") / _SLICE_TERMS)
-    absent = groups.groupBy("lang").agg(
-        F.max(slices).alias("slices"), F.array_sort(F.collect_list(F.struct("number", "absent"))).alias("all")
-    )
-    blocks = F.explode(F.sequence(F.lit(0), F.call_function("div", F.size("all") - 1, F.lit(_BLOCK)).cast("int")))
-    heads = (
-        absent.select("lang", "slices", F.col("all.absent").alias("shares"), "all")
-        .select("lang", "slices", "shares", blocks.alias("block"))
-        .select("lang", "shares", "block", F.explode(F.sequence(F.lit(0), (F.col("slices") - 1).cast("int"))).alias("slice"))
-    )
-    parts = (
-        terms.join(absent.select("lang", "slices"), "lang")
-        .select(
-            "lang",
-            F.pmod(F.xxhash64("term"), "slices").cast("int").alias("slice"),
-            F.explode(F.array_distinct(F.transform("uses", lambda u: F.floor(u["number"] / _BLOCK).cast("int")))).alias("block"),
-            F.col("uses.number").alias("sources"),
-            F.col("uses.p").alias("shares"),
-        )
-    )
-    key = ["lang", "block", "slice"]
-    added = parts.groupBy(*key).cogroup(heads.groupBy(*key)).applyInArrow(_compare, "lang string, a int, b int, twice bigint")
-    both = added.unionByName(added.select("lang", F.col("b").alias("a"), F.col("a").alias("b"), "twice"))
-    sums = both.groupBy("lang", "a", "b").agg(F.sum("twice").alias("twice"))
-    one = groups.select("lang", "source", "terms", F.col("number").alias("a"), F.col("absent").alias("p"))
-    other = groups.select("lang", F.col("source").alias("item"), F.col("number").alias("b"), F.col("absent").alias("q"))
-    pairs = one.join(other, "lang").where("a != b").join(sums, ["lang", "a", "b"], "left")
-    value = F.col("terms") * _distance(F.col("p"), F.col("q")) + F.call_function("div", F.coalesce("twice", F.lit(0)), F.lit(2))
-    return pairs.select("lang", "source", "item", F.when(F.col("terms") > 0, value).otherwise(0).cast("bigint").alias("value"))
+_FOUND = pa.schema([("lang", pa.string()), ("source", pa.string()), ("part", pa.string()), ("item", pa.string()), ("value", pa.int64())])
+
+
+def _comparer(top: int):
+    """Function that compares a block of sources with all others over one slice of a language's terms."""
+
+    def compare(terms: pa.Table, heads: pa.Table) -> pa.Table:
+        head = heads.to_pylist()[0]
+        names, totals = pa.array(head["names"], pa.string()), np.array(head["totals"], np.int64)
+        uses = terms["uses"].combine_chunks()
+        row = np.repeat(np.arange(len(terms)), np.diff(uses.offsets.to_numpy()))
+        source = pc.index_in(uses.flatten().field("source"), names).to_numpy()
+        counts = np.zeros((len(terms), len(names)), np.int64)
+        counts[row, source] = uses.flatten().field("n").to_numpy()
+        used, share = counts > 0, _shares(counts, totals, max(head["terms"], 1))
+        absent = _shares(np.zeros_like(totals), totals, max(head["terms"], 1))
+        overall = _shares(terms["in_lang"].to_numpy(), head["lang_total"], max(head["terms"], 1))
+        found = []
+        for s in range(head["block"] * _BLOCK, min(len(names), (head["block"] + 1) * _BLOCK)):
+            mine = np.flatnonzero(used[:, s])
+            neither = _distance(absent[s], absent)
+            # Each pair is added up from both of its sources, so a term counts twice where only this one uses it.
+            more = (_distance(share[mine, s, None], share[mine]) - neither) * (2 - used[mine])
+            others = np.flatnonzero(np.arange(len(names)) != s)
+            value = (more.sum(axis=0) + neither * len(terms))[others]
+            others, here = names.take(pa.array(others)), pa.repeat(names[s], len(others))
+            found += [("pair", here, others, value), ("pair", others, here, value)]
+            telling = mine[share[mine, s] > overall[mine]]
+            value = _distance(share[telling, s], overall[telling])
+            if len(value) > top:
+                best = value >= np.partition(value, -top)[-top]
+                telling, value = telling[best], value[best]
+            found.append(("term", pa.repeat(names[s], len(value)), terms["term"].take(pa.array(telling)).combine_chunks(), value))
+        parts = [
+            pa.table([pa.repeat(head["lang"], len(value)), sources, pa.repeat(part, len(value)), items, value], schema=_FOUND)
+            for part, sources, items, value in found
+        ]
+        return pa.concat_tables(parts).combine_chunks()
+
+    return compare
 
 
 def source_divergence(documents: DataFrame, min_documents: int = 10, top: int = 10) -> DataFrame:
@@ -197,32 +168,47 @@ def source_divergence(documents: DataFrame, min_documents: int = 10, top: int =
     """
     spark = documents.sparkSession
     send_small_batches(spark)
-    folder = scratch_path(spark, "source-terms")
     counted = distinct_texts(documents).mapInArrow(_count_terms, "lang string, source string, term string, n bigint, documents bigint")
-    counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")).write.parquet(folder)
-    counts = spark.read.parquet(folder)
-
-    kept = counts.groupBy("lang", "term").agg(F.sum("documents").alias("d"), F.sum("n").alias("in_lang")).where(F.col("d") >= min_documents).drop("d")
-    uses = counts.select("lang", "source", "term", "n").join(kept, ["lang", "term"])
-    languages = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("in_lang").alias("lang_total"))
-    totals = uses.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    folder = scratch_path(spark, "source-terms")
+    # Counts are added up within each task already; dealt by term, they need no second shuffle.
+    (
+        counted.repartition("lang", "term")
+        .groupBy("lang", "term", "source")
+        .agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+        .groupBy("lang", "term")
+        .agg(F.sum("n").alias("in_lang"), F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "n")).alias("uses"))
+        .where(F.col("documents") >= min_documents)
+        .drop("documents")
+        .write.parquet(folder)
+    )
+    terms = spark.read.parquet(folder)
+    languages = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("in_lang").alias("lang_total"))
+    totals = terms.select("lang", F.inline("uses")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
     occurring = documents.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source")).distinct()
-    number = F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1
-    sized = occurring.join(languages, "lang", "left").join(totals, ["lang", "source"], "left").fillna(0)
-    groups_folder = scratch_path(spark, "source-totals")
-    sized.withColumns({"absent": F.when(F.col("terms") > 0, _share(F.lit(0))).otherwise(1), "number": number}).write.parquet(groups_folder)
-    groups = spark.read.parquet(groups_folder)
-
-    shares = uses.join(groups.select("lang", "source", "total", "terms", "lang_total"), ["lang", "source"]).withColumn("p", _share(F.col("n")))
-    pairs = _pair_distances(shares.select("lang", "source", "term", "p"), groups)
-    overall = shares.withColumn("total", F.col("lang_total")).withColumn("q", _share(F.col("in_lang")))
-    telling = overall.where("p > q").select("lang", "source", F.col("term").alias("item"), _distance(F.col("p"), F.col("q")).alias("value"))
-    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
-    columns = ["lang", "source", "part", "item", "value", "rank"]
-    return (
-        pairs.withColumns({"part": F.lit("pair"), "rank": rank}).select(*columns)
-        .unionByName(telling.withColumns({"part": F.lit("term"), "rank": rank}).where(F.col("rank") <= top).select(*columns))
+    groups = F.array_sort(F.collect_list(F.struct("source", F.coalesce("total", F.lit(0)).alias("total"))))
+    heads = (
+        occurring.join(totals, ["lang", "source"], "left")
+        .groupBy("lang")
+        .agg(groups.alias("groups"))
+        .join(languages, "lang", "left")
+        .fillna(0, ["terms", "lang_total"])
+        .withColumn("slices", F.greatest(F.ceil(F.col("terms") * F.size("groups") / _CELLS), F.lit(1)).cast("int"))
+        .withColumn("blocks", F.ceil(F.size("groups") / _BLOCK).cast("int"))
     )
+    slices, blocks = (F.explode(F.sequence(F.lit(0), F.col(c) - 1)) for c in ("slices", "blocks"))
+    names, sizes = F.col("groups.source").alias("names"), F.col("groups.total").alias("totals")
+    heads_of_parts = heads.select("lang", names, sizes, "terms", "lang_total", "slices", blocks.alias("block")).select(
+        "*", slices.alias("slice")
+    )
+    slice_of_term = F.pmod(F.xxhash64("term"), "slices").cast("int").alias("slice")
+    parts = terms.join(heads.select("lang", "slices", "blocks"), "lang").select(*terms.columns, slice_of_term, blocks.alias("block"))
+    key = ["lang", "block", "slice"]
+    found = parts.groupBy(*key).cogroup(heads_of_parts.groupBy(*key)).applyInArrow(_comparer(top), "lang string, source string, part string, item string, value bigint")
+    # Both sources of a pair have added up its distance.
+    both = F.when(F.col("part") == "pair", 2).otherwise(1)
+    summed = found.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value")).withColumn("value", F.call_function("div", "value", both))
+    ranked = summed.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")))
+    return ranked.where((F.col("part") == "pair") | (F.col("rank") <= top))
 
 
 def document_source_divergence(spark, sf_dir: str) -> DataFrame:

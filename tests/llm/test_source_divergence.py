@@ -65,7 +65,8 @@ def test_matches_a_dense_computation(spark):
 
 
 def test_small_slices_and_blocks_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(S, "_SLICE_TERMS", 3)
+    monkeypatch.setattr(S, "_CELLS", 20)
+    monkeypatch.setattr(S, "_BLOCK", 2)
     rows = _rows()
     assert _got(S.source_divergence(spark.createDataFrame(rows, SCHEMA), min_documents=1, top=2)) == _expected(rows, 1, 2)
 
