@@ -29,7 +29,7 @@ SHARE_UNIT = 1_000_000_000
 #: Added to every count before shares are taken.
 _SMOOTHING = 2
 #: Terms counted in a task before their counts are handed on.
-_HELD_TERMS = 200_000
+_HELD_TERMS = 400_000
 #: Cells of a table of terms by sources in one task, and sources that it compares with all others.
 _CELLS, _BLOCK = 2_000_000, 512
 
@@ -186,7 +186,8 @@ def source_divergence(documents: DataFrame, min_documents: int = 10, top: int =
     totals = terms.select("lang", F.inline("uses")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
     occurring = documents.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source")).distinct()
     groups = F.array_sort(F.collect_list(F.struct("source", F.coalesce("total", F.lit(0)).alias("total"))))
-    heads = (
+    heads_folder = scratch_path(spark, "source-totals")
+    (
         occurring.join(totals, ["lang", "source"], "left")
         .groupBy("lang")
         .agg(groups.alias("groups"))
@@ -194,7 +195,9 @@ def source_divergence(documents: DataFrame, min_documents: int = 10, top: int =
         .fillna(0, ["terms", "lang_total"])
         .withColumn("slices", F.greatest(F.ceil(F.col("terms") * F.size("groups") / _CELLS), F.lit(1)).cast("int"))
         .withColumn("blocks", F.ceil(F.size("groups") / _BLOCK).cast("int"))
+        .write.parquet(heads_folder)
     )
+    heads = spark.read.parquet(heads_folder)
     slices, blocks = (F.explode(F.sequence(F.lit(0), F.col(c) - 1)) for c in ("slices", "blocks"))
     names, sizes = F.col("groups.source").alias("names"), F.col("groups.total").alias("totals")
     heads_of_parts = heads.select("lang", names, sizes, "terms", "lang_total", "slices", blocks.alias("block")).select(
