@@ -18,6 +18,7 @@ from kennel.plans import conform as C
 from kennel.plans import incremental as I
 from kennel.plans import quality as Q
 from kennel.plans import reports as R
+from kennel.plans.incremental_warehouse import IncrementalWarehouse
 from kennel.plans.refresh import Refresh, landed_state, register_views
 from kennel.session import output_root
 from kennel.sources.landing import read_feed_text, read_feed_typed, table_path
@@ -160,6 +161,12 @@ def warehouse_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- report sections
 
 
+def _rated_products(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Staging and its per-product sums, with categories from the product dimension."""
+    t = _wh(spark, source_dir)
+    return t["staging"], R.product_stats(R.product_sums(t["staging"]), t["dim_products"])
+
+
 def product_top10_units(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten products with the most units sold, with category and revenue."""
     t = _wh(spark, source_dir)
@@ -174,7 +181,7 @@ def product_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_rating_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean rating and summed reviews per product name over its sale rows."""
-    return R.product_rating_reviews(_wh(spark, source_dir)["staging"])
+    return R.product_rating_reviews(*_rated_products(spark, source_dir))
 
 
 def customer_avg_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,22 +254,22 @@ def supplier_country_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_rating_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every product whose mean rating equals the highest or lowest mean."""
-    return R.quality_rating_extremes(_wh(spark, source_dir)["staging"])
+    return R.quality_rating_extremes(*_rated_products(spark, source_dir))
 
 
 def quality_rating_volume_corr(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlation across products of mean rating and units sold; one row."""
-    return R.quality_rating_volume_corr(_wh(spark, source_dir)["staging"])
+    return R.quality_rating_volume_corr(*_rated_products(spark, source_dir))
 
 
 def quality_top10_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten products with the most reviews summed over sale rows."""
-    return R.quality_top10_reviews(_wh(spark, source_dir)["staging"])
+    return R.quality_top10_reviews(*_rated_products(spark, source_dir))
 
 
 def quality_quadrants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product's rating-versus-volume quadrant against the means over products."""
-    return R.quality_quadrants(_wh(spark, source_dir)["staging"])
+    return R.quality_quadrants(*_rated_products(spark, source_dir))
 
 
 # ---------------------------------------------------------------- marts and the whole batch
@@ -475,6 +482,23 @@ def incremental_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return loader.file_report()
 
 
+def incremental_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring dimensions, fact and marts up to date from files not loaded yet; one row per load day.
+
+    A first run loads the landed files in waves by load time; later ones load
+    what has arrived since, whether or not the last one finished.
+    """
+    refresh = refresh_for(spark, source_dir)
+    typed, text = refresh.feed_typed(), refresh.feed_text()
+    warehouse = IncrementalWarehouse(spark, continued_folder(spark, f"{refresh.root}/incremental_warehouse", refresh.sources))
+    if not warehouse.state["batch"]:
+        for cutoff in I.load_cutoffs(typed, text, 3):
+            warehouse.load(typed, text, loaded_before=cutoff)
+    warehouse.load(typed, text)
+    warehouse.marts()
+    return warehouse.load_report()
+
+
 def customer_key_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stable customer keys: new e-mails are merged into the stored key table."""
     refresh = refresh_for(spark, source_dir)

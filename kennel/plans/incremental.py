@@ -57,6 +57,10 @@ class IncrementalLoader:
         rows = self.spark.read.parquet(self.batches_path)
         return rows.join(committed, "batch", "left_semi").select(*STAGING_NAMES)
 
+    def batches(self, first: int, last: int) -> DataFrame:
+        """Staged rows of some committed batches, by number."""
+        return self.spark.read.parquet(self.batches_path).where(F.col("batch").between(first, last)).select(*STAGING_NAMES)
+
     def run(self, typed: DataFrame, text: DataFrame, loaded_before=None) -> int:
         """Load every file not yet committed (optionally only files loaded before a time).
 

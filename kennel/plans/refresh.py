@@ -206,7 +206,7 @@ class Refresh:
             tables = dict(self.warehouse())
             # One per-product aggregate of staging, shared by five sections.
             tables["product_stats"] = self.store.write(
-                R.product_stats(tables["staging"]), WAREHOUSE, "product_rating_stats"
+                R.product_stats(R.product_sums(tables["staging"]), tables["dim_products"]), WAREHOUSE, "product_rating_stats"
             )
             marts = run_concurrently(
                 {m: (lambda m=m: self.store.write(build_mart(m, tables), REPORTS, m)) for m in MART_TABLES}

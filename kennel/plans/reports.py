@@ -11,24 +11,35 @@ half away from zero. Rating means are exact sums of hundredths over counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kennel.functions.numbers import exact_ratio, guarded_corr, mean_money, money_sum
 from kennel.operators.ranking import top_n
-from kennel.operators.survivor import survivor_aggregates, survivor_columns
-from kennel.plans.warehouse import PRODUCTS
+from kennel.plans.warehouse import PRODUCTS, survivors
 
 # ---------------------------------------------------------------- fact grains
 
 
+def line_count(fact: DataFrame) -> Column:
+    """Aggregate: sale lines of the fact, or of totals it was summed up to by ``fact_totals``."""
+    return F.sum("sale_lines") if "sale_lines" in fact.columns else F.count(F.lit(1))
+
+
+def fact_totals(fact: DataFrame, key: str) -> DataFrame:
+    """The fact summed up per key. Sections that group by this key give the same from these totals."""
+    return fact.groupBy(key).agg(
+        F.sum("quantity").alias("quantity"), F.sum("total_price").alias("total_price"), line_count(fact).alias("sale_lines")
+    )
+
+
 def sales_by(fact: DataFrame, key: str) -> DataFrame:
     """Per surrogate key: units, revenue, sale lines."""
     return fact.groupBy(key).agg(
         F.sum("quantity").cast(T.LongType()).alias("total_quantity"),
         money_sum("total_price").alias("revenue"),
-        F.count(F.lit(1)).alias("order_count"),
+        line_count(fact).alias("order_count"),
     )
 
 
@@ -61,47 +72,25 @@ def product_category_revenue(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def product_stats(staging: DataFrame) -> DataFrame:
-    """Per product name of staging: surviving category, exact rating sums, reviews, units.
-
-    The category follows the product dimension's survivor rule, so it equals
-    dim_products.product_category.
-    """
-    return (
-        staging.select(
-            "id",
-            "product_name",
-            *PRODUCTS.required,
-            "product_rating",
-            "product_reviews",
-            "sale_quantity",
-        )
-        .groupBy("product_name")
-        .agg(
-            *survivor_aggregates(PRODUCTS.required),
-            F.sum((F.col("product_rating") * 100).cast(T.LongType())).alias("rating_hundredths"),
-            F.count("product_rating").alias("rating_count"),
-            F.sum("product_reviews").cast(T.LongType()).alias("total_reviews"),
-            F.sum("sale_quantity").cast(T.LongType()).alias("total_units_sold"),
-        )
-        .select(
-            "product_name",
-            survivor_columns(["product_category"])[0],
-            F.try_divide(
-                F.col("rating_hundredths").cast(T.DoubleType()),
-                (F.col("rating_count") * 100).cast(T.DoubleType()),
-            ).alias("avg_rating"),
-            "rating_hundredths",
-            "rating_count",
-            "total_reviews",
-            "total_units_sold",
-        )
+def product_sums(staging: DataFrame) -> DataFrame:
+    """Per product name of staging: rating in hundredths, ratings, reviews and units, summed over its rows."""
+    return staging.groupBy("product_name").agg(
+        F.sum((F.col("product_rating") * 100).cast(T.LongType())).alias("rating_hundredths"),
+        F.count("product_rating").alias("rating_count"),
+        F.sum("product_reviews").cast(T.LongType()).alias("total_reviews"),
+        F.sum("sale_quantity").cast(T.LongType()).alias("total_units_sold"),
     )
 
 
+def product_stats(sums: DataFrame, products: DataFrame) -> DataFrame:
+    """The sums of ``product_sums`` with each product's category and exact mean rating."""
+    rating = F.try_divide(F.col("rating_hundredths").cast(T.DoubleType()), (F.col("rating_count") * 100).cast(T.DoubleType()))
+    return sums.join(products.select("product_name", "product_category"), "product_name").withColumn("avg_rating", rating)
+
+
 def _stats(staging: DataFrame, stats: DataFrame | None) -> DataFrame:
-    """The per-product aggregate, computed here unless the caller already has it."""
-    return stats if stats is not None else product_stats(staging)
+    """The per-product aggregate, computed from staging alone unless the caller already has it."""
+    return stats if stats is not None else product_stats(product_sums(staging), survivors(staging, PRODUCTS))
 
 
 def product_rating_reviews(staging: DataFrame, stats: DataFrame | None = None) -> DataFrame:
@@ -175,14 +164,14 @@ def time_monthly_trend(fact: DataFrame) -> DataFrame:
     """Revenue, sale lines and exact average sale value per calendar month with sales."""
     monthly = fact.groupBy(
         F.year("sale_date").alias("cal_year"), F.month("sale_date").alias("cal_month")
-    ).agg(money_sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("order_count"))
+    ).agg(money_sum("total_price").alias("revenue"), line_count(fact).alias("order_count"))
     return _with_check(monthly, "revenue", "order_count", "avg_order_value")
 
 
 def time_yearly_trend(fact: DataFrame) -> DataFrame:
     """Revenue, sale lines and exact average sale value per calendar year with sales."""
     yearly = fact.groupBy(F.year("sale_date").alias("cal_year")).agg(
-        money_sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("order_count")
+        money_sum("total_price").alias("revenue"), line_count(fact).alias("order_count")
     )
     return _with_check(yearly, "revenue", "order_count", "avg_order_value")
 

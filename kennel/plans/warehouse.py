@@ -78,7 +78,8 @@ PRODUCTS = DimensionSpec(
 )
 
 
-def _project(df: DataFrame, table: str) -> DataFrame:
+def as_dimension(df: DataFrame, table: str) -> DataFrame:
+    """The columns of a dimension table, in order and with their types."""
     return df.select(*[F.col(n).cast(t).alias(n) for n, t in DIMENSION_SCHEMAS[table]])
 
 
@@ -99,18 +100,18 @@ def _keyed(staging: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 def dim_suppliers(staging: DataFrame) -> DataFrame:
     """One row per supplier name with its surviving contact attributes, keyed in name order."""
-    return _project(_keyed(staging, SUPPLIERS), "dim_suppliers")
+    return as_dimension(_keyed(staging, SUPPLIERS), "dim_suppliers")
 
 
 def dim_stores(staging: DataFrame) -> DataFrame:
     """One row per store name (same-named stores merge), keyed in name order."""
-    return _project(_keyed(staging, STORES), "dim_stores")
+    return as_dimension(_keyed(staging, STORES), "dim_stores")
 
 
 def dim_customers(staging: DataFrame) -> DataFrame:
     """One row per customer e-mail with names, age, country and postal code."""
     # Staging ages are whole decimals; the cast to int is exact.
-    return _project(_keyed(staging, CUSTOMERS), "dim_customers")
+    return as_dimension(_keyed(staging, CUSTOMERS), "dim_customers")
 
 
 def sellers_keyed(staging: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ def sellers_keyed(staging: DataFrame) -> DataFrame:
 
 
 def attach_store(keyed: DataFrame, stores: DataFrame) -> DataFrame:
-    return _project(keyed.join(stores.select("store_name", "store_id"), "store_name"), "dim_sellers")
+    return as_dimension(keyed.join(stores.select("store_name", "store_id"), "store_name"), "dim_sellers")
 
 
 def dim_sellers(staging: DataFrame, stores: DataFrame) -> DataFrame:
@@ -129,11 +130,16 @@ def dim_sellers(staging: DataFrame, stores: DataFrame) -> DataFrame:
 
 def products_keyed(staging: DataFrame) -> DataFrame:
     """Product survivors numbered by name, still carrying the supplier's natural key."""
-    return _keyed(staging, PRODUCTS).withColumn("product_price", F.round("product_price", 2))
+    return with_price(_keyed(staging, PRODUCTS))
+
+
+def with_price(products: DataFrame) -> DataFrame:
+    """Product survivors with their price in whole cents."""
+    return products.withColumn("product_price", F.round("product_price", 2))
 
 
 def attach_supplier(keyed: DataFrame, suppliers: DataFrame) -> DataFrame:
-    return _project(keyed.join(suppliers.select("supplier_name", "supplier_id"), "supplier_name"), "dim_products")
+    return as_dimension(keyed.join(suppliers.select("supplier_name", "supplier_id"), "supplier_name"), "dim_products")
 
 
 def dim_products(staging: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -163,7 +169,7 @@ def pets_keyed(staging: DataFrame) -> DataFrame:
 
 
 def attach_owner(keyed: DataFrame, customers: DataFrame) -> DataFrame:
-    return _project(keyed.join(customers.select("customer_email", "customer_id"), "customer_email"), "dim_pets")
+    return as_dimension(keyed.join(customers.select("customer_email", "customer_id"), "customer_email"), "dim_pets")
 
 
 def dim_pets(staging: DataFrame, customers: DataFrame) -> DataFrame:
@@ -214,5 +220,9 @@ def fact_sales(
 ) -> DataFrame:
     """Every staging row resolved to surrogate keys and numbered by FACT_ORDER."""
     resolved = resolve_fact(staging, customers, sellers, products, stores)
-    numbered = dense_key(resolved, [*FACT_ORDER, "_row_hash"], "sale_id")
+    return as_fact(dense_key(resolved, [*FACT_ORDER, "_row_hash"], "sale_id"))
+
+
+def as_fact(numbered: DataFrame) -> DataFrame:
+    """The columns of the fact, in order and with their types."""
     return numbered.select(*[F.col(n).cast(t).alias(n) for n, t in FACT_SCHEMA])
