@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kennel.plans import analytics as A
 from kennel.plans import approx as AP
+from kennel.plans import catalog
 from kennel.plans import graph as G
 from kennel.plans import ml as ML
 from kennel.plans import conform as C
@@ -328,6 +329,18 @@ def warehouse_views(spark: SparkSession, source_dir: str) -> list[str]:
     return register_views(refresh_for(spark, source_dir))
 
 
+def warehouse_sales_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale with its names, from the last finished refresh; also readable as dwh.sales."""
+    catalog.open_by_name(Refresh.last_finished(spark, source_dir))
+    return spark.table("dwh.sales")
+
+
+def sales_summary_from_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The leader of each report mart of the last finished refresh, read by name."""
+    catalog.open_by_name(Refresh.last_finished(spark, source_dir))
+    return catalog.sales_summary(spark)
+
+
 # ---------------------------------------------------------------- data quality
 
 

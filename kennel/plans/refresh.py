@@ -86,9 +86,17 @@ class Refresh:
             else self.store.write(build(), namespace, name),
         )
 
-    def publish(self) -> None:
-        """Point later sessions at the tables finished so far."""
-        self.published.publish(self.sources, self.store)
+    def publish(self, finished: bool = False) -> None:
+        """Point later sessions at the tables complete so far; finished marks the end of a whole run."""
+        self.published.publish(self.sources, self.store, finished)
+
+    @classmethod
+    def last_finished(cls, spark: SparkSession, source_dir: str, root: str | None = None) -> Refresh:
+        """The last finished run over the landed files as they are now; one is run first if there is none."""
+        refresh = cls(spark, source_dir, root)
+        if not refresh.published.adopt_finished(refresh.sources, refresh.store):
+            refresh.run()
+        return refresh
 
     # ------------------------------------------------------------ landing
 
@@ -276,7 +284,7 @@ class Refresh:
         self.marts()
         self.manifest_reconciliation()
         audit = self.load_audit()
-        self.publish()
+        self.publish(finished=True)
         return audit
 
 

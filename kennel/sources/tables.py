@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -62,20 +63,20 @@ def put_record(spark: SparkSession, folder: str, content: dict) -> None:
         raise OSError(f"could not write {final.toString()}")
 
 
-def newest_record(spark: SparkSession, folder: str) -> dict | None:
-    """Content of the newest file that put_record added to a folder; None without any."""
+def newest_record(spark: SparkSession, folder: str, accept: Callable[[dict], bool] = lambda record: True) -> dict | None:
+    """Content of the newest accepted file that put_record added to a folder; None without any."""
     fs, parent = _filesystem(spark, folder)
     if not fs.exists(parent):
         return None
-    newest = max((f.getPath().toString() for f in fs.listStatus(parent)), default=None)
-    if newest is None:
-        return None
-    _, jpath = _filesystem(spark, newest)
-    stream = fs.open(jpath)
-    try:
-        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
+    for path in sorted((f.getPath() for f in fs.listStatus(parent)), key=lambda p: p.getName(), reverse=True):
+        stream = fs.open(path)
+        try:
+            record = json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        if accept(record):
+            return record
+    return None
 
 
 def continued_folder(spark: SparkSession, root: str, sources: str) -> str:
@@ -107,18 +108,29 @@ class PublishedTables:
     spark: SparkSession
     root: str
 
-    def publish(self, sources: str, store: TableStore) -> None:
-        """Make the store's finished tables the ones later sessions read."""
+    def publish(self, sources: str, store: TableStore, finished: bool = False) -> None:
+        """Make the store's complete tables the ones later sessions read; finished marks the end of a whole run."""
         tables = [[ns, t, store.path(ns, t), n] for (ns, t), n in sorted(store.written_rows.items())]
-        put_record(self.spark, f"{self.root}/published", {"sources": sources, "tables": tables})
+        put_record(self.spark, f"{self.root}/published", {"sources": sources, "tables": tables, "finished": finished})
 
     def adopt(self, sources: str, store: TableStore) -> None:
-        """Let the store read the published tables, if they were built from these source files."""
+        """Let the store read the newest published tables, if they were built from these source files."""
         content = newest_record(self.spark, f"{self.root}/published")
         if content and content["sources"] == sources:
-            for namespace, table, path, rows in content["tables"]:
-                store.adopted[(namespace, table)] = path
-                store.written_rows[(namespace, table)] = rows
+            self._read_from(content, store)
+
+    def adopt_finished(self, sources: str, store: TableStore) -> bool:
+        """Let the store read the last finished run of these source files; False if there is none."""
+        content = newest_record(self.spark, f"{self.root}/published", lambda r: r.get("finished") and r["sources"] == sources)
+        if content:
+            self._read_from(content, store)
+        return content is not None
+
+    @staticmethod
+    def _read_from(content: dict, store: TableStore) -> None:
+        for namespace, table, path, rows in content["tables"]:
+            store.adopted[(namespace, table)] = path
+            store.written_rows[(namespace, table)] = rows
 
 
 @dataclass(frozen=True)
