@@ -16,8 +16,11 @@ from kennel.plans import catalog
 from kennel.plans import graph as G
 from kennel.plans import ml as ML
 from kennel.plans import conform as C
+from kennel.plans import histories as H
 from kennel.plans import incremental as I
+from kennel.plans import names
 from kennel.plans import quality as Q
+from kennel.plans import recommend
 from kennel.plans import reports as R
 from kennel.plans.incremental_warehouse import IncrementalWarehouse
 from kennel.plans.refresh import Refresh, landed_state, register_views
@@ -477,6 +480,43 @@ def monthly_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFra
     return A.monthly_revenue_restatement(refresh_for(spark, source_dir).staging())
 
 
+# ---------------------------------------------------------------- histories, recommendations and names
+
+
+def customer_product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for every customer, from what customers with the same purchases bought."""
+    t = _wh(spark, source_dir)
+    return recommend.customer_product_recommendations(t["fact_sales"], t["dim_customers"], t["dim_products"])
+
+
+def sales_with_last_known_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale with the price its product had when it was last sold before."""
+    return H.sales_with_last_known_price(refresh_for(spark, source_dir).staging())
+
+
+def returns_matched_to_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returned units by the day they were bought, first in, first out."""
+    t = _wh(spark, source_dir)
+    return H.returns_matched_to_purchases(t["fact_sales"], t["dim_customers"], t["dim_products"])
+
+
+def store_revenue_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which a store's revenue moved to a lasting new level."""
+    t = _wh(spark, source_dir)
+    return H.store_revenue_breaks(t["fact_sales"], t["dim_stores"])
+
+
+def purchase_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders in which customers move through product categories."""
+    t = _wh(spark, source_dir)
+    return H.purchase_sequences(t["fact_sales"], t["dim_products"])
+
+
+def misspelt_name_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier and store names that are probably one name spelt differently."""
+    return names.misspelt_name_pairs(refresh_for(spark, source_dir).staging())
+
+
 # ---------------------------------------------------------------- incremental loads
 
 

@@ -11,6 +11,7 @@ import pytest
 
 from kennel import jobs
 from kennel.plans import reference_sql as S
+from kennel.plans import sales_reference_sql as X
 
 CASES = {
     "conform_text_feed": S.CONFORMED_TEXT_FEED,
@@ -43,6 +44,12 @@ CASES = {
     "quality_quadrants": S.RATING_POPULARITY_QUADRANTS,
 }
 CASES.update(getattr(S, "MORE_REFERENCE_SQL", {}))
+CASES |= {
+    "warehouse_sales_view": X.SALES_WITH_NAMES,
+    "incremental_warehouse_refresh": X.LOAD_DAYS,
+    "sales_with_last_known_price": X.LAST_KNOWN_PRICES,
+    "customer_product_recommendations": X.PRODUCT_RECOMMENDATIONS,
+}
 
 
 def _norm(v):
