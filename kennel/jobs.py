@@ -362,6 +362,13 @@ def resent_file_detection(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.resent_file_detection(_typed(spark, source_dir), _text(spark, source_dir))
 
 
+def resend_corrected_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build warehouse and marts without files delivered twice, beside the published ones; both revenues by month."""
+    refresh = refresh_for(spark, source_dir)
+    corrected = Refresh.last_finished(spark, source_dir, f"{refresh.root}/without_resent_files", refresh.resent_files())
+    return Q.monthly_correction(refresh.staging(), corrected.staging())
+
+
 def late_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per sale month, rows and revenue that arrived more than 30 days late."""
     return Q.late_sales_by_month(refresh_for(spark, source_dir).staging())
@@ -646,6 +653,12 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return ML.customer_segments(t["fact_sales"], t["dim_customers"], t["dim_products"])
 
 
+def customer_repurchase_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each customer buys again within 90 days, judged on the latest 90 days."""
+    t = _wh(spark, source_dir)
+    return ML.customer_repurchase_model(t["fact_sales"], t["dim_customers"], t["dim_products"])
+
+
 def weekly_category_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next four weeks' revenue per category from a least-squares weekly trend."""
     t = _wh(spark, source_dir)

@@ -142,7 +142,8 @@ def _resends(df: DataFrame, system: str) -> DataFrame:
         )
     )
     # Confirm each candidate exactly: the two files' row multisets must match.
-    counted = df.groupBy("source_file", *FEED_NAMES).agg(F.count(F.lit(1)).alias("_n"))
+    involved = candidates.select(F.explode(F.array("file_name", "original_file")).alias("source_file")).distinct()
+    counted = df.join(involved, "source_file", "left_semi").groupBy("source_file", *FEED_NAMES).agg(F.count(F.lit(1)).alias("_n"))
     resent_rows = counted.withColumnRenamed("source_file", "file_name").join(
         candidates.select("file_name", "original_file"), "file_name"
     )
@@ -176,6 +177,17 @@ def resent_file_detection(typed: DataFrame, text: DataFrame) -> DataFrame:
     return _resends(typed, "typed").unionByName(_resends(text, "text"))
 
 
+def monthly_correction(staging: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Per calendar month of staging: its rows and revenue, and those of the corrected staging."""
+
+    def months(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(F.year("sale_date").alias("cal_year"), F.month("sale_date").alias("cal_month")).agg(
+            F.count(F.lit(1)).alias(f"{name}_rows"), money_sum("sale_total_price").alias(f"{name}_revenue")
+        )
+
+    return months(staging, "staged").join(months(corrected, "corrected"), ["cal_year", "cal_month"])
+
+
 def late_sales_by_month(staging: DataFrame) -> DataFrame:
     """Per sale month: rows, rows loaded more than 30 days after the sale, their revenue."""
     late = F.datediff(utc_date(F.col("loaded_at")), F.col("sale_date")) > 30

@@ -27,6 +27,7 @@ from kennel.plans import conform as C
 from kennel.plans import reports as R
 from kennel.plans import warehouse as W
 from kennel.plans.marts import MART_SECTIONS, build_mart
+from kennel.plans.quality import resent_file_detection
 from kennel.schemas import MART_TABLES, WAREHOUSE_TABLES, column_count
 from kennel.session import output_root, scratch_scope
 from kennel.sources.landing import read_feed_files, read_feed_text, read_feed_typed
@@ -59,8 +60,12 @@ def run_concurrently(steps: dict[str, Callable[[], object]]) -> dict[str, object
 class Refresh:
     """One refresh of the warehouse from the landed feeds in source_dir."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None, reuse: bool = False):
+    def __init__(
+        self, spark: SparkSession, source_dir: str, root: str | None = None, reuse: bool = False, without: DataFrame | None = None
+    ):
+        """without lists landed files to leave out, as file_name and source_system; give such a refresh its own root."""
         self.spark = spark
+        self.without = without
         self.source_dir = source_dir
         self.root = root or output_root(spark, source_dir)
         # Names this refresh's outputs that must not mix with another run's.
@@ -91,9 +96,9 @@ class Refresh:
         self.published.publish(self.sources, self.store, finished)
 
     @classmethod
-    def last_finished(cls, spark: SparkSession, source_dir: str, root: str | None = None) -> Refresh:
+    def last_finished(cls, spark: SparkSession, source_dir: str, root: str | None = None, without: DataFrame | None = None) -> Refresh:
         """The last finished run over the landed files as they are now; one is run first if there is none."""
-        refresh = cls(spark, source_dir, root)
+        refresh = cls(spark, source_dir, root, without=without)
         if not refresh.published.adopt_finished(refresh.sources, refresh.store):
             refresh.run()
         return refresh
@@ -104,7 +109,7 @@ class Refresh:
         """The typed feed after its required-column check; fails before any write."""
 
         def build():
-            typed = read_feed_typed(self.spark, self.source_dir)
+            typed = self._kept_files(read_feed_typed(self.spark, self.source_dir), "typed")
             C.validate_typed(typed)
             return typed
 
@@ -119,10 +124,16 @@ class Refresh:
 
         def build():
             self.validated_typed()
-            return read_feed_text(self.spark, self.source_dir)
+            return self._kept_files(read_feed_text(self.spark, self.source_dir), "text")
 
         return self._table(LANDING, "feed_text", build)
 
+    def _kept_files(self, feed: DataFrame, system: str) -> DataFrame:
+        if self.without is None:
+            return feed
+        names = self.without.where(F.col("source_system") == system).select(F.col("file_name").alias("source_file"))
+        return feed.join(names, "source_file", "left_anti").select(*feed.columns)
+
     def landing(self) -> tuple[DataFrame, DataFrame]:
         """Both landing tables; the two writes run concurrently after validation."""
         if not self.store.has(LANDING, "feed_typed", "feed_text"):
@@ -250,6 +261,10 @@ class Refresh:
             lambda: manifest_reconciliation(self.feed_files(), self.feed_typed(), self.feed_text()),
         )
 
+    def resent_files(self) -> DataFrame:
+        """Files of either feed that repeat an earlier one's rows under another name."""
+        return self._table(CONTROL, "resent_files", lambda: resent_file_detection(self.feed_typed(), self.feed_text()))
+
     def load_audit(self) -> DataFrame:
         def build():
             self.warehouse()

@@ -6,7 +6,7 @@ Written straight from the rules over the landed tables, like
 
 from __future__ import annotations
 
-from kennel.plans.reference_sql import _BASE, _WAREHOUSE, _with
+from kennel.plans.reference_sql import _BASE, _WAREHOUSE, RESENT_FILES, _with
 
 SALES_WITH_NAMES = _with(*_WAREHOUSE) + """
 SELECT f.sale_id, f.sale_date, f.quantity, f.total_price, c.customer_email, c.customer_country,
@@ -54,3 +54,12 @@ SELECT customer_email, CAST(row_number() OVER (PARTITION BY customer_email ORDER
        product_name, score
 FROM scored WHERE score > 0 QUALIFY rank_in_customer <= 10"""
 
+_SALE = "sale_date, sale_total_price, source_file"
+MONTHS_WITHOUT_RESENT_FILES = _with(*_BASE, f"resent AS ({RESENT_FILES})") + f""",
+sales AS (SELECT 'typed' AS source_system, {_SALE} FROM feed_typed UNION ALL SELECT 'text', {_SALE} FROM text_converted WHERE _ok),
+marked AS (SELECT *, (source_system, source_file) IN (SELECT (source_system, file_name) FROM resent) AS again FROM sales)
+SELECT CAST(year(sale_date) AS INTEGER) AS cal_year, CAST(month(sale_date) AS INTEGER) AS cal_month,
+       count(*) AS staged_rows, CAST(sum(sale_total_price) AS DECIMAL(18,2)) AS staged_revenue,
+       count(*) FILTER (NOT again) AS corrected_rows,
+       CAST(sum(sale_total_price) FILTER (NOT again) AS DECIMAL(18,2)) AS corrected_revenue
+FROM marked GROUP BY 1, 2"""

@@ -47,6 +47,7 @@ CASES.update(getattr(S, "MORE_REFERENCE_SQL", {}))
 CASES |= {
     "warehouse_sales_view": X.SALES_WITH_NAMES,
     "incremental_warehouse_refresh": X.LOAD_DAYS,
+    "resend_corrected_warehouse": X.MONTHS_WITHOUT_RESENT_FILES,
     "sales_with_last_known_price": X.LAST_KNOWN_PRICES,
     "customer_product_recommendations": X.PRODUCT_RECOMMENDATIONS,
 }
