@@ -31,7 +31,7 @@ _SMOOTHING = 2
 #: Terms counted in a task before their counts are handed on.
 _HELD_TERMS = 400_000
 #: Cells of a table of terms by sources in one task, and sources that it compares with all others.
-_CELLS, _BLOCK = 2_000_000, 512
+_CELLS, _BLOCK = 100_000, 512
 
 # Bytes that belong to a term (letters and everything beyond ASCII), with A-Z lower-cased; others become spaces.
 _TERM_BYTES = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
