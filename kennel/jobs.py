@@ -535,7 +535,7 @@ def incremental_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     refresh = refresh_for(spark, source_dir)
     typed, text = refresh.feed_typed(), refresh.feed_text()
-    loader = I.IncrementalLoader(spark, continued_folder(spark, f"{refresh.root}/incremental", refresh.sources))
+    loader = I.IncrementalLoader(spark, continued_folder(spark, f"{refresh.root}/file_loads", refresh.sources))
     for cutoff in I.load_cutoffs(typed, text, 3):
         loader.run(typed, text, loaded_before=cutoff)
     loader.run(typed, text)

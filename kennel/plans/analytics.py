@@ -104,11 +104,12 @@ def store_yoy_growth(fact: DataFrame, stores: DataFrame) -> DataFrame:
 
 def category_country_year_rollup(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue by category, customer country and year, with subtotals and one grand total."""
+    # The finest level has few rows, which both the subtotals and the total then add up.
     base = (
-        fact.groupBy("product_id", "customer_id", F.year("sale_date").cast(T.IntegerType()).alias("cal_year"))
-        .agg(F.sum("total_price").alias("_rev"), F.count(F.lit(1)).alias("_n"))
-        .join(products.select("product_id", "product_category"), "product_id")
+        fact.join(products.select("product_id", "product_category"), "product_id")
         .join(customers.select("customer_id", "customer_country"), "customer_id")
+        .groupBy("product_category", "customer_country", F.year("sale_date").cast(T.IntegerType()).alias("cal_year"))
+        .agg(F.sum("total_price").alias("_rev"), F.count(F.lit(1)).alias("_n"))
     )
     levels = (
         base.rollup("product_category", "customer_country", "cal_year")

@@ -8,7 +8,7 @@ costs the same memory as a quiet one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,5 +42,6 @@ def approx_heavy_hitter_products(staging: DataFrame, share: float = 0.01) -> Dat
     which satisfies any error allowance. Returns count against the total too.
     """
     per_product = staging.groupBy("product_name").agg(F.sum("sale_quantity").cast(T.LongType()).alias("approx_units"))
-    total = staging.agg(F.sum("sale_quantity")).scalar()
-    return per_product.where(F.col("approx_units") * F.lit(1.0) >= total * F.lit(share))
+    # The total is summed over the products' few rows, not over the sales again.
+    total = F.sum("approx_units").over(Window.partitionBy())
+    return per_product.withColumn("_total", total).where(F.col("approx_units") * F.lit(1.0) >= F.col("_total") * F.lit(share)).drop("_total")

@@ -164,3 +164,34 @@ def text_conversion_errors(text: DataFrame) -> DataFrame:
 def stage_conformed_feed(typed: DataFrame, text: DataFrame) -> DataFrame:
     """All typed rows plus all converted text rows, with no deduplication."""
     return typed_to_staging(typed).unionByName(conform_text_feed(text)).select(*STAGING_NAMES)
+
+
+#: Column of ``convert_feeds`` that tells quarantined rows from staged ones.
+IS_REJECTED = "is_rejected"
+
+
+def convert_feeds(typed: DataFrame, text: DataFrame) -> DataFrame:
+    """Both feeds in staging form in one pass, rows for the quarantine included.
+
+    is_rejected marks text rows with a value that does not convert; only these
+    carry their raw row and their failing cells. Stored, this one table serves
+    both staging and the quarantine, so no text is converted twice.
+    """
+    raw = ", ".join(f"`{f.name}`" for f in TEXT_LANDING_SCHEMA.fields)
+    columns = [*STAGING_NAMES, "source_system", IS_REJECTED, REJECTED, "raw"]
+    staged = [f"CAST({_value_sql(n).rsplit(' AS ', 1)[0] if n in FEED_NAMES else f'`{n}`'} AS {t.simpleString()}) AS `{n}`" for n, t in STAGING_FIELDS]
+    converted = _parsed(text).selectExpr(*staged, _rejected_sql(), f"struct({raw}) AS raw")
+    converted = converted.withColumn(IS_REJECTED, F.size(REJECTED) > 0)
+    converted = converted.withColumns({c: F.when(F.col(IS_REJECTED), F.col(c)) for c in (REJECTED, "raw")})
+    plain = typed_to_staging(typed).withColumns({IS_REJECTED: F.lit(False), "source_system": F.lit("typed")})
+    return plain.unionByName(converted.withColumn("source_system", F.lit("text")), allowMissingColumns=True).select(*columns)
+
+
+def staged_rows(converted: DataFrame) -> DataFrame:
+    """The staging rows of ``convert_feeds``."""
+    return converted.where(~F.col(IS_REJECTED)).select(*STAGING_NAMES)
+
+
+def quarantined_rows(converted: DataFrame) -> DataFrame:
+    """The raw rows of ``convert_feeds`` that did not convert, with their failing cells."""
+    return converted.where(IS_REJECTED).select("raw.*", REJECTED)

@@ -22,7 +22,7 @@ from kennel.operators.survivor import survivor_aggregates, survivor_columns
 from kennel.plans import conform as C
 from kennel.plans.warehouse import CUSTOMERS
 from kennel.functions.dates import utc_date, utc_midnight
-from kennel.schemas import STAGING_NAMES, STAGING_SCHEMA
+from kennel.schemas import STAGING_SCHEMA
 from kennel.sources.tables import newest_record, put_record
 
 _LOG_SCHEMA = "batch long, source_system string, source_file string, loaded_at timestamp, rows_staged long, rows_rejected long"
@@ -36,7 +36,6 @@ class IncrementalLoader:
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/loaded_files"
         self.batches_path = f"{self.root}/staging_batches"
-        self.rejected_path = f"{self.root}/rejected_batches"
 
     def _fs_exists(self, path: str) -> bool:
         jvm = self.spark._jvm
@@ -55,11 +54,11 @@ class IncrementalLoader:
             return self.spark.createDataFrame([], STAGING_SCHEMA)
         committed = self.loaded_files().select("batch").distinct()
         rows = self.spark.read.parquet(self.batches_path)
-        return rows.join(committed, "batch", "left_semi").select(*STAGING_NAMES)
+        return C.staged_rows(rows.join(committed, "batch", "left_semi"))
 
     def batches(self, first: int, last: int) -> DataFrame:
         """Staged rows of some committed batches, by number."""
-        return self.spark.read.parquet(self.batches_path).where(F.col("batch").between(first, last)).select(*STAGING_NAMES)
+        return C.staged_rows(self.spark.read.parquet(self.batches_path).where(F.col("batch").between(first, last)))
 
     def run(self, typed: DataFrame, text: DataFrame, loaded_before=None) -> int:
         """Load every file not yet committed (optionally only files loaded before a time).
@@ -90,34 +89,19 @@ class IncrementalLoader:
             landed = F.col("loaded_at").isNull() | F.col("loaded_at").between(F.lit(first), F.lit(last))
             return df.where(landed).join(names, "source_file", "left_semi").select(*df.columns)
 
-        typed_new = new_rows(typed, "typed")
-        text_new = new_rows(text, "text")
-        staged = C.typed_to_staging(typed_new).withColumn("_source_system", F.lit("typed")).unionByName(
-            C.conform_text_feed(text_new).withColumn("_source_system", F.lit("text"))
-        )
         batch_dir = f"{self.batches_path}/batch={batch}"
-        rejected_dir = f"{self.rejected_path}/batch={batch}"
-        staged.write.mode("overwrite").parquet(batch_dir)
-        C.quarantine_text_feed(text_new).write.mode("overwrite").parquet(rejected_dir)
-        batch_rows = self.spark.read.parquet(batch_dir)
-        batch_rejected = self.spark.read.parquet(rejected_dir)
-        staged_counts = batch_rows.groupBy(F.col("_source_system").alias("source_system"), "source_file").agg(
-            F.count(F.lit(1)).alias("_staged")
-        )
-        rejected_counts = batch_rejected.groupBy("source_file").agg(F.count(F.lit(1)).alias("_rejected")).withColumn(
-            "source_system", F.lit("text")
+        C.convert_feeds(new_rows(typed, "typed"), new_rows(text, "text")).write.mode("overwrite").parquet(batch_dir)
+        rejected = F.col(C.IS_REJECTED)
+        counts = self.spark.read.parquet(batch_dir).groupBy("source_system", "source_file").agg(
+            F.count_if(~rejected).alias("_staged"), F.count_if(rejected).alias("_rejected")
         )
-        entries = (
-            files.join(staged_counts, ["source_system", "source_file"], "left")
-            .join(rejected_counts, ["source_system", "source_file"], "left")
-            .select(
-                F.lit(batch).cast(T.LongType()).alias("batch"),
-                "source_system",
-                "source_file",
-                "loaded_at",
-                F.coalesce("_staged", F.lit(0)).cast(T.LongType()).alias("rows_staged"),
-                F.coalesce("_rejected", F.lit(0)).cast(T.LongType()).alias("rows_rejected"),
-            )
+        entries = files.join(counts, ["source_system", "source_file"], "left").select(
+            F.lit(batch).cast(T.LongType()).alias("batch"),
+            "source_system",
+            "source_file",
+            "loaded_at",
+            F.coalesce("_staged", F.lit(0)).cast(T.LongType()).alias("rows_staged"),
+            F.coalesce("_rejected", F.lit(0)).cast(T.LongType()).alias("rows_rejected"),
         )
         # One file, so that the append commits all of the batch's files or none of them.
         entries.coalesce(1).write.mode("append").parquet(self.log_path)

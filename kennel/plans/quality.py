@@ -274,10 +274,9 @@ def referential_integrity_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Orphan foreign keys and gaps or NULLs in surrogate keys; zero everywhere when sound."""
     parts = []
     for child, col, parent in _FOREIGN_KEYS:
-        orphans = tables[child].select(col).join(tables[parent].select(col), col, "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(f"orphan:{child}.{col}").alias("check_name"), "violations"
-        ))
+        keys = tables[child].groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+        orphans = keys.join(tables[parent].select(col), col, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
+        parts.append(orphans.select(F.lit(f"orphan:{child}.{col}").alias("check_name"), "violations"))
     for table, key in _KEYS:
         df = tables[table]
         n = df.agg(F.count(F.lit(1))).scalar()

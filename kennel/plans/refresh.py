@@ -8,8 +8,8 @@ they were. A refresh opened with ``reuse`` reads the published tables instead
 of building them, as long as the landed files they came from are unchanged.
 Typed-feed validation runs before anything is written.
 
-Staging is written once and read back by every later step: the conversion of
-the text feed is evaluated once per refresh instead of once per consumer.
+Both feeds are converted once, into one stored table from which every later step
+reads staging or the quarantine.
 """
 
 from __future__ import annotations
@@ -42,6 +42,10 @@ from kennel.sources.tables import (
 )
 
 
+#: Stored table from which staging and the quarantine are read.
+CONVERTED = "converted"
+
+
 def run_concurrently(steps: dict[str, Callable[[], object]]) -> dict[str, object]:
     """Run independent steps as concurrent Spark jobs; results by name.
 
@@ -146,12 +150,23 @@ class Refresh:
 
     # ------------------------------------------------------------ staging
 
+    def converted(self) -> DataFrame:
+        """Both feeds in staging form with the quarantine marked, written once and read as either."""
+        return self._table(WAREHOUSE, CONVERTED, lambda: C.convert_feeds(*self.landing()))
+
     def text_rejected(self) -> DataFrame:
         """Quarantine of text rows that fail strict conversion."""
-        return self._table(WAREHOUSE, "text_rejected", lambda: C.quarantine_text_feed(self.feed_text()))
+        return C.quarantined_rows(self.converted())
 
     def staging(self) -> DataFrame:
-        return self._table(WAREHOUSE, "staging", lambda: C.stage_conformed_feed(*self.landing()))
+        return C.staged_rows(self.converted())
+
+    def rejected_count(self) -> int:
+        return self._once("rejected_count", lambda: self.converted().where(C.IS_REJECTED).count())
+
+    def staged_count(self) -> int:
+        self.converted()
+        return self.store.row_count(WAREHOUSE, CONVERTED) - self.rejected_count()
 
     # ------------------------------------------------------------ warehouse
 
@@ -268,12 +283,11 @@ class Refresh:
     def load_audit(self) -> DataFrame:
         def build():
             self.warehouse()
-            self.text_rejected()
             counts = {
                 "feed_typed": self.store.row_count(LANDING, "feed_typed"),
                 "feed_text": self.store.row_count(LANDING, "feed_text"),
-                "text_rejected": self.store.row_count(WAREHOUSE, "text_rejected"),
-                "staging": self.store.row_count(WAREHOUSE, "staging"),
+                "text_rejected": self.rejected_count(),
+                "staging": self.staged_count(),
                 "fact_sales": self.store.row_count(WAREHOUSE, "fact_sales"),
             }
             return self.store.write(load_audit(self.spark, counts), CONTROL, "load_audit")
@@ -284,8 +298,9 @@ class Refresh:
         """The warehouse and report tables with their column and row counts."""
         self.warehouse()
         self.marts()
-        tables = [(WAREHOUSE, "staging")] + [(WAREHOUSE, n) for n in WAREHOUSE_TABLES] + [(REPORTS, n) for n in MART_TABLES]
-        rows = [(n, column_count(n), self.store.row_count(ns, n)) for ns, n in tables]
+        tables = [(WAREHOUSE, n) for n in WAREHOUSE_TABLES] + [(REPORTS, n) for n in MART_TABLES]
+        rows = [("staging", column_count("staging"), self.staged_count())]
+        rows += [(n, column_count(n), self.store.row_count(ns, n)) for ns, n in tables]
         return self.spark.createDataFrame(rows, "table_name string, column_count int, row_count bigint")
 
     def run(self) -> DataFrame:
@@ -294,7 +309,6 @@ class Refresh:
         The typed feed is validated before anything else is written.
         """
         self.landing()
-        run_concurrently({"quarantine": self.text_rejected, "staging": self.staging})
         self.warehouse()
         self.marts()
         self.manifest_reconciliation()

@@ -14,8 +14,14 @@ from pyspark.sql import SparkSession
 # Session settings the jobs are written for: UTC calendar logic, adaptive
 # execution (runtime re-planning, partition coalescing, skew-join splitting),
 # and streaming state kept in RocksDB (off the JVM heap, spilled to local
-# disk, checkpointed) rather than in executor memory.
+# disk, checkpointed) rather than in executor memory. The driver keeps the plans
+# of a few finished queries only: those of 50-column tables are long, and a
+# thousand of them, Spark's default, fill a small driver in a long session.
 DEFAULT_CONF = {
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.ui.retainedJobs": "100",
+    "spark.ui.retainedStages": "100",
+    "spark.ui.retainedTasks": "1000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -107,6 +107,8 @@ def read_text_csv(spark: SparkSession, paths: Sequence[str], base_dir: str | Non
     headers = (
         spark.read.text(path_list)
         .select(F.col("_metadata.file_path").alias("_file"), F.col("value").alias("_header"))
+        # Nearly all lines fail this short test and are not split.
+        .where(F.regexp_extract("_header", '^"?([a-z_]+)"?,', 1).isin(FEED_NAMES))
         .where(F.array_sort(F.split(F.regexp_replace("_header", r'\r$|"', ""), ",")) == name_set)
         .select("_file", F.split(F.regexp_replace("_header", r'\r$|"', ""), ",").alias("_names"))
         .dropDuplicates(["_file"])

@@ -27,6 +27,7 @@ def spark():
         master="local[4]",
         shuffle_partitions=4,
         conf={
+            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.kennel.outputRoot": f"{scratch}/out",

@@ -35,7 +35,7 @@ def test_top_k_plans_as_take_ordered(spark, folder):
 def test_staging_scan_prunes_columns(spark, folder):
     staging = jobs.stage_conformed_feed(spark, folder)
     plan = _plan(staging.select("product_name", "sale_quantity").where("sale_quantity > 3"))
-    assert "ReadSchema: struct<product_name:string,sale_quantity:decimal(38,0)>" in plan
+    assert "ReadSchema: struct<product_name:string,sale_quantity:decimal(38,0),is_rejected:boolean>" in plan
     assert "PushedFilters" in plan
 
 
