@@ -545,14 +545,14 @@ def incremental_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def incremental_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bring dimensions, fact and marts up to date from files not loaded yet; one row per load day.
 
-    A first run loads the landed files in waves by load time; later ones load
+    A first run loads the earlier half of the landed files, then the rest; later ones load
     what has arrived since, whether or not the last one finished.
     """
     refresh = refresh_for(spark, source_dir)
     typed, text = refresh.feed_typed(), refresh.feed_text()
     warehouse = IncrementalWarehouse(spark, continued_folder(spark, f"{refresh.root}/incremental_warehouse", refresh.sources))
     if not warehouse.state["batch"]:
-        for cutoff in I.load_cutoffs(typed, text, 3):
+        for cutoff in I.load_cutoffs(typed, text, 2):
             warehouse.load(typed, text, loaded_before=cutoff)
     warehouse.load(typed, text)
     warehouse.marts()
