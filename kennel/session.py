@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 # and streaming state kept in RocksDB (off the JVM heap, spilled to local
 # disk, checkpointed) rather than in executor memory. The driver keeps the plans
 # of a few finished queries only: those of 50-column tables are long, and a
-# thousand of them, Spark's default, fill a small driver in a long session.
+# thousand of them, Spark's default, can fill a small driver in a long session.
 DEFAULT_CONF = {
     "spark.sql.ui.retainedExecutions": "20",
     "spark.ui.retainedJobs": "100",
