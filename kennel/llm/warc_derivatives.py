@@ -14,6 +14,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -28,6 +29,12 @@ _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 _DESCRIPTION = re.compile(r"""<meta\b(?=[^>]*\bname\s*=\s*["']?description\b)[^>]*\bcontent\s*=\s*(?:"([^"]*)"|'([^']*)')""", re.I)
 _LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _CHARSET = re.compile(r"charset\s*=\s*\"?([\w.:-]+)", re.I)
+_META_CHARSET = re.compile(rb"<meta\b[^>]*\bcharset\s*=\s*[\"']?\s*([\w.:-]+)", re.I)
+#: Bytes of a page in which browsers look for its <meta> charset.
+_PRESCAN = 1024
+_CHUNKED = re.compile(r"^transfer-encoding:.*\bchunked\b", re.I | re.M)
+_CODINGS = re.compile(r"^content-encoding:(.*)", re.I | re.M)
+_CHUNK_SIZE = re.compile(rb"([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?\r?\n", re.I)
 _RECORDS = (
     "array<struct<record_id:string,record_type:string,refers_to:string,content_type:string,"
     "source_headers:string,source_digest:string,block_digest:string,content:string>>"
@@ -52,18 +59,66 @@ def plain_text(markup: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def _decoded(payload: bytes, headers: str) -> str:
+def _without_chunks(payload: bytes) -> bytes:
+    """Data of a chunked payload, as far as it goes; one stored without its size lines stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK_SIZE.match(payload, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(payload[size.end() : size.end() + length])
+        at = size.end() + length
+        at += 2 if payload.startswith(b"\r\n", at) else 1
+    return b"".join(parts) if parts and at >= len(payload) else payload
+
+
+def _inflated(data: bytes) -> bytes:
+    """Contents of gzip, zlib or bare deflate data, as far as they go; other data stays as it is."""
+    for kind in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        parts, rest = [], data
+        try:
+            while rest:
+                stream = zlib.decompressobj(kind)
+                parts.append(stream.decompress(rest))
+                rest = stream.unused_data
+        except zlib.error:
+            pass
+        if any(parts):
+            return b"".join(parts)
+    return data
+
+
+def body(payload: bytes, headers: str) -> bytes:
+    """A payload without its chunks and compression. Of compressions other than gzip and deflate nothing is left."""
+    if _CHUNKED.search(headers):
+        payload = _without_chunks(payload)
+    named = _CODINGS.search(headers)
+    for coding in reversed(named[1].lower().split(",") if named else []):
+        coding = coding.strip()
+        if coding in ("gzip", "x-gzip", "deflate"):
+            payload = _inflated(payload)
+        elif coding not in ("", "identity"):
+            return b""
+    return payload
+
+
+def _decoded(content: bytes, headers: str) -> str:
+    """Text in the charset that the headers or else the page itself names, or else in UTF-8."""
     named = _CHARSET.search(headers)
+    inside = None if named else _META_CHARSET.search(content, 0, _PRESCAN)
+    charset = named[1] if named else inside[1].decode("latin-1") if inside else "utf-8"
+    if inside and charset.lower().startswith("utf-16"):  # can't be, as the tag was found by its bytes
+        charset = "utf-8"
     try:
-        return payload.decode(named[1] if named else "utf-8", errors="replace")
-    except LookupError:
-        return payload.decode(errors="replace")
+        return content.decode(charset, errors="replace")
+    except (LookupError, UnicodeError):
+        return content.decode(errors="replace")
 
 
 def derived(record_id: str, target_uri: str | None, block: bytes) -> list[dict]:
     """The metadata and the conversion record of one response."""
     headers, payload = split_response(block)
-    markup = _decoded(payload, headers)
+    markup = _decoded(body(payload, headers), headers)
     is_markup = "content-type:" not in headers.lower() or "html" in headers.lower()
     title = _TITLE.search(markup) if is_markup else None
     description = _DESCRIPTION.search(markup) if is_markup else None
@@ -103,7 +158,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
     responses needs record_id, target_uri and block, the bytes of an HTTP
     response; its other columns pass through unless a record has a column of
     that name. A null block counts as empty and gives records with empty text; a
-    block without HTTP headers is taken as the payload. A row without record_id
+    block without HTTP headers is taken as the payload. Text is taken from the
+    payload as a browser would decode it, source_digest from its stored bytes. A row without record_id
     gives nothing, as no record could refer to it.
     """
 

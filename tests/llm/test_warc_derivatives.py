@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import json
+import zlib
 
-from kennel.llm.warc_derivatives import derive_records, digest, plain_text
+from kennel.llm.warc_derivatives import derive_records, derived, digest, plain_text
 
 PAGE = """<!DOCTYPE html><html><head><title> A &amp; B </title><meta name="description" content="About &lt;it&gt;">
 <script>var t = "</p>";</script></head><body><!-- <p>hidden</p> --><h1>Head</h1><p>One <b>t</b>wo &eacute;<br>three
@@ -45,3 +47,24 @@ def test_a_head_without_end_tag_leaves_the_text():
 
 def test_custom_elements_are_not_taken_for_silent_ones():
     assert plain_text("<template-card>one</template-card><p>two</p><style-guide>three") == "one\ntwo\nthree"
+
+
+def _text(headers: str, payload: bytes) -> str:
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{headers}\r\n".encode() + payload
+    about, text = derived("<urn:uuid:1>", None, block)
+    assert about["source_digest"] == digest(payload)
+    return text["content"]
+
+
+def test_payloads_are_decoded_as_a_browser_would():
+    page = "<p>é one</p><p>two</p>".encode()
+    chunked = b"".join(b"%x;x=1\r\n%s\r\n" % (len(part), part) for part in (page[:5], page[5:])) + b"0\r\n\r\n"
+    assert _text("Transfer-Encoding: chunked\r\n", chunked) == "é one\ntwo"
+    assert _text("Transfer-Encoding: chunked\r\n", page) == "é one\ntwo"
+    assert _text("Content-Encoding: gzip\r\n", gzip.compress(page[:9]) + gzip.compress(page[9:])) == "é one\ntwo"
+    assert _text("Content-Encoding: deflate\r\n", zlib.compress(page)) == _text("Content-Encoding: deflate\r\n", zlib.compress(page)[2:-4]) == "é one\ntwo"
+    assert _text("Content-Encoding: gzip\r\n", page) == "é one\ntwo"
+    assert _text("Content-Encoding: br\r\n", b"\x0b\x02\x80") == ""
+    assert _text("", "<meta charset='windows-1251'><p>да".encode("windows-1251")) == "да"
+    assert _text("", '<meta http-equiv=Content-Type content="text/html; charset=Shift_JIS"><p>日本'.encode("shift_jis")) == "日本"
+    assert _text("", b"<meta charset=unheard-of><p>x") == "x"
