@@ -32,6 +32,8 @@ from kennel.llm.worker import held, send_small_batches
 SPACE = "▁"
 #: Words and pairs of pieces that a worker process remembers.
 _WORDS_HELD, _PAIRS_HELD = 120_000, 250_000
+#: Characters of the longest word it remembers. Text without spaces makes whole paragraphs one word.
+_LONGEST_HELD = 32
 #: What an unknown id decodes to.
 _UNKNOWN = " ⁇ ".encode()
 
@@ -148,9 +150,11 @@ class Codec:
         for word in self.chunks.findall(" " + text.replace(SPACE, " ")):
             ids = words.get(word)
             if ids is None:
-                if len(words) >= _WORDS_HELD:
-                    words.clear()
-                ids = words[word] = self.encode_word(word)
+                ids = self.encode_word(word)
+                if len(word) <= _LONGEST_HELD:
+                    if len(words) >= _WORDS_HELD:
+                        words.clear()
+                    words[word] = ids
             out.append(ids)
         return b"".join(out)
 

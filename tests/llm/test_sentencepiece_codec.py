@@ -39,3 +39,13 @@ def test_every_piece_encodes_like_the_library():
     for _ in range(20_000):
         text = rng.choice(pieces) + rng.choice(pieces) + rng.choice(pieces)
         assert memoryview(codec.encode(text)).cast("i").tolist() == model.encode(text)
+
+
+def test_long_unspaced_texts_are_not_remembered():
+    model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    codec = Codec(read_vocabulary(MODEL))
+    rng = random.Random(9)
+    for _ in range(20):
+        text = "".join(rng.choice("中文の日本語ab梦") for _ in range(20_000))
+        assert memoryview(codec.encode(text)).cast("i").tolist() == model.encode(text)
+    assert sum(map(len, codec.words)) + sum(map(len, codec.words.values())) < 1000
