@@ -28,6 +28,11 @@ def _words(text: str) -> Column:
     return F.coalesce(F.array_remove(F.split(spaced, r"[^\p{L}\p{M}\p{N}]+"), ""), F.array().cast("array<string>"))
 
 
+def word_count(text: str) -> Column:
+    """Number of words in a text column, as items and documents are compared by them; 0 for null."""
+    return F.size(_words(text))
+
+
 def _runs(words: Column, size: int, combine) -> Column:
     """combine(word, next word, ...) for every `size` consecutive words."""
     starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - (size - 1), F.lit(0)))
@@ -76,7 +81,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, shingle: int = 5, c
         F.array_distinct(_item_shingles("text", shingle, joined)).alias("_item"),
         F.array_sort(F.array_distinct(_item_shingles("text", shingle, F.xxhash64))).alias("_hashes"),
     ).where(F.size("_item") > 0)
-    lengths = benchmark.select(F.size(_words("text")).alias("n")).where(F.col("n").between(1, shingle - 1)).distinct()
+    lengths = benchmark.select(word_count("text").alias("n")).where(F.col("n").between(1, shingle - 1)).distinct()
     sizes = [shingle, *sorted(row.n for row in lengths.collect())]
     may_lack = F.floor(F.size("_item") * F.lit(1 - containment) + 1e-9).cast("int")
     sketches = items.select("item_id", F.explode(F.slice("_hashes", F.lit(1), may_lack + 1)).alias("_hash"))
