@@ -10,16 +10,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kennel.llm.decontamination import leaked_items
+from kennel.llm.decontamination import leaked_items, word_count
 from kennel.llm.quality_model import judge_quality
 from kennel.llm.sentencepiece_codec import encoder
 from kennel.llm.simhash_dedup import near_duplicates
 from kennel.llm.substring_dedup import remove_shared_passages
 from kennel.session import scratch_path
 
+#: Words from which a benchmark item counts as leaked; shorter ones stand in ordinary text too.
+LEAST_ITEM_WORDS = 8
+
+
+def _row_key() -> Column:
+    """What tells a row from all others but exact repeats: rows may share an id, or have none. Sorts by id, rows without one last."""
+    unnamed = F.col("doc_id").isNull().alias("unnamed")
+    return F.struct(unnamed, F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.xxhash64("doc_id", "text").alias("content"))
+
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as well predicted by a model of trusted text as trusted documents are, without those labelled toxic."""
@@ -29,9 +38,22 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; rows without id stay."""
-    dropped = near_duplicates(docs).where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates, that with the smallest id.
+
+    Repeated rows are near-duplicates as well, with or without an id. Of rows
+    with one id and different texts, each is judged on its own text.
+    """
+    path = scratch_path(spark, "near-duplicates")
+    near_duplicates(docs.select(_row_key().alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_key"), (F.col("doc_id") == F.col("component_id")).alias("_first")
+    ).write.parquet(path)
+    rows = spark.read.parquet(path)
+    repeated = rows.where("_first").groupBy("_key").count().where("count > 1").select("_key")
+    others = rows.where("NOT _first").select("_key").distinct()
+    keyed = docs.withColumn("_key", _row_key())
+    single = keyed.join(others.unionByName(repeated), "_key", "left_anti")
+    one_of_each = keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return single.unionByName(one_of_each).select(*docs.columns)
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +69,11 @@ def cut_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    leaks = leaked_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Documents that contain no benchmark item of LEAST_ITEM_WORDS words or more."""
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(word_count("text") >= LEAST_ITEM_WORDS)
+    leaks = leaked_items(docs.select(_row_key().alias("doc_id"), "text"), items)
+    found = leaks.select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", _row_key()).join(found, "_key", "left_anti").select(*docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
