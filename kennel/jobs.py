@@ -8,11 +8,15 @@ report instead of being rebuilt.
 
 from __future__ import annotations
 
+import secrets
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kennel.plans import analytics as A
 from kennel.plans import approx as AP
 from kennel.plans import catalog
+from kennel.plans import exports
 from kennel.plans import graph as G
 from kennel.plans import ml as ML
 from kennel.plans import conform as C
@@ -573,6 +577,47 @@ def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.merge_history(refresh.staging())
 
 
+# ---------------------------------------------------------------- deliveries
+
+
+def _delivery(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A new folder for one delivery, apart from the warehouse."""
+    return f"{output_root(spark, source_dir)}/deliveries/{name}/{uuid.uuid4().hex}"
+
+
+def _export_secret(spark: SparkSession, source_dir: str) -> str:
+    """The setting spark.kennel.export.secret, or else one drawn at the first export and kept beside the warehouse."""
+    given = spark.conf.get("spark.kennel.export.secret", None)
+    if given:
+        return given
+    path = f"{output_root(spark, source_dir)}/export_secret"
+    spark.createDataFrame([(secrets.token_hex(32),)], "value string").write.mode("ignore").text(path)
+    return spark.read.text(path).agg({"value": "min"}).first()[0]
+
+
+def pseudonymised_sales_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale for outside analysts, with tokens for customers and no rare country and age."""
+    t = _wh(spark, source_dir)
+    return exports.export_pseudonymised_sales(
+        t["fact_sales"], t["dim_customers"], t["dim_products"], t["dim_stores"],
+        _export_secret(spark, source_dir), _delivery(spark, source_dir, "pseudonymised_sales"),
+    )
+
+
+def supplier_sales_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """CSV files of every supplier's own sales; returns the manifest of the delivery."""
+    t = _wh(spark, source_dir)
+    return exports.write_supplier_files(
+        t["fact_sales"], t["dim_products"], t["dim_suppliers"], t["dim_stores"], _delivery(spark, source_dir, "supplier_sales")
+    )
+
+
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly revenue change of each category, split into units sold, prices and range."""
+    t = _wh(spark, source_dir)
+    return A.revenue_change_drivers(t["fact_sales"], t["dim_products"])
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -279,3 +279,40 @@ def monthly_revenue_restatement(staging: DataFrame) -> DataFrame:
         F.sum("_rev").over(w).cast(T.DecimalType(18, 2)).alias("revenue_as_of"),
         F.sum("_rows").over(w).cast(T.LongType()).alias("rows_as_of"),
     )
+
+
+def revenue_change_drivers(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Each category's revenue change against the previous year, by its causes.
+
+    Of a product sold in both years, the change in units at the old price is the
+    volume effect, and the change in price on the new units the price effect. The
+    whole change of any other product is the range effect. A product whose returns
+    outweigh its sales in a year has no price then, and counts as not sold.
+    """
+    year = F.year("sale_date").cast("int")
+    sold = fact.groupBy("product_id", year.alias("year")).agg(F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue"))
+    # Every year of a product is the current one of a row, and the one before of the next row.
+    roles = F.explode(F.array(F.struct(F.col("year").alias("cal_year"), F.lit(True).alias("now")), F.struct((F.col("year") + 1).alias("cal_year"), F.lit(False).alias("now"))))
+    of = lambda value, now: F.coalesce(F.sum(F.when(F.col("role.now") == now, F.col(value))), F.lit(0))
+    compared = (
+        sold.select("product_id", "units", "revenue", roles.alias("role"))
+        .groupBy("product_id", F.col("role.cal_year").alias("cal_year"))
+        .agg(of("units", True).alias("u"), of("units", False).alias("u0"), of("revenue", True).alias("r"), of("revenue", False).alias("r0"))
+    )
+    span = fact.agg(F.min(year).alias("first"), F.max(year).alias("last")).first()
+    both = (F.col("u") > 0) & (F.col("u0") > 0)
+    now, before = F.col("r").cast("double"), F.col("r0").cast("double")
+    price, price_before = now / F.col("u"), before / F.col("u0")
+    effect = lambda where, value, name: F.sum(F.when(where, value).otherwise(F.lit(0.0))).alias(name)
+    return (
+        compared.where((F.col("cal_year") > F.lit(span["first"])) & (F.col("cal_year") <= F.lit(span["last"])))
+        .join(products.select("product_id", "product_category"), "product_id")
+        .groupBy("cal_year", "product_category")
+        .agg(
+            money_sum("r0").alias("revenue_before"),
+            money_sum("r").alias("revenue"),
+            effect(both, (F.col("u") - F.col("u0")) * price_before, "volume_effect"),
+            effect(both, (price - price_before) * F.col("u"), "price_effect"),
+            effect(~both, (F.col("r") - F.col("r0")).cast("double"), "range_effect"),
+        )
+    )

@@ -63,3 +63,17 @@ SELECT CAST(year(sale_date) AS INTEGER) AS cal_year, CAST(month(sale_date) AS IN
        count(*) FILTER (NOT again) AS corrected_rows,
        CAST(sum(sale_total_price) FILTER (NOT again) AS DECIMAL(18,2)) AS corrected_revenue
 FROM marked GROUP BY 1, 2"""
+
+
+REVENUE_CHANGE_DRIVERS = _with(*_WAREHOUSE) + """,
+years AS (SELECT DISTINCT CAST(year(sale_date) AS INTEGER) AS y FROM fact_sales),
+sold AS (SELECT product_id, CAST(year(sale_date) AS INTEGER) AS y, sum(quantity) AS u, sum(total_price) AS r FROM fact_sales GROUP BY 1, 2),
+spans AS (SELECT unnest(range((SELECT min(y) FROM years) + 1, (SELECT max(y) FROM years) + 1)) AS y),
+compared AS (SELECT s.y, p.product_category, coalesce(a.u, 0) AS u, coalesce(b.u, 0) AS u0, coalesce(a.r, 0) AS r, coalesce(b.r, 0) AS r0
+             FROM spans s CROSS JOIN dim_products p LEFT JOIN sold a ON a.product_id = p.product_id AND a.y = s.y
+             LEFT JOIN sold b ON b.product_id = p.product_id AND b.y = s.y - 1 WHERE a.y IS NOT NULL OR b.y IS NOT NULL)
+SELECT CAST(y AS INTEGER) AS cal_year, product_category, CAST(sum(r0) AS DECIMAL(18,2)) AS revenue_before, CAST(sum(r) AS DECIMAL(18,2)) AS revenue,
+       sum(CASE WHEN u > 0 AND u0 > 0 THEN (u - u0) * (CAST(r0 AS DOUBLE) / u0) ELSE 0 END) AS volume_effect,
+       sum(CASE WHEN u > 0 AND u0 > 0 THEN (CAST(r AS DOUBLE) / u - CAST(r0 AS DOUBLE) / u0) * u ELSE 0 END) AS price_effect,
+       sum(CASE WHEN u > 0 AND u0 > 0 THEN 0 ELSE CAST(r - r0 AS DOUBLE) END) AS range_effect
+FROM compared GROUP BY 1, 2"""

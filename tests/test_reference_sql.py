@@ -50,6 +50,7 @@ CASES |= {
     "resend_corrected_warehouse": X.MONTHS_WITHOUT_RESENT_FILES,
     "sales_with_last_known_price": X.LAST_KNOWN_PRICES,
     "customer_product_recommendations": X.PRODUCT_RECOMMENDATIONS,
+    "revenue_change_drivers": X.REVENUE_CHANGE_DRIVERS,
 }
 
 
