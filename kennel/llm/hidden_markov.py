@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from kennel.llm.chains import Lockstep
 from kennel.llm.symbols import SHAPES, find_sorted, word_shapes
-from kennel.llm.words import count_values, find_words, text_slices
+from kennel.llm.words import count_values, find_words, most_frequent, text_slices
 from kennel.llm.worker import send_small_batches
 from kennel.session import scratch_path
 
@@ -62,8 +62,8 @@ class Vocabulary:
 
 
 def read_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
-    """Vocabulary from (value, n) counts of all words in a number of training texts."""
-    top = counts.orderBy(F.desc("n"), "value").limit(LEXICON).toPandas()
+    """Vocabulary from a stored table of (value, n) counts of all words in a number of training texts."""
+    top = most_frequent(counts, LEXICON).toPandas()
     shape = F.col("value").bitwiseAND(F.lit(_SHAPE_BITS)).alias("shape")
     totals = counts.groupBy(shape).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
     keys, n = top["value"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
@@ -180,7 +180,10 @@ def baum_welch(encoded: DataFrame, model: Model, prior: np.ndarray) -> Model:
 def train(encoded: DataFrame, states: int, rounds: int, sample: int, sample_rounds: int) -> Model:
     """Model of encoded texts: first fitted to `sample` of them, then to all in each round."""
     rng = np.random.default_rng(0)
-    rows = encoded.orderBy(F.xxhash64("symbols")).select("symbols").limit(sample).toArrow().column(0).combine_chunks()
+    # Chosen by numbers alone, as every task offers as many rows as are wanted.
+    chosen = encoded.select("row", F.xxhash64("symbols").alias("place")).orderBy("place", "row").limit(sample)
+    texts = encoded.select("row", "symbols").join(F.broadcast(chosen), "row").orderBy("place", "row")
+    rows = texts.select("symbols").toArrow().column(0).combine_chunks()
     symbols, lengths = _symbol_batch(rows) if len(rows) else (np.zeros(0, np.int16), np.zeros(0, np.int64))
     prior = np.bincount(symbols, minlength=SYMBOLS) + 1.0
     prior /= prior.sum()

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from kennel.llm.chains import Lockstep
 from kennel.llm.symbols import find_sorted
-from kennel.llm.words import Words, find_words, text_slices
+from kennel.llm.words import Words, find_words, most_frequent, text_slices
 from kennel.llm.worker import send_small_batches
+from kennel.session import scratch_path
 
 _CODES = 1 << 18
 _BYTES = 3_000_000
@@ -100,8 +101,9 @@ def _lexicon(labelled: DataFrame, languages: list[str], size: int) -> tuple[np.n
 
     rows = labelled.select("text", numbers.alias("language")).mapInArrow(count, "word bigint, language bigint, n bigint")
     by_language = [F.sum(F.when(F.col("language") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(len(languages))]
-    top = rows.groupBy("word").agg(F.sum("n").alias("n"), *by_language).orderBy(F.desc("n"), "word").limit(size).toPandas()
-    top = top.sort_values("word")
+    path = scratch_path(labelled.sparkSession, "lexicon")
+    rows.groupBy("word").agg(F.sum("n").alias("n"), *by_language).write.parquet(path)
+    top = most_frequent(labelled.sparkSession.read.parquet(path), size, "word").toPandas().sort_values("word")
     counts = top[[f"n{i}" for i in range(len(languages))]].to_numpy(np.float32) + 0.5
     return top["word"].to_numpy(np.int64), np.log(counts / counts.sum(axis=1, keepdims=True))
 

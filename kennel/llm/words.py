@@ -114,3 +114,25 @@ def count_values(texts: DataFrame, values_of, lower: bool = False) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(value.astype(np.int64)), pa.array(n)], ["value", "n"])
 
     return texts.select("text").mapInArrow(count, "value bigint, n bigint").groupBy("value").agg(F.sum("n").alias("n"))
+
+
+#: Steps in which counts are told apart between a number and its double.
+_STEPS = 16
+
+
+def most_frequent(counts: DataFrame, size: int, word: str = "value") -> DataFrame:
+    """The `size` rows with the largest n, of equal ones those with the smallest word.
+
+    counts is a stored table, as it is read twice. Sorting it as it is would
+    bring the largest rows of every task to the driver. So rows are first
+    counted by steps of n, and only those from the step of the last wanted row
+    upwards are sorted: few more than `size`.
+    """
+    step = F.floor(F.log2("n") * _STEPS)
+    left, lowest = size, None
+    for row in counts.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("step")).collect():
+        lowest, left = row.step, left - row.words
+        if left <= 0:
+            break
+    rows = counts if lowest is None else counts.where(step >= lowest)
+    return rows.orderBy(F.desc("n"), word).limit(size)
