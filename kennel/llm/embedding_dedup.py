@@ -166,8 +166,11 @@ def _shards(pivots: dict[str, np.ndarray], overlap: int):
 
 
 def _audit(nodes: DataFrame, found: DataFrame, threshold: float, size: int) -> float:
-    """Share of the true links of `size` vectors, chosen by hash, that were found."""
-    sample = nodes.orderBy(F.xxhash64("node")).limit(size).select("node", "kind", "embedding").toPandas()
+    """Share of the true links of `size` vectors, chosen by hash, that were found; 1 if they have none.
+
+    Only links between different vectors count, as copies are linked without a search.
+    """
+    sample = nodes.orderBy(F.xxhash64("node")).limit(size).select("node", "kind", "embedding", "copies").toPandas()
     wanted = {k: (g["node"].to_numpy(), np.stack([np.asarray(e, float) / np.linalg.norm(np.asarray(e, float)) for e in g["embedding"]])) for k, g in sample.groupby("kind")}
 
     def links(kinds: pa.Array, embeddings: pa.Array, copies: pa.Array) -> pa.Array:
@@ -180,11 +183,12 @@ def _audit(nodes: DataFrame, found: DataFrame, threshold: float, size: int) -> f
             out.append(int((wanted[kind][1] @ (v / np.linalg.norm(v)) >= threshold).sum()) * n)
         return pa.array(out, pa.int64())
 
-    # Each audited vector also meets itself, once per other copy less than it has copies.
-    true = nodes.agg(F.sum(F.arrow_udf(links, "bigint")("kind", "embedding", "copies"))).first()[0] or 0
+    met = nodes.agg(F.sum(F.arrow_udf(links, "bigint")("kind", "embedding", "copies"))).first()[0] or 0
+    # Each audited vector has met itself and its copies, too.
+    copies = int(sample["copies"].sum())
     ids = nodes.sparkSession.createDataFrame([(int(i),) for i in sample["node"]], "node long")
-    got = found.join(F.broadcast(ids), "node").agg(F.sum(F.col("n_links") + 1)).first()[0] or 0
-    return got / true if true else 1.0
+    linked = found.join(F.broadcast(ids), "node").agg(F.sum("n_links")).first()[0] or 0
+    return (linked - (copies - len(sample))) / (met - copies) if met > copies else 1.0
 
 
 def link_embeddings(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from kennel.llm.embedding_dedup import link_embeddings
+from kennel.llm.embedding_dedup import _audit, link_embeddings
 
 
 @pytest.mark.parametrize("shard", [4096, 25])
@@ -36,3 +36,16 @@ def test_matches_all_pairs(spark, shard):
 
 def test_empty_table(spark):
     assert link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_audit_shows_lost_links(spark):
+    """Ten pairs of near vectors among forty single ones; every vector has three copies."""
+    vectors = np.eye(60)
+    vectors[1:20:2] = vectors[0:20:2] + 0.1 * vectors[1:20:2]
+    nodes = spark.createDataFrame([(i, "a", v.tolist(), 3) for i, v in enumerate(vectors)], "node long, kind string, embedding array<double>, copies long")
+
+    def recall(pairs_found: int) -> float:
+        links = [(i, 2 + 3 * (i < 2 * pairs_found)) for i in range(60)]
+        return _audit(nodes, spark.createDataFrame(links, "node long, n_links long"), 0.93, 100)
+
+    assert [recall(n) for n in (10, 5, 0)] == pytest.approx([1, 0.5, 0])
