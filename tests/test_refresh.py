@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 
 from kennel.plans.conform import FeedValidationError
 from kennel.plans.refresh import Refresh, register_views
+from kennel.session import output_root
 from kennel.sources.tables import TableStore
 from tests.feed_rows import text_frame, text_row, typed_frame, typed_row
 
@@ -84,3 +86,11 @@ def test_published_tables_answer_sql_by_name(spark):
     names = register_views(Refresh(spark, folder, root=tempfile.mkdtemp(prefix="kennel-out-")))
     assert "rpt_sales_by_product" in names
     assert spark.sql("SELECT count(*) AS n FROM fact_sales").first().n == 2
+
+
+def test_tables_of_a_cluster_go_to_its_warehouse_unless_set_otherwise():
+    settings = {"spark.sql.warehouse.dir": "hdfs://shared/warehouse/"}
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master="spark://host:7077"), conf=SimpleNamespace(get=lambda key, default=None: settings.get(key, default)))
+    assert output_root(session, "/landed").startswith("hdfs://shared/warehouse/kennel/")
+    settings["spark.kennel.outputRoot"] = "hdfs://shared/tables"
+    assert output_root(session, "/landed").startswith("hdfs://shared/tables/")
