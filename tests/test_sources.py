@@ -79,3 +79,15 @@ def test_text_csv_with_quoted_or_missing_header(spark):
     _write(headless, [row[n] for n in FEED_NAMES], [])
     with pytest.raises(Exception, match="no header"):
         read_text_csv(spark, [quoted, headless]).collect()
+
+
+def test_text_csv_rows_are_not_shuffled_to_their_headers(spark):
+    folder = tempfile.mkdtemp(prefix="kennel-csv-")
+    _write(os.path.join(folder, "a.csv"), FEED_NAMES, [_text_values(0)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the file were large
+    try:
+        plan = read_text_csv(spark, [folder])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
